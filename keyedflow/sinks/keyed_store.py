@@ -74,8 +74,14 @@ class TableKeyedStore:
 
     def write_batch(self, rows: DataFrame, batch_id: int, query_id: str = "q",
                     order: str | None = None) -> bool:
-        """Upsert one micro-batch; returns False when the batch was already committed."""
+        """Upsert one micro-batch; returns False when the batch was already committed.
+
+        A replayed batch is still run to the end through the ``noop`` sink:
+        a stateful query commits its state only when every partition of the
+        batch has been processed.
+        """
         if self.committed(query_id, batch_id):
+            rows.write.format("noop").mode("overwrite").save()
             return False
         batch = one_row_per_key(rows, self.keys, order).select(*self.keys, *self.values)
         batch.write.mode("overwrite").parquet(f"{self.path}/log/query={query_id}/batch={batch_id}")

@@ -109,45 +109,74 @@ def _combine(how: str, carry: Column, local: Column) -> Column:
 
 
 def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                      aggs: Sequence[Agg], chunk: Sequence[Column] | None = None) -> DataFrame:
+                      aggs: Sequence[Agg], chunk: Sequence[Column] | None = None,
+                      summary_from_local: bool = False) -> DataFrame:
     """Add one column per ``Agg``: its value over the key's rows up to each row.
 
-    ``order`` must be unique within a key. ``chunk`` are coarse expressions
-    that never decrease along ``order`` (default: ``order[0] // 2**20``). Keys
-    may be null; null is a key value of its own.
+    ``order`` must be unique within a key. ``chunk`` are coarse, non-null
+    expressions that never decrease along ``order`` (default:
+    ``order[0] // 2**20``). Keys may be null; null is a key value of its own.
+
+    The keys travel as one struct column, whose equality treats null fields
+    as equal, so the join of the carries uses plain equality on
+    ``(key, chunk)`` and keeps the partitioning of the local step: only the
+    small carry table is shuffled for it.
+
+    By default the chunk summaries are aggregated from ``df`` again (partial
+    aggregation, one more scan of the input). With ``summary_from_local`` they
+    are taken from the windowed rows instead, which reuses the local step's
+    shuffle - the better choice when ``df`` is expensive to compute.
     """
     keys, order = list(keys), list(order)
     if chunk is None:
         chunk = [ordinal_chunk(order[0])]
     ck = [f"_ck{i}" for i in range(len(chunk))]
-    d = df.select("*", *[c.alias(n) for c, n in zip(chunk, ck)])
+    group = ["_key"] if keys else []
+    key_col = [F.struct(*keys).alias("_key")] if keys else []
+    d = df.select("*", *key_col, *[c.alias(n) for c, n in zip(chunk, ck)])
 
-    wl = Window.partitionBy(*keys, *ck).orderBy(*order)
+    wl = Window.partitionBy(*group, *ck).orderBy(*order)
     incl = wl.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     excl = wl.rowsBetween(Window.unboundedPreceding, -1)
-    local = d.select("*", *[
-        _local(a.how, _c(a.col), incl if a.inclusive else excl).alias(f"_l_{a.name}")
-        for a in aggs
-    ])
+    local_cols = [_local(a.how, _c(a.col), incl if a.inclusive else excl).alias(f"_l_{a.name}")
+                  for a in aggs]
+    if summary_from_local:
+        local_cols += [_local(a.how, _c(a.col), incl).alias(f"_li_{a.name}")
+                       for a in aggs if not a.inclusive]
+    local = d.select("*", *local_cols)
 
     order_struct = F.struct(*[F.col(o) for o in order])
-    summary = d.groupBy(*keys, *ck).agg(*[
-        _chunk_total(a.how, _c(a.col), order_struct).alias(f"_s_{a.name}") for a in aggs
-    ])
-    wk = Window.partitionBy(*keys).orderBy(*ck) if keys else Window.orderBy(*ck)
+    if summary_from_local:
+        def inclusive(a: Agg) -> Column:
+            return F.col(f"_l_{a.name}" if a.inclusive else f"_li_{a.name}")
+
+        def total(a: Agg) -> Column:
+            if a.how in ("sum", "count"):
+                return F.max_by(inclusive(a), order_struct)
+            if a.how == "max":
+                return F.max(inclusive(a))
+            if a.how == "min":
+                return F.min(inclusive(a))
+            return F.min_by(inclusive(a), order_struct)
+
+        summary = local.groupBy(*group, *ck).agg(*[total(a).alias(f"_s_{a.name}") for a in aggs])
+    else:
+        summary = d.groupBy(*group, *ck).agg(*[
+            _chunk_total(a.how, _c(a.col), order_struct).alias(f"_s_{a.name}") for a in aggs
+        ])
+    wk = Window.partitionBy(*group).orderBy(*ck) if group else Window.orderBy(*ck)
     prev = wk.rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
-        *[F.col(k).alias(f"_j_{k}") for k in keys + ck],
+        *[F.col(k).alias(f"_j_{k}") for k in group + ck],
         *[_carry(a.how, F.col(f"_s_{a.name}"), prev).alias(f"_p_{a.name}") for a in aggs],
     )
-    cond = [local[k].eqNullSafe(carry[f"_j_{k}"]) for k in keys + ck]
+    cond = [local[k] == carry[f"_j_{k}"] for k in group + ck]
     joined = local.join(carry, cond, "left")
-    out = joined.select(
+    return joined.select(
         *[F.col(c) for c in df.columns],
         *[_combine(a.how, F.col(f"_p_{a.name}"), F.col(f"_l_{a.name}")).alias(a.name)
           for a in aggs],
     )
-    return out
 
 
 def running_reduce(df: DataFrame, keys: Sequence[str], order: Sequence[str],

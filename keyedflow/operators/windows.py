@@ -157,19 +157,20 @@ def session_sums(rows: DataFrame, keys: Sequence[str], ts: str, value: str,
     if chunk_us < gap_us:
         raise ValueError("chunk_us must be at least the session gap")
     keys = list(keys)
-    d = rows.select(*keys, F.unix_micros(_col(ts)).alias("_t"), F.col(value).alias("_v"))
+    d = rows.select(*keys, F.struct(*keys).alias("_key"), F.unix_micros(_col(ts)).alias("_t"),
+                    F.col(value).alias("_v"))
     d = d.withColumn("_ck", ordinal_chunk("_t", chunk_us))
-    w = Window.partitionBy(*keys, "_ck").orderBy("_t")
+    w = Window.partitionBy("_key", "_ck").orderBy("_t")
     gap_before = F.col("_t") - F.lag("_t").over(w)
     d = d.withColumn("_new", F.when(gap_before.isNull() | (gap_before > gap_us), 1).otherwise(0))
     d = d.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    local = d.groupBy(*keys, "_ck", "_sid").agg(
+    local = d.groupBy("_key", "_ck", "_sid").agg(
         F.min("_t").alias("_start"), F.max("_t").alias("_last"), F.sum("_v").alias("_tot"))
 
-    per_chunk = local.groupBy(*keys, "_ck").agg(
+    per_chunk = local.groupBy("_key", "_ck").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_start").alias("_cfirst"),
         F.max("_last").alias("_clast"))
-    wk = Window.partitionBy(*keys).orderBy("_ck")
+    wk = Window.partitionBy("_key").orderBy("_ck")
     merge = (
         (F.lag("_ck").over(wk) == F.col("_ck") - 1)
         & (F.col("_cfirst") - F.lag("_clast").over(wk) <= gap_us)
@@ -179,16 +180,15 @@ def session_sums(rows: DataFrame, keys: Sequence[str], ts: str, value: str,
         F.coalesce(F.sum("_n").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         - F.sum("_merge").over(wk.rowsBetween(Window.unboundedPreceding, 0))
     )
-    offsets = per_chunk.select(*[F.col(k).alias(f"_j_{k}") for k in keys],
-                               F.col("_ck").alias("_j_ck"), offset.alias("_off"))
-    cond = [local[k].eqNullSafe(offsets[f"_j_{k}"]) for k in keys] + [
-        local["_ck"] == offsets["_j_ck"]]
+    offsets = per_chunk.select(F.col("_key").alias("_j_key"), F.col("_ck").alias("_j_ck"),
+                               offset.alias("_off"))
+    cond = [local["_key"] == offsets["_j_key"], local["_ck"] == offsets["_j_ck"]]
     glued = local.join(offsets, cond, "inner").withColumn("_gsid", F.col("_off") + F.col("_sid"))
-    g = glued.groupBy(*keys, "_gsid").agg(
+    g = glued.groupBy("_key", "_gsid").agg(
         F.min("_start").alias("_s"), F.max("_last").alias("_l"),
         F.sum("_tot").cast("bigint").alias(total))
     return g.select(
-        *keys,
+        *[F.col(f"_key.{k}").alias(k) for k in keys],
         F.timestamp_micros(F.col("_s")).alias("window_start"),
         F.timestamp_micros(F.col("_l") + F.lit(gap_us)).alias("window_end"),
         total,

@@ -145,6 +145,7 @@ def running_count_carry(located: DataFrame, chunk_us: int = HOUR_US) -> DataFram
         order=["kafka_ts", "kpartition", "koffset"],
         aggs=[Agg("count", "count"), Agg("_first", "first", first)],
         chunk=chunk,
+        summary_from_local=True,
     )
     return out.select("kpartition", "koffset", "aid", "event_type", "province",
                       F.col("count").cast("bigint").alias("count"),

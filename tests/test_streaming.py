@@ -172,3 +172,30 @@ def test_idle_sessions_close_on_timeout(spark, scratch):
     q.stop()
     got = sorted((r.window_start.second, r.window_end.second, r.total) for r in spark.table("idle_sessions_t").collect())
     assert got == [(0, 8, 2), (20, 25, 1)]
+
+
+def test_spark_watermark_windows_and_slowest_input(spark, scratch):
+    """Spark's own watermark: per micro-batch, the least over watermarked inputs."""
+    import time
+
+    from keyedflow.streaming.windows import event_time_window_sums, union_watermarked
+
+    schema = "word string, ms long, num int"
+
+    def source(name):
+        return (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1")
+                .option("recursiveFileLookup", "true").parquet(f"{scratch}/{name}")
+                .withColumn("event_time", F.timestamp_millis("ms")))
+
+    for name, batches in {"a": [[("k", 1000, 1)], [("k", 20000, 1)]],
+                          "b": [[("k", 2000, 2)], [("k", 6000, 4)]]}.items():
+        for i, rows in enumerate(batches):
+            spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/{name}/c{i}")
+            time.sleep(0.02)
+    both = union_watermarked([source("a"), source("b")], "event_time")
+    sums = event_time_window_sums(both, ["word"], "event_time", "num", "5 seconds", delay=None)
+    out = f"{scratch}/out"
+    run_available_now(lambda: sums.writeStream.outputMode("append").format("parquet").option("path", out),
+                      f"{scratch}/cp")
+    got = sorted((r.window_start.second, r.total) for r in spark.read.parquet(out).collect())
+    assert got == [(0, 3)]

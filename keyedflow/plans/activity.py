@@ -162,11 +162,10 @@ def activity_running_count_carry(spark: SparkSession, base: str) -> DataFrame:
 def feed_quality(landed: DataFrame) -> DataFrame:
     """Per topic: landed rows, distinct records, tombstones, invalid and valid messages.
 
-    One shuffle on the record key collapses copies (counting them), then a
-    tiny aggregate per topic.
+    One hash aggregate over the record (copies are equal in every column)
+    collapses copies while counting them, then a tiny aggregate per topic.
     """
-    rec = landed.groupBy(*RECORD_KEY).agg(F.count(F.lit(1)).alias("_copies"),
-                                          F.first("value").alias("value"))
+    rec = landed.groupBy(*RECORD_KEY, "value").agg(F.count(F.lit(1)).alias("_copies"))
     v = F.col("value")
     valid = (F.when(F.col("topic") == PROV_TOPIC, is_valid(v, ACTIVITY_PROV_FIELDS))
              .when(F.col("topic") == GEO_TOPIC, is_valid(v, ACTIVITY_GEO_FIELDS))

@@ -24,7 +24,8 @@ from keyedflow.sinks.keyed_store import TableKeyedStore
 from keyedflow.sources.tables import table_stream
 from keyedflow.sources.topics import distinct_records, landed_topics_stream
 from keyedflow.streaming.runner import run_available_now
-from keyedflow.streaming.state import running_count_record_state, running_sum_value_state
+from keyedflow.streaming.state import (running_count_bucketed, running_count_record_state,
+                                       running_sum_value_state)
 
 TOKEN_ORDER = ["path", "line_no", "pos"]
 COPY_DELAY = "1 day"
@@ -133,6 +134,11 @@ def stream_tokens(lines: DataFrame) -> DataFrame:
 
 
 def running_counts(toks: DataFrame) -> DataFrame:
+    """Per token, its word's running count; counts are kept per hash bucket of words."""
+    return running_count_bucketed(toks, "word", TOKEN_ORDER, "count")
+
+
+def keyed_running_counts(toks: DataFrame) -> DataFrame:
     """Per token, its word's running count, kept as one stored value per word."""
     return running_sum_value_state(toks.withColumn("one", F.lit(1)), ["word"], TOKEN_ORDER,
                                    "one", "count")
@@ -154,7 +160,7 @@ def wordcount_stream(spark: SparkSession, base: str) -> DataFrame:
 
 def wordcount_keyed_state(spark: SparkSession, base: str) -> DataFrame:
     """Running word counts held as one stored value per word, restored from the checkpoint."""
-    counted = running_counts(stream_tokens(text_stream(spark, base)))
+    counted = keyed_running_counts(stream_tokens(text_stream(spark, base)))
     return _append_and_read(spark, counted.select(*TOKEN_ORDER, "word", "count"), "wordcount_keyed_state")
 
 

@@ -93,12 +93,14 @@ def landed_topics_stream(spark: SparkSession, folder: str, file_glob: str = "*.p
 def distinct_records(df: DataFrame, copy_delay: str | None = None) -> DataFrame:
     """One row per record ``(topic, kpartition, koffset)``.
 
-    In batch this is a shuffle on the record key, which is near-unique and so
-    never skewed. On a stream the state of seen keys is bounded by a watermark
-    on the broker time: exact copies carry the same ``kafka_ts``, and
-    ``copy_delay`` is how much later than the newest record a copy may land.
+    Landing copies of a record are equal in every column, so in batch this is
+    a hash ``distinct`` (partially applied before its shuffle, no sort); the
+    record key is near-unique, so the shuffle is never skewed. On a stream the
+    state of seen keys is bounded by a watermark on the broker time: exact
+    copies carry the same ``kafka_ts``, and ``copy_delay`` is how much later
+    than the newest record a copy may land.
     """
     if df.isStreaming:
         return (df.withWatermark("kafka_ts", copy_delay or "1 hour")
                 .dropDuplicatesWithinWatermark(RECORD_KEY))
-    return df.dropDuplicates(RECORD_KEY)
+    return df.distinct()

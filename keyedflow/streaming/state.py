@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
 
 
 def _sorted(pdfs: Iterator[pd.DataFrame], order: Sequence[str]) -> pd.DataFrame:
@@ -147,3 +147,48 @@ def idle_sessions(df: DataFrame, key: str, ts: str, value: str, gap_seconds: flo
     staged = df.select(key, ts, F.col(value).cast("bigint").alias("_v"))
     return staged.groupBy(key).applyInPandasWithState(
         step, out_schema, SESSION_STATE, "append", GroupStateTimeout.ProcessingTimeTimeout)
+
+
+BUCKET_STATE = StructType([
+    StructField("keys", ArrayType(StringType())),
+    StructField("counts", ArrayType(LongType())),
+])
+
+
+def running_count_bucketed(df: DataFrame, key: str, order: Sequence[str], out: str,
+                           passthrough: Sequence[str] = (), buckets: int = 1024) -> DataFrame:
+    """Per row, the running count of its (string) key, with state kept per hash bucket.
+
+    Equivalent to a count stored per key, but the state is keyed by
+    ``hash(key) % buckets`` and holds that bucket's keys and counts, so one
+    Python call advances many keys with vectorised pandas instead of one call
+    per key. Choose ``buckets`` from the cluster's parallelism (a few per
+    core), not from the data.
+    """
+    order, passthrough = list(order), list(passthrough)
+    cols = list(dict.fromkeys([key] + order + passthrough))
+    fields = [f for f in df.select(*cols).schema.fields]
+    out_schema = StructType(fields + [StructField(out, LongType())])
+
+    def step(bucket, pdfs, state: GroupState):
+        pdf = _sorted(pdfs, order)
+        if state.exists:
+            keys, counts = state.get
+            prior = pd.Series(np.asarray(counts, dtype="int64"), index=pd.Index(keys, dtype="object"))
+        else:
+            prior = pd.Series([], dtype="int64", index=pd.Index([], dtype="object"))
+        k = pdf[key].astype("object")
+        before = k.map(prior).fillna(0).to_numpy(dtype="int64")
+        counts_now = before + pdf.groupby(k, sort=False).cumcount().to_numpy(dtype="int64") + 1
+        last = pd.Series(counts_now, index=k).groupby(level=0, sort=False).last()
+        merged = pd.concat([prior[~prior.index.isin(last.index)], last])
+        state.update((merged.index.tolist(), [int(c) for c in merged.to_numpy()]))
+        res = pdf[cols].copy()
+        res[out] = counts_now
+        yield res
+
+    staged = df.select(*cols, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).alias("_bucket"))
+    if not df.isStreaming:
+        return _apply(staged, ["_bucket"], step, out_schema, BUCKET_STATE)
+    return staged.groupBy("_bucket").applyInPandasWithState(
+        step, out_schema, BUCKET_STATE, "append", GroupStateTimeout.NoTimeout)

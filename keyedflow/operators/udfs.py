@@ -48,3 +48,17 @@ def map_with_lifecycle(df: DataFrame, open_resource: Callable[[dict], contextlib
 
 def apply_columns(df: DataFrame, keep: Sequence[str], **columns: Column) -> DataFrame:
     return df.select(*keep, *[c.alias(n) for n, c in columns.items()])
+
+
+def flat_map(df: DataFrame, udtf_class, args: Sequence[str], return_type: str,
+             use_arrow: bool = True) -> DataFrame:
+    """Apply a user function that emits 0..n rows per input row (a Python UDTF).
+
+    ``udtf_class`` has ``eval(self, *args)`` yielding tuples of
+    ``return_type``; each input row is joined laterally with the rows its call
+    yields, so a row that yields nothing disappears. Arrow batches carry rows
+    to and from Python. Prefer ``explode`` / ``posexplode`` of a built-in
+    expression where one exists.
+    """
+    fn = F.udtf(udtf_class, returnType=return_type, useArrow=use_arrow)
+    return df.lateralJoin(fn(*[F.col(a).outer() for a in args]))

@@ -20,6 +20,7 @@ from keyedflow.plans.words import tokens
 from keyedflow.operators.parse import parse_pairs
 from keyedflow.session import read_table, work_dir
 from keyedflow.sinks.feeds import print_rows
+from keyedflow.sinks.files import CSV_OPTIONS
 from keyedflow.sinks.keyed_store import TableKeyedStore
 from keyedflow.sources.tables import table_stream
 from keyedflow.sources.topics import distinct_records, landed_topics_stream
@@ -226,8 +227,6 @@ def wordcount_to_hash(spark: SparkSession, base: str) -> DataFrame:
     return store.read()
 
 
-CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false",
-               "ignoreTrailingWhiteSpace": "false", "lineSep": "\n"}
 
 
 def wordcount_csv_updates(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ re-sent by its producer gets a new offset and is a new record.
 
 from __future__ import annotations
 
-from typing import Sequence
+from typing import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,13 +38,15 @@ def decode_utf8(c: Column | str) -> Column:
 
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: Sequence[str],
                  starting_offsets: str = "earliest", max_offsets_per_trigger: int | None = None,
-                 options: dict | None = None) -> DataFrame:
+                 options: dict | None = None,
+                 decoder: Callable[[Column], Column] = decode_utf8) -> DataFrame:
     """Subscribe to ``topics`` on a broker as one stream of records.
 
     Offsets are kept in the query's checkpoint, so a restarted query resumes
-    where it stopped; ``starting_offsets`` (``earliest`` or ``latest``) only
-    applies to a new checkpoint. Needs the Spark Kafka connector on the
-    classpath.
+    where it stopped; ``starting_offsets`` (``earliest``, ``latest`` or a
+    JSON map of per-partition offsets) only applies to a new checkpoint.
+    ``decoder`` turns the message bytes into the ``value`` column (UTF-8 text
+    by default). Needs the Spark Kafka connector on the classpath.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -61,7 +63,7 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: Sequence[s
         F.col("offset").alias("koffset"),
         F.col("timestamp").alias("kafka_ts"),
         decode_utf8("key").alias("kkey"),
-        decode_utf8("value").alias("value"),
+        decoder(F.col("value")).alias("value"),
     )
 
 

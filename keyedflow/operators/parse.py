@@ -60,38 +60,50 @@ class Field:
     kind: str = "str"
 
 
+def _records(text: Column, fields: Sequence[Field], sep: str | None,
+             require=None) -> Column:
+    """A one-element array holding the parsed record as a struct ``(_ok, fields...)``.
+
+    Higher-order functions bind the split and the typed fields to lambda
+    variables, so each is computed once per record however often the rules
+    refer to it.
+    """
+    min_fields = max(f.index for f in fields)
+    parts = F.array(F.array(text)) if sep is None else F.array(split_keep_leading(text, sep))
+    typed = F.transform(parts, lambda p: F.struct(
+        F.size(p).alias("_n"),
+        *[_CONVERTERS[f.kind](field(p, f.index)).alias(f.name) for f in fields]))
+
+    def check(t: Column) -> Column:
+        ok = text.isNotNull() & (t["_n"] >= min_fields)
+        for f in fields:
+            if f.kind != "str":
+                ok = ok & t[f.name].isNotNull()
+        if require is not None:
+            ok = ok & require(t)
+        return F.struct(F.coalesce(ok, F.lit(False)).alias("_ok"),
+                        *[t[f.name].alias(f.name) for f in fields])
+
+    return F.transform(typed, check)
+
+
 def parse_delimited(df: DataFrame, text_col: str, fields: Sequence[Field],
                     keep: Sequence[str], sep: str | None = ",",
                     extra: dict[str, Column] | None = None,
-                    require: Column | None = None) -> Parsed:
+                    require=None) -> Parsed:
     """Split ``text_col`` and convert ``fields``; see the module rules.
 
     ``keep`` columns are carried to both outputs. ``sep=None`` takes the whole
-    text as field 1. ``require`` is an extra validity rule over the typed
-    fields; ``extra`` adds derived columns to the valid side only.
+    text as field 1. ``require`` maps the typed record (a struct column) to an
+    extra validity rule; ``extra`` adds derived columns to the valid side only.
+    Valid records are produced by a generator (``inline``) rather than a
+    filter, so the parse is not repeated inside a pushed-down predicate.
     """
-    min_fields = max(f.index for f in fields)
-    parts = "_parts"
-    staged = df.select(*keep, F.col(text_col).alias("_text"))
-    if sep is None:
-        staged = staged.withColumn(parts, F.array(F.col("_text")))
-    else:
-        staged = staged.withColumn(parts, split_keep_leading(F.col("_text"), sep))
-    typed = [
-        _CONVERTERS[f.kind](field(F.col(parts), f.index)).alias(f.name) for f in fields
-    ]
-    staged = staged.select(*keep, "_text", F.size(parts).alias("_n"), *typed)
-    ok = F.col("_text").isNotNull() & (F.col("_n") >= min_fields)
-    for f in fields:
-        if f.kind != "str":
-            ok = ok & F.col(f.name).isNotNull()
-    if require is not None:
-        ok = ok & require
-    staged = staged.withColumn("_ok", F.coalesce(ok, F.lit(False)))
-    valid = staged.where("_ok").select(*keep, *[f.name for f in fields])
+    recs = _records(F.col(text_col), fields, sep, require)
+    valid = df.select(*keep, F.inline(F.filter(recs, lambda r: r["_ok"]))).drop("_ok")
     for name, expr in (extra or {}).items():
         valid = valid.withColumn(name, expr)
-    invalid = staged.where(~F.col("_ok")).select(*keep, F.col("_text").alias(text_col))
+    invalid = df.where(F.exists(recs, lambda r: ~r["_ok"])).select(*keep, text_col)
     return Parsed(valid, invalid)
 
 
@@ -117,7 +129,7 @@ def parse_ticks(lines: DataFrame, text_col: str = "line",
     return parse_delimited(
         lines, text_col,
         [Field("ms", 1, "long"), Field("word", 2), Field("num", 3, "int")], keep,
-        require=F.abs(F.col("ms")) <= _MAX_EPOCH_MS,
+        require=lambda r: F.abs(r["ms"]) <= _MAX_EPOCH_MS,
         extra={"event_time": F.timestamp_millis("ms")})
 
 
@@ -155,9 +167,4 @@ def parse_activity(records: DataFrame, form: str,
 
 def is_valid(text: Column, fields: Sequence[Field], sep: str | None = ",") -> Column:
     """The validity rule of :func:`parse_delimited` as one boolean column."""
-    parts = F.array(text) if sep is None else split_keep_leading(text, sep)
-    ok = text.isNotNull() & (F.size(parts) >= max(f.index for f in fields))
-    for f in fields:
-        if f.kind != "str":
-            ok = ok & _CONVERTERS[f.kind](field(parts, f.index)).isNotNull()
-    return F.coalesce(ok, F.lit(False))
+    return F.exists(_records(text, fields, sep), lambda r: r["_ok"])

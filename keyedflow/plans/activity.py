@@ -184,3 +184,39 @@ def feed_quality(landed: DataFrame) -> DataFrame:
 def activity_feed_quality(spark: SparkSession, base: str) -> DataFrame:
     """Data-quality counts of the landed activity feed, per topic."""
     return feed_quality(landed_topics(spark, feed(spark, base)))
+
+
+def with_cached_locations(messages: DataFrame, cache: DataFrame, regions: DataFrame) -> DataFrame:
+    """Add ``province`` from a cache of geocoder answers, else from the region boxes.
+
+    ``cache`` holds one answer per exact position (``longitude``, ``latitude``,
+    ``province``). A cached answer wins even when it names no province; the
+    boxes answer only positions the cache has never seen. ``source`` tells
+    which one answered. The cache is broadcast only when it is small enough.
+    """
+    from keyedflow.operators.enrich import join_small
+
+    c = cache.select(F.col("longitude").alias("_clon"), F.col("latitude").alias("_clat"),
+                     F.col("province").alias("_cprov"), F.lit(True).alias("_hit"))
+    cond = (messages["longitude"] == c["_clon"]) & (messages["latitude"] == c["_clat"])
+    joined = join_small(messages, c, cond, "left").drop("_clon", "_clat")
+    boxed = with_locations(joined, regions)
+    hit = F.coalesce(F.col("_hit"), F.lit(False))
+    return boxed.select(
+        *[c for c in messages.columns],
+        F.when(hit, F.col("_cprov")).otherwise(F.col("province")).alias("province"),
+        F.when(hit, F.lit("cache")).otherwise(F.lit("boxes")).alias("source"))
+
+
+def activity_locations_cached(spark: SparkSession, base: str) -> DataFrame:
+    """Coordinate-form messages resolved through logged geocoder answers first.
+
+    Positions with a usable logged reply take its province (the latest reply
+    per position); the rest fall back to the region boxes.
+    """
+    from keyedflow.plans.replies import latest_usable_replies
+
+    msgs = parsed_messages(spark, base, "geo").valid
+    cache = latest_usable_replies(read_table(spark, base, "geo_replies"))
+    located = with_cached_locations(msgs, cache, read_table(spark, base, "region_boxes"))
+    return located.select(*LOCATION_COLUMNS, "source")

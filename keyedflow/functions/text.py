@@ -32,12 +32,15 @@ def split_keep_leading(text: Column | str, sep: str) -> Column:
     """
     c = _col(text)
     esc = re.escape(sep)
-    stripped = F.regexp_replace(c, f"(?:{esc})+\\z", "")
+    parts = F.split(F.regexp_replace(c, f"(?:{esc})+\\z", ""), esc, -1)
+    # A text of only separators strips to "" and splits to [""]; it has no fields.
+    no_fields = F.array().cast("array<string>")
+    bound = F.transform(F.array(parts), lambda p: F.when((F.size(p) == 1) & (p[0] == ""), no_fields)
+                        .otherwise(p))
     return (
         F.when(c.isNull(), F.lit(None))
         .when(c == "", F.array(F.lit("")))
-        .when(stripped == "", F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, esc, -1))
+        .otherwise(F.element_at(bound, 1))
     )
 
 

@@ -84,7 +84,8 @@ def with_min_inputs_watermark(df: DataFrame, order: str, ms: str, src: str,
     any_missing = F.lit(False)
     for p in parts:
         any_missing = any_missing | p.isNull()
-    combined = F.when(~any_missing, F.least(*parts) - F.lit(delay_ms))
+    lowest = parts[0] if len(parts) == 1 else F.least(*parts)
+    combined = F.when(~any_missing, lowest - F.lit(delay_ms))
     return out.withColumn(before, combined).drop(*[f"_wm_{i}" for i in range(len(inputs))])
 
 

@@ -17,6 +17,9 @@ from keyedflow.operators.windows import (is_late, session_sums, sliding_event_su
                                          tumbling_event_sums, window_start_ms,
                                          with_min_inputs_watermark, with_watermark_log)
 from keyedflow.session import read_table, work_dir
+from keyedflow.sources.tables import table_stream
+from keyedflow.streaming.event_windows import RowWatermarkWindows
+from keyedflow.streaming.runner import run_available_now
 
 DEFAULT_CHUNK_ROWS = 1 << 20
 INPUTS = (0, 1, 2, 3)
@@ -49,9 +52,45 @@ def _watermarked(spark: SparkSession, base: str, delay_ms: int, chunk_rows: int)
     return with_watermark_log(ticks(spark, base), "seq", "ms", delay_ms, chunk_rows, before="wm")
 
 
+def stream_windows(spark: SparkSession, base: str, name: str, size_ms: int,
+                   slide_ms: int | None = None, delay_ms: int = 0, by_input: bool = False,
+                   max_files_per_trigger: int | None = None) -> RowWatermarkWindows:
+    """Run the timed-line stream through a row-watermark window job; returns the job."""
+    work = work_dir(spark, name)
+    job = RowWatermarkWindows(spark, f"{work}/windows", ["word"], "ms", "num", size_ms, slide_ms,
+                              delay_ms, "seq", "src" if by_input else None,
+                              list(INPUTS) if by_input else None)
+    rows = parse_ticks(table_stream(spark, base, "tick_lines", max_files_per_trigger)).valid
+    run_available_now(lambda: rows.writeStream.foreachBatch(job.write_batch), f"{work}/checkpoint")
+    return job
+
+
 def tick_tumbling_event(spark: SparkSession, base: str, size_ms: int = 5000,
-                        delay_ms: int = 2000, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Per word, sums in tumbling event-time windows; rows for closed windows are dropped."""
+                        delay_ms: int = 2000) -> DataFrame:
+    """Stream the timed lines; per word, sums in 5-second event-time windows.
+
+    A 2-second watermark delay; rows for windows that have closed are dropped,
+    and every window is emitted once, when it closes (or at the end of input).
+    """
+    return stream_windows(spark, base, "tick_tumbling_event", size_ms, None, delay_ms).result()
+
+
+def tick_sliding_event(spark: SparkSession, base: str, size_ms: int = 6000, slide_ms: int = 2000,
+                       delay_ms: int = 0) -> DataFrame:
+    """Stream the timed lines; per word, sums in sliding event-time windows (zero delay)."""
+    return stream_windows(spark, base, "tick_sliding_event", size_ms, slide_ms, delay_ms).result()
+
+
+def tick_tumbling_min_inputs(spark: SparkSession, base: str, size_ms: int = 5000,
+                             delay_ms: int = 0) -> DataFrame:
+    """Stream four inputs as one; a window closes once every input has passed its end."""
+    return stream_windows(spark, base, "tick_tumbling_min_inputs", size_ms, None, delay_ms,
+                          by_input=True).result()
+
+
+def tumbling_event_log(spark: SparkSession, base: str, size_ms: int = 5000,
+                       delay_ms: int = 2000, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """The stored-log form of :func:`tick_tumbling_event`."""
     d = _watermarked(spark, base, delay_ms, chunk_rows)
     return tumbling_event_sums(d, ["word"], "ms", "num", size_ms, watermark="wm")
 
@@ -67,9 +106,9 @@ def tick_late_rows(spark: SparkSession, base: str, size_ms: int = 5000,
                        F.timestamp_millis("wm").alias("watermark"))
 
 
-def tick_sliding_event(spark: SparkSession, base: str, size_ms: int = 6000, slide_ms: int = 2000,
-                       delay_ms: int = 0, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Per word, sums in sliding event-time windows; a late row leaves only closed windows."""
+def sliding_event_log(spark: SparkSession, base: str, size_ms: int = 6000, slide_ms: int = 2000,
+                      delay_ms: int = 0, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """The stored-log form of :func:`tick_sliding_event`; a late row leaves only closed windows."""
     d = _watermarked(spark, base, delay_ms, chunk_rows)
     return sliding_event_sums(d, ["word"], "ms", "num", size_ms, slide_ms, watermark="wm")
 
@@ -85,10 +124,10 @@ def tick_session_event(spark: SparkSession, base: str, gap_ms: int = 5000, delay
     return session_sums(kept, ["word"], "event_time", "num", gap_ms * 1000)
 
 
-def tick_tumbling_min_inputs(spark: SparkSession, base: str, size_ms: int = 5000,
-                             delay_ms: int = 0, inputs=INPUTS,
-                             chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Tumbling sums where a window closes only once every input has passed its end."""
+def tumbling_min_inputs_log(spark: SparkSession, base: str, size_ms: int = 5000,
+                            delay_ms: int = 0, inputs=INPUTS,
+                            chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """The stored-log form of :func:`tick_tumbling_min_inputs`."""
     d = with_min_inputs_watermark(ticks(spark, base), "seq", "ms", "src", list(inputs),
                                   delay_ms, chunk_rows, before="wm")
     return tumbling_event_sums(d, ["word"], "ms", "num", size_ms, watermark="wm")

@@ -199,3 +199,52 @@ def test_spark_watermark_windows_and_slowest_input(spark, scratch):
                       f"{scratch}/cp")
     got = sorted((r.window_start.second, r.total) for r in spark.read.parquet(out).collect())
     assert got == [(0, 3)]
+
+
+TICK_SCHEMA = "seq long, src int, line string"
+
+
+def _tick_stream(spark, folder, batches):
+    import time
+
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, TICK_SCHEMA).coalesce(1).write.parquet(f"{folder}/c{i:03d}")
+        time.sleep(0.02)
+    from keyedflow.operators.parse import parse_ticks
+
+    raw = (spark.readStream.schema(TICK_SCHEMA).option("maxFilesPerTrigger", "1")
+           .option("recursiveFileLookup", "true").parquet(folder))
+    return parse_ticks(raw).valid
+
+
+@pytest.mark.parametrize("delay,expected", [(2000, [(0, 1), (5, 2), (30, 0)]), (0, [(0, 1), (5, 2), (30, 0)])])
+def test_row_watermark_stream_follows_the_per_row_rule(spark, scratch, delay, expected):
+    from keyedflow.streaming.event_windows import RowWatermarkWindows
+
+    lines = [(0, 0, "1000,k,1"), (1, 0, "7000,k,2"), (2, 0, "2000,k,10"), (3, 0, "3000,k,100"),
+             (4, 0, "30000,k,0")]
+    rows = _tick_stream(spark, f"{scratch}/in", [[r] for r in lines])
+    job = RowWatermarkWindows(spark, f"{scratch}/job", ["word"], "ms", "num", 5000, None, delay)
+    restarts = run_available_now(lambda: rows.writeStream.foreachBatch(job.write_batch), f"{scratch}/cp")
+    assert restarts == 0
+    got = sorted((r.window_start.second, r.total) for r in job.result().collect())
+    assert got == expected
+    job.write_batch(spark.createDataFrame([], "seq long, src int, ms long, word string, num int"), 0)
+    assert sorted((r.window_start.second, r.total) for r in job.result().collect()) == expected
+
+
+def test_row_watermark_waits_for_the_slowest_input(spark, scratch):
+    from keyedflow.streaming.event_windows import RowWatermarkWindows
+
+    batches = [[(0, 0, "1000,k,1")], [(1, 0, "20000,k,1")], [(2, 1, "2000,k,2")], [(3, 1, "6000,k,4")],
+               [(4, 0, "3000,k,8")]]
+    rows = _tick_stream(spark, f"{scratch}/in", batches)
+    job = RowWatermarkWindows(spark, f"{scratch}/job", ["word"], "ms", "num", 5000, None, 0,
+                              src="src", inputs=[0, 1])
+    run_available_now(lambda: rows.writeStream.foreachBatch(job.write_batch), f"{scratch}/cp")
+    emitted = sorted((r.window_start.second, r.total) for r in job.result(flush=False).collect())
+    assert emitted == [(0, 3)]
+    final = sorted((r.window_start.second, r.total) for r in job.result().collect())
+    assert final == [(0, 3), (5, 4), (20, 1)]
+    late = [(r.seq, r._wm) for r in job.late_rows().collect()]
+    assert late == [(4, 6000)]

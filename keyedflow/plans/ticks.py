@@ -18,7 +18,7 @@ from keyedflow.operators.windows import (is_late, session_sums, sliding_event_su
                                          with_min_inputs_watermark, with_watermark_log)
 from keyedflow.session import read_table, work_dir
 from keyedflow.sources.tables import table_stream
-from keyedflow.streaming.event_windows import RowWatermarkWindows
+from keyedflow.streaming.event_windows import RowWatermarkSessions, RowWatermarkWindows
 from keyedflow.streaming.runner import run_available_now
 
 DEFAULT_CHUNK_ROWS = 1 << 20
@@ -113,9 +113,23 @@ def sliding_event_log(spark: SparkSession, base: str, size_ms: int = 6000, slide
     return sliding_event_sums(d, ["word"], "ms", "num", size_ms, slide_ms, watermark="wm")
 
 
-def tick_session_event(spark: SparkSession, base: str, gap_ms: int = 5000, delay_ms: int = 0,
-                       chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Per word, sums over event-time sessions with a gap; late rows are dropped first.
+def tick_session_event(spark: SparkSession, base: str, gap_ms: int = 5000,
+                       delay_ms: int = 0) -> DataFrame:
+    """Stream the timed lines; per word, sums over event-time sessions (zero delay).
+
+    Late rows are dropped first; each session is emitted once, when no on-time
+    row can reach it any more (or at the end of input).
+    """
+    work = work_dir(spark, "tick_session_event")
+    job = RowWatermarkSessions(spark, f"{work}/sessions", ["word"], "ms", "num", gap_ms, None, delay_ms)
+    rows = parse_ticks(table_stream(spark, base, "tick_lines")).valid
+    run_available_now(lambda: rows.writeStream.foreachBatch(job.write_batch), f"{work}/checkpoint")
+    return job.result()
+
+
+def session_event_log(spark: SparkSession, base: str, gap_ms: int = 5000, delay_ms: int = 0,
+                      chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """The stored-log form of :func:`tick_session_event`.
 
     A row is late when its own session window ``[t, t + gap)`` has closed.
     """

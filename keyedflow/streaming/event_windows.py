@@ -173,3 +173,78 @@ class RowWatermarkWindows:
         """Rows left out of a window, with the window start and the watermark that closed it."""
         late = self._read(f"{self.folder}/late")
         return late.where(F.col("batch").isin(self._committed())).drop("batch")
+
+
+@dataclass
+class RowWatermarkSessions(RowWatermarkWindows):
+    """Gap sessions per key on a stream, with the per-row watermark rule.
+
+    ``size_ms`` is the gap. A row is late when its own window
+    ``[t, t + gap)`` has closed; kept rows join the previous row's session
+    when at most one gap later (exactly one gap still joins). A session is
+    emitted once no row that is still on time can reach it: when the
+    watermark is at least ``last + 2 * gap - 1``. Open sessions are the state
+    carried between micro-batches; within a micro-batch they are merged with
+    the new rows of their key.
+    """
+
+    def _write(self, batch_df: DataFrame, batch_id: int, committed: list[int]) -> None:
+        from pyspark.sql import Window
+
+        gap = self.size_ms
+        prev = max([b for b in committed if b < batch_id], default=None)
+        marks = self._marks(prev) if prev is not None else {}
+        d = self._with_watermark(batch_df, marks)
+        late = is_late(F.col(self.ms) + F.lit(gap), F.col("_wm"))
+        d.where(late).select(*self.keys, self.order, self.ms, F.col(self.ms).alias("_ws"), "_wm") \
+            .write.mode("overwrite").parquet(f"{self.folder}/late/batch={batch_id}")
+        spans = d.where(~late).select(*self.keys, F.col(self.ms).alias("_start"),
+                                      F.col(self.ms).alias("_last"),
+                                      F.col(self.value).cast("bigint").alias("total"))
+        opened = (self._read(f"{self.folder}/windows/batch={prev}/closed=false")
+                  if prev is not None else None)
+        if opened is not None:
+            spans = spans.unionByName(opened.select(*self.keys, "_start", "_last", "total"))
+
+        w = Window.partitionBy(*self.keys).orderBy("_start", "_last")
+        reach = F.max("_last").over(w.rowsBetween(Window.unboundedPreceding, -1))
+        spans = spans.withColumn("_new", F.when(reach.isNull() | (F.col("_start") - reach > gap), 1)
+                                 .otherwise(0))
+        spans = spans.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        merged = spans.groupBy(*self.keys, "_sid").agg(
+            F.min("_start").alias("_start"), F.max("_last").alias("_last"),
+            F.sum("total").cast("bigint").alias("total")).drop("_sid")
+
+        names = self._inputs()
+        src_col = F.col(self.src).cast("string") if self.src else F.lit("all")
+        batch_max = batch_df.groupBy(src_col.alias("input")).agg(F.max(self.ms).alias("max_ms"))
+        new_marks = {str(r.input): r.max_ms for r in batch_max.collect()}
+        merged_marks = {}
+        for name in [str(x) for x in names]:
+            vals = [v for v in (marks.get(name), new_marks.get(name)) if v is not None]
+            merged_marks[name] = max(vals) if vals else None
+        self.spark.createDataFrame(list(merged_marks.items()), "input string, max_ms bigint") \
+            .write.mode("overwrite").parquet(f"{self.folder}/marks/batch={batch_id}")
+        after = None if any(v is None for v in merged_marks.values()) else \
+            min(merged_marks.values()) - self.delay_ms
+        closed = F.lit(False) if after is None else (F.col("_last") + F.lit(2 * gap - 1) <= F.lit(after))
+        merged.withColumn("closed", closed).write.mode("overwrite").partitionBy("closed") \
+            .parquet(f"{self.folder}/windows/batch={batch_id}")
+        self.spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("overwrite") \
+            .parquet(f"{self.folder}/ledger/batch={batch_id}")
+
+    def _shape(self, df: DataFrame) -> DataFrame:
+        return df.select(*self.keys, F.timestamp_millis("_start").alias("window_start"),
+                         F.timestamp_millis(F.col("_last") + F.lit(self.size_ms)).alias("window_end"),
+                         "total")
+
+    def result(self, flush: bool = True) -> DataFrame:
+        committed = self._committed()
+        sessions = self._read(f"{self.folder}/windows")
+        if sessions is None or not committed:
+            schema = ", ".join([f"{k} string" for k in self.keys] + ["_start bigint", "_last bigint", "total bigint"])
+            return self._shape(self.spark.createDataFrame([], schema))
+        keep = F.col("batch").isin(committed) & F.col("closed")
+        if flush:
+            keep = keep | ((F.col("batch") == committed[-1]) & ~F.col("closed"))
+        return self._shape(sessions.where(keep))

@@ -248,3 +248,17 @@ def test_row_watermark_waits_for_the_slowest_input(spark, scratch):
     assert final == [(0, 3), (5, 4), (20, 1)]
     late = [(r.seq, r._wm) for r in job.late_rows().collect()]
     assert late == [(4, 6000)]
+
+
+def test_row_watermark_sessions_wait_until_nothing_can_join(spark, scratch):
+    """k's session may not be emitted at 15 s: the on-time row at 12 s still joins it."""
+    from keyedflow.streaming.event_windows import RowWatermarkSessions
+
+    lines = [(0, 0, "10000,k,1"), (1, 0, "15000,x,1"), (2, 0, "12000,k,2"), (3, 0, "9000,k,5"),
+             (4, 0, "40000,z,1")]
+    rows = _tick_stream(spark, f"{scratch}/in", [[r] for r in lines])
+    job = RowWatermarkSessions(spark, f"{scratch}/job", ["word"], "ms", "num", 5000, None, 0)
+    run_available_now(lambda: rows.writeStream.foreachBatch(job.write_batch), f"{scratch}/cp")
+    got = sorted((r.word, r.window_start.second, r.window_end.second, r.total) for r in job.result().collect())
+    assert got == [("k", 10, 17, 3), ("x", 15, 20, 1), ("z", 40, 45, 1)]
+    assert [r.seq for r in job.late_rows().collect()] == [3]

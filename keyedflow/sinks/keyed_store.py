@@ -9,7 +9,10 @@ unchanged.
 
 - ``base/``: optional initial content (the store before the first job);
 - ``log/query=<id>/batch=<n>/``: the rows one micro-batch wrote;
-- ``ledger/query=<id>/batch=<n>/``: one row per committed micro-batch.
+- ``ledger/query=<id>/batch=<n>/``: one row per committed micro-batch;
+- ``snapshots/upto=<c>/``: the whole content as of commit ``c``, written by
+  :meth:`TableKeyedStore.compact` so that reads of a long-running store start
+  from the latest snapshot instead of the first batch.
 
 A batch counts only once its ledger row exists, and a batch whose ledger row
 exists is skipped, so a micro-batch replayed after a failure is applied at
@@ -100,11 +103,22 @@ class TableKeyedStore:
 
         return write
 
+    def _latest_snapshot(self) -> int | None:
+        snaps = self.spark.read.parquet(f"{self.path}/snapshots") if _exists(
+            self.spark, f"{self.path}/snapshots") else None
+        if snaps is None:
+            return None
+        return snaps.agg(F.max("upto")).first()[0]
+
     def read(self) -> DataFrame:
         """Current content: per key, the value of the latest committed write."""
         cols = [*self.keys, *self.values]
         parts = []
-        if self._base_written or _exists(self.spark, f"{self.path}/base"):
+        upto = self._latest_snapshot()
+        if upto is not None:
+            parts.append(self.spark.read.parquet(f"{self.path}/snapshots/upto={upto}").select(
+                *cols, F.lit(upto).cast("bigint").alias("_commit")))
+        elif self._base_written or _exists(self.spark, f"{self.path}/base"):
             parts.append(self.spark.read.parquet(f"{self.path}/base").select(
                 *cols, F.lit(-1).cast("bigint").alias("_commit")))
         if _exists(self.spark, f"{self.path}/log"):
@@ -112,6 +126,8 @@ class TableKeyedStore:
             ledger = self.spark.read.parquet(f"{self.path}/ledger").select(
                 F.col("query_id").alias("query"), F.col("batch_id").alias("batch"),
                 F.col("commit_seq").alias("_commit"))
+            if upto is not None:
+                ledger = ledger.where(F.col("_commit") > upto)
             parts.append(log.join(F.broadcast(ledger), ["query", "batch"]).select(*cols, "_commit"))
         if not parts:
             raise FileNotFoundError(f"empty keyed store: {self.path}")
@@ -122,6 +138,18 @@ class TableKeyedStore:
         return allrows.groupBy(*self.keys).agg(best.alias("_v")).select(
             *self.keys, *[F.col(f"_v.{v}").alias(v) for v in self.values])
 
+    def compact(self) -> int | None:
+        """Write the current content as a snapshot; later reads start from it.
+
+        Nothing is deleted: older logs stay until a retention policy of the
+        storage removes them. Returns the last commit the snapshot covers.
+        """
+        if not _exists(self.spark, f"{self.path}/ledger"):
+            return None
+        upto = self.spark.read.parquet(f"{self.path}/ledger").agg(F.max("commit_seq")).first()[0]
+        self.read().write.mode("overwrite").parquet(f"{self.path}/snapshots/upto={upto}")
+        return upto
+
 
 class HashClientSink:
     """Write ``(hash_name, field, value)`` rows to a live key-value store.

@@ -262,3 +262,16 @@ def test_row_watermark_sessions_wait_until_nothing_can_join(spark, scratch):
     got = sorted((r.word, r.window_start.second, r.window_end.second, r.total) for r in job.result().collect())
     assert got == [("k", 10, 17, 3), ("x", 15, 20, 1), ("z", 40, 45, 1)]
     assert [r.seq for r in job.late_rows().collect()] == [3]
+
+
+def test_store_compaction_keeps_content(spark, scratch):
+    store = TableKeyedStore(spark, f"{scratch}/store", ["k"], ["v"])
+    store.initialize(spark.createDataFrame([("a", "0"), ("z", "9")], "k string, v string"))
+    store.write_batch(spark.createDataFrame([("a", "1"), ("b", "1")], "k string, v string"), 0)
+    store.write_batch(spark.createDataFrame([("b", "2")], "k string, v string"), 1)
+    before = sorted(tuple(r) for r in store.read().collect())
+    assert before == [("a", "1"), ("b", "2"), ("z", "9")]
+    assert store.compact() is not None
+    assert sorted(tuple(r) for r in store.read().collect()) == before
+    store.write_batch(spark.createDataFrame([("a", "3")], "k string, v string"), 2)
+    assert sorted(tuple(r) for r in store.read().collect()) == [("a", "3"), ("b", "2"), ("z", "9")]

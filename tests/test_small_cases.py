@@ -167,3 +167,28 @@ def test_watermark_drops_closed_window(spark):
     d = with_watermark_log(d, "seq", "ms", 2000, chunk_rows=2, before="wm")
     got = {r.window_start.second: r.total for r in tumbling_event_sums(d, ["word"], "ms", "num", 5000, "wm").collect()}
     assert got == {0: 1, 5: 2, 30: 0}
+
+
+@pytest.mark.parametrize("associative", [False, True])
+def test_running_reduce_in_order_with_small_chunks(spark, associative):
+    from keyedflow.operators.running import ordinal_chunk, running_reduce, running_reduce_associative
+
+    def concat(a, b):
+        # Associative but not commutative: any reordering shows in the result.
+        return {"k": a["k"], "acc": a["acc"] + b["acc"]}
+
+    rows = [(i, "hot" if i % 3 else "cold", str(i)) for i in range(20)]
+    df = spark.createDataFrame(rows, "seq long, k string, acc string")
+    schema = "seq long, k string, acc string"
+    if associative:
+        out = running_reduce_associative(df, ["k"], ["seq"], concat, ["k", "acc"], schema,
+                                         [ordinal_chunk("seq", 4)])
+    else:
+        out = running_reduce(df, ["k"], ["seq"], concat, ["k", "acc"], schema)
+    got = {r.seq: r.acc for r in out.collect()}
+    for k in ("hot", "cold"):
+        seen = ""
+        for i, kk, v in rows:
+            if kk == k:
+                seen += v
+                assert got[i] == seen

@@ -69,16 +69,7 @@ def strict_money(text: Column, precision: int = 18, scale: int = 2) -> Column:
     return F.when(text.rlike(MONEY_PATTERN), text.try_cast(f"decimal({precision},{scale})"))
 
 
-def tokens_with_pos(text: Column | str, sep: str = " ") -> Column:
-    """``posexplode`` input for the single-space word rule (see :func:`split_keep_leading`)."""
-    return split_keep_leading(text, sep)
-
-
 def starts_with(text: Column, prefix: str) -> Column:
     """Case-sensitive prefix test; reaches a Parquet scan as ``StringStartsWith``."""
     return text.startswith(prefix)
 
-
-def plain_decimal_text(value: Column) -> Column:
-    """A whole number as decimal text, minus sign only when negative."""
-    return value.cast("string")

@@ -46,10 +46,6 @@ def map_with_lifecycle(df: DataFrame, open_resource: Callable[[dict], contextlib
     return df.mapInPandas(run, schema)
 
 
-def apply_columns(df: DataFrame, keep: Sequence[str], **columns: Column) -> DataFrame:
-    return df.select(*keep, *[c.alias(n) for n, c in columns.items()])
-
-
 def flat_map(df: DataFrame, udtf_class, args: Sequence[str], return_type: str,
              use_arrow: bool = True) -> DataFrame:
     """Apply a user function that emits 0..n rows per input row (a Python UDTF).

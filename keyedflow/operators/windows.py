@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 
 from keyedflow.operators.running import Agg, ordinal_chunk, running_aggregate
 
-MS = 1
-SECOND_MS = 1000
 HOUR_US = 3_600_000_000
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.plans.activity import GEO_TOPIC, PROV_TOPIC, parse_topic, with_locations
+from keyedflow.functions.text import starts_with
 from keyedflow.plans.words import tokens
 from keyedflow.operators.parse import parse_pairs
 from keyedflow.session import read_table, work_dir
@@ -197,7 +198,7 @@ def wordcount_stream_totals(spark: SparkSession, base: str) -> DataFrame:
 def wordcount_prefix(spark: SparkSession, base: str, prefix: str = "h") -> DataFrame:
     """Totals of the words that start with ``prefix`` (case-sensitive)."""
     return _totals_into_table(spark, base, "wordcount_prefix",
-                              word_filter=lambda w: w.startswith(prefix))
+                              word_filter=lambda w: starts_with(w, prefix))
 
 
 def wordcount_resume(spark: SparkSession, base: str) -> DataFrame:

@@ -28,7 +28,7 @@ def _is_even(s: pd.Series) -> pd.Series:
 
 
 def udf_scalar(spark: SparkSession, base: str) -> DataFrame:
-    """Per valid number: the user mapping's result and the user predicate's verdict."""
+    """Per valid number: the user mapping's result and whether the user predicate accepts it."""
     double = scalar_udf(_double, "bigint")
     even = predicate_udf(_is_even)
     return numbers(spark, base).select("seq", "num", double("num").alias("mapped"),

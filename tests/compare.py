@@ -56,4 +56,4 @@ def as_multiset(rows) -> Counter:
 def diff(a: Counter, b: Counter, limit: int = 5) -> str:
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
-    return f"only in spark: {only_a}\nonly in reference: {only_b}"
+    return f"only in spark: {only_a}\nonly in DuckDB: {only_b}"

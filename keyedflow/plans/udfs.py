@@ -13,7 +13,6 @@ import contextlib
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keyedflow.operators.udfs import map_with_lifecycle, predicate_udf, scalar_udf
 from keyedflow.plans.lines import numbers

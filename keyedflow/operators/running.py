@@ -228,64 +228,45 @@ def running_reduce_associative(df: DataFrame, keys: Sequence[str], order: Sequen
     """:func:`running_reduce` for an associative ``reduce_fn``, without hot-key tasks.
 
     ``reduce_fn(a, b)`` must satisfy ``f(f(a, b), c) == f(a, f(b, c))`` over
-    records that carry ``result_cols`` (the reduce of a record with one row
-    seeds from the row itself). Then each ``(key, chunk)`` is reduced in order
-    on its own, the chunk results of a key (one per chunk) are folded in chunk
-    order into a carry, and each row's result is ``f(carry, local result)``.
-    The user function is still applied in order within every chunk.
+    records that carry ``result_cols`` (the first row of a run seeds from the
+    row itself). Each ``(key, chunk)`` is reduced in order on its own; the
+    chunk results of a key (one per chunk) are reduced in chunk order into a
+    carry, and each row's result is ``f(carry, local result)``. The user
+    function is applied in order within every chunk, in Arrow batches of
+    sorted partitions rather than one call per group.
     """
     keys, order, result_cols = list(keys), list(order), list(result_cols)
     if chunk is None:
         chunk = [ordinal_chunk(order[0])]
     ck = [f"_ck{i}" for i in range(len(chunk))]
-    d = df.select("*", F.struct(*keys).alias("_key"), *[c.alias(n) for c, n in zip(chunk, ck)])
     out_struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    local_schema = StructType(list(d.schema.fields) + [
-        StructField(f"_r_{fld.name}", fld.dataType, True) for fld in out_struct.fields
-        if fld.name in result_cols])
-
-    def local(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable", ignore_index=True)
-        acc, rows = None, []
-        for row in pdf.to_dict("records"):
-            acc = dict(row) if acc is None else reduce_fn(acc, row)
-            rows.append({**row, **{f"_r_{c}": acc[c] for c in result_cols}})
-        return pd.DataFrame.from_records(rows, columns=local_schema.names)
-
-    localized = d.groupBy("_key", *ck).applyInPandas(local, local_schema)
-    last = F.max_by(F.struct(*[F.col(f"_r_{c}").alias(c) for c in result_cols]),
-                    F.struct(*[F.col(o) for o in order]))
-    totals = localized.groupBy("_key", *ck).agg(last.alias("_t"))
-    totals = totals.select("_key", *ck, *[F.col(f"_t.{c}").alias(c) for c in result_cols])
-    carry_schema = StructType([totals.schema["_key"], *[totals.schema[c] for c in ck]] + [
-        StructField(f"_p_{c}", totals.schema[c].dataType, True) for c in result_cols])
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(ck, kind="stable", ignore_index=True)
-        acc, rows = None, []
-        for row in pdf.to_dict("records"):
-            rows.append({"_key": row["_key"], **{c: row[c] for c in ck},
-                         **{f"_p_{c}": (acc[c] if acc is not None else None) for c in result_cols}})
-            part = {c: row[c] for c in result_cols}
-            acc = part if acc is None else reduce_fn(acc, part)
-        return pd.DataFrame.from_records(rows, columns=carry_schema.names)
-
-    carry = totals.groupBy("_key").applyInPandas(fold, carry_schema)
-    cond = [localized["_key"] == carry["_key"]] + [localized[c] == carry[c] for c in ck]
-    joined = localized.join(carry, cond, "left").drop(carry["_key"], *[carry[c] for c in ck])
+    d = df.select(*out_struct.names, F.struct(*keys).alias("_key"),
+                  *[c.alias(n) for c, n in zip(chunk, ck)])
+    local = running_reduce(d, ["_key", *ck], order, reduce_fn, result_cols, d.schema)
+
+    # Chunk results and the carry of earlier chunks stay on the JVM when
+    # possible: the last local result per chunk, then the previous chunk's
+    # prefix via a small sequential reduce over at most one row per chunk.
+    last = F.max_by(F.struct(*result_cols), F.struct(*[F.col(o) for o in order]))
+    totals = local.groupBy("_key", *ck).agg(last.alias("_t")).select(
+        "_key", *ck, *[F.col(f"_t.{c}").alias(c) for c in result_cols])
+    prefix = running_reduce(totals, ["_key"], ck, reduce_fn, result_cols, totals.schema)
+    prev = Window.partitionBy("_key").orderBy(*ck)
+    carry = prefix.select(F.col("_key").alias("_j_key"), *[F.col(c).alias(f"_j_{c}") for c in ck],
+                          *[F.lag(c).over(prev).alias(f"_p_{c}") for c in result_cols])
+    cond = [local["_key"] == carry["_j_key"]] + [local[c] == carry[f"_j_{c}"] for c in ck]
+    joined = local.join(carry, cond, "left")
     final_cols = out_struct.names
+    first = f"_p_{result_cols[0]}"
 
     def combine(batches):
         for pdf in batches:
             rows = []
             for row in pdf.to_dict("records"):
-                local_acc = {c: row[f"_r_{c}"] for c in result_cols}
-                if row.get(f"_p_{result_cols[0]}") is None or pd.isna(row[f"_p_{result_cols[0]}"]):
-                    res = local_acc
-                else:
-                    res = reduce_fn({c: row[f"_p_{c}"] for c in result_cols}, local_acc)
-                rows.append({**{c: row[c] for c in final_cols if c not in result_cols},
-                             **{c: res[c] for c in result_cols}})
+                res = {c: row[c] for c in result_cols}
+                if row[first] is not None and not (isinstance(row[first], float) and pd.isna(row[first])):
+                    res = reduce_fn({c: row[f"_p_{c}"] for c in result_cols}, res)
+                rows.append({**{c: row[c] for c in final_cols}, **{c: res[c] for c in result_cols}})
             yield pd.DataFrame.from_records(rows, columns=final_cols)
 
-    return joined.mapInPandas(combine, out_struct)
+    return joined.select(*final_cols, *[f"_p_{c}" for c in result_cols]).mapInPandas(combine, out_struct)

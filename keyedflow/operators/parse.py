@@ -45,11 +45,31 @@ class Parsed:
 
     valid: DataFrame
     invalid: DataFrame
+    labelled: DataFrame | None = None
+    extra: dict | None = None
 
     def write_quarantine(self, path: str, mode: str = "overwrite") -> None:
         """Write the set-aside records (ids and raw text) as Parquet."""
         self.invalid.write.mode(mode).parquet(path)
 
+    def store(self, folder: str) -> DataFrame:
+        """Write every record once, split by validity, and return the typed rows.
+
+        ``folder/valid=true`` holds the typed rows and ``folder/valid=false``
+        the quarantine (ids and raw text): one pass over the input instead of
+        one for the quarantine and another for the result.
+        """
+        self.labelled.write.mode("overwrite").partitionBy("valid").parquet(folder)
+        spark = self.labelled.sparkSession
+        typed = spark.read.parquet(f"{folder}/valid=true").select(*self.valid_columns)
+        for name, expr in (self.extra or {}).items():
+            typed = typed.withColumn(name, expr)
+        return typed
+
+    @property
+    def valid_columns(self) -> list[str]:
+        return [c for c in self.valid.columns if c not in (self.extra or {})]
+
 
 @dataclass(frozen=True)
 class Field:
@@ -104,7 +124,10 @@ def parse_delimited(df: DataFrame, text_col: str, fields: Sequence[Field],
     for name, expr in (extra or {}).items():
         valid = valid.withColumn(name, expr)
     invalid = df.where(F.exists(recs, lambda r: ~r["_ok"])).select(*keep, text_col)
-    return Parsed(valid, invalid)
+    labelled = df.select(*keep, F.col(text_col).alias("_raw"), F.inline(recs)).select(
+        *keep, *[f.name for f in fields],
+        F.when(~F.col("_ok"), F.col("_raw")).alias(text_col), F.col("_ok").alias("valid"))
+    return Parsed(valid, invalid, labelled, dict(extra or {}))
 
 
 def parse_numbers(lines: DataFrame, text_col: str = "line",

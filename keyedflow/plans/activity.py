@@ -48,25 +48,30 @@ def parsed_messages(spark: SparkSession, base: str, form: str) -> Parsed:
     return parse_topic(records, form)
 
 
-def _quarantine(spark: SparkSession, parsed: Parsed, quarantine: str | None, name: str) -> None:
+def _stored(spark: SparkSession, parsed: Parsed, quarantine: str | None, name: str) -> DataFrame:
+    """Typed rows of a parse job; with a folder, rows and quarantine are written in one pass."""
     if quarantine == "auto":
-        quarantine = work_dir(spark, f"quarantine-{name}")
+        quarantine = work_dir(spark, f"parsed-{name}")
     if quarantine:
-        parsed.write_quarantine(quarantine)
+        return parsed.store(quarantine)
+    return parsed.valid
 
 
 def activity_parse_prov(spark: SparkSession, base: str, quarantine: str | None = "auto") -> DataFrame:
-    """Typed province-form messages; malformed ones go to the quarantine folder."""
+    """Typed province-form messages; malformed ones go to the quarantine folder.
+
+    ``quarantine`` is a folder (``"auto"``: one under the checkpoint folder)
+    that receives the typed rows under ``valid=true`` and the malformed
+    messages, with topic, partition, offset and text, under ``valid=false``.
+    """
     p = parsed_messages(spark, base, "prov")
-    _quarantine(spark, p, quarantine, "activity_prov")
-    return p.valid.select(*PROV_COLUMNS)
+    return _stored(spark, p, quarantine, "activity_prov").select(*PROV_COLUMNS)
 
 
 def activity_parse_geo(spark: SparkSession, base: str, quarantine: str | None = "auto") -> DataFrame:
     """Typed coordinate-form messages; malformed ones go to the quarantine folder."""
     p = parsed_messages(spark, base, "geo")
-    _quarantine(spark, p, quarantine, "activity_geo")
-    return p.valid.select(*GEO_COLUMNS)
+    return _stored(spark, p, quarantine, "activity_geo").select(*GEO_COLUMNS)
 
 
 def with_names(messages: DataFrame, activities: DataFrame) -> DataFrame:

@@ -21,11 +21,13 @@ from keyedflow.session import read_table, work_dir
 DEFAULT_CHUNK_ROWS = 1 << 20
 
 
-def _quarantine(spark: SparkSession, parsed: Parsed, quarantine: str | None, name: str) -> None:
+def _stored(spark: SparkSession, parsed: Parsed, quarantine: str | None, name: str) -> DataFrame:
+    """Typed rows of a parse job; with a folder, rows and quarantine are written in one pass."""
     if quarantine == "auto":
-        quarantine = work_dir(spark, f"quarantine-{name}")
+        quarantine = work_dir(spark, f"parsed-{name}")
     if quarantine:
-        parsed.write_quarantine(quarantine)
+        return parsed.store(quarantine)
+    return parsed.valid
 
 
 # --------------------------------------------------------------------------- numbers
@@ -38,8 +40,7 @@ def numbers(spark: SparkSession, base: str) -> DataFrame:
 def num_parse(spark: SparkSession, base: str, quarantine: str | None = "auto") -> DataFrame:
     """Lines that are exactly one signed 32-bit integer; others are quarantined."""
     p = parse_numbers(read_table(spark, base, "num_lines"))
-    _quarantine(spark, p, quarantine, "num_lines")
-    return p.valid.select("seq", "num")
+    return _stored(spark, p, quarantine, "num_lines").select("seq", "num")
 
 
 def num_double(spark: SparkSession, base: str) -> DataFrame:
@@ -105,8 +106,7 @@ def pairs(spark: SparkSession, base: str) -> DataFrame:
 def pair_parse(spark: SparkSession, base: str, quarantine: str | None = "auto") -> DataFrame:
     """``word,num`` lines parsed; malformed lines are quarantined."""
     p = parse_pairs(read_table(spark, base, "pair_lines"))
-    _quarantine(spark, p, quarantine, "pair_lines")
-    return p.valid.select("seq", "word", "num")
+    return _stored(spark, p, quarantine, "pair_lines").select("seq", "word", "num")
 
 
 def pair_group_sum(spark: SparkSession, base: str) -> DataFrame:
@@ -202,8 +202,7 @@ def orders(spark: SparkSession, base: str) -> DataFrame:
 def order_parse(spark: SparkSession, base: str, quarantine: str | None = "auto") -> DataFrame:
     """``province,city,money`` lines with exact money; malformed lines are quarantined."""
     p = parse_orders(read_table(spark, base, "order_lines"))
-    _quarantine(spark, p, quarantine, "order_lines")
-    return p.valid.select("seq", "province", "city", "money")
+    return _stored(spark, p, quarantine, "order_lines").select("seq", "province", "city", "money")
 
 
 def order_money_running(spark: SparkSession, base: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:

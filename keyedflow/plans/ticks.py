@@ -34,10 +34,9 @@ def tick_parse(spark: SparkSession, base: str, quarantine: str | None = "auto")
     """Timed lines parsed; malformed lines are quarantined."""
     p: Parsed = parse_ticks(read_table(spark, base, "tick_lines"))
     if quarantine == "auto":
-        quarantine = work_dir(spark, "quarantine-tick_lines")
-    if quarantine:
-        p.write_quarantine(quarantine)
-    return p.valid.select("seq", "src", "event_time", "word", "num")
+        quarantine = work_dir(spark, "parsed-tick_lines")
+    rows = p.store(quarantine) if quarantine else p.valid
+    return rows.select("seq", "src", "event_time", "word", "num")
 
 
 def tick_watermark(spark: SparkSession, base: str, delay_ms: int = 2000,

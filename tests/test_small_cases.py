@@ -192,3 +192,14 @@ def test_running_reduce_in_order_with_small_chunks(spark, associative):
             if kk == k:
                 seen += v
                 assert got[i] == seen
+
+
+def test_parse_store_writes_rows_and_quarantine_once(spark, scratch):
+    rows = [(0, "1000,a,1"), (1, "x,a,1"), (2, "2000,b,2"), (3, None)]
+    p = parse_ticks(spark.createDataFrame(rows, "seq long, line string"), keep=("seq",))
+    typed = p.store(f"{scratch}/parsed")
+    assert sorted((r.seq, r.ms, r.word, r.num) for r in typed.collect()) == [(0, 1000, "a", 1), (2, 2000, "b", 2)]
+    assert "event_time" in typed.columns
+    bad = spark.read.parquet(f"{scratch}/parsed/valid=false")
+    assert sorted([(r.seq, r.line) for r in bad.select("seq", "line").collect()], key=lambda x: x[0]) == [
+        (1, "x,a,1"), (3, None)]

@@ -118,12 +118,14 @@ def event_hour_counts(located: DataFrame) -> DataFrame:
     hour - on a stored log nothing is ever too late.
     """
     shape = F.col("time").rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
-    ts = F.try_to_timestamp(F.col("time"), F.lit("yyyy-MM-dd HH:mm:ss"))
-    d = located.where(shape).withColumn("_ts", ts).where(F.col("_ts").isNotNull())
-    d = d.withColumn("window_start", F.date_trunc("hour", "_ts"))
-    g = d.groupBy("province", "event_type", "window_start").agg(F.count(F.lit(1)).alias("count"))
-    return g.select("province", "event_type", "window_start",
-                    (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+    # The offset is written out, so the reading does not depend on the session time zone.
+    ts = F.try_to_timestamp(F.concat(F.col("time"), F.lit(" +00:00")), F.lit("yyyy-MM-dd HH:mm:ss XXX"))
+    d = located.where(shape).withColumn("_s", F.unix_seconds(ts)).where(F.col("_s").isNotNull())
+    d = d.withColumn("_h", F.col("_s") - F.pmod(F.col("_s"), F.lit(3600)))
+    g = d.groupBy("province", "event_type", "_h").agg(F.count(F.lit(1)).alias("count"))
+    return g.select("province", "event_type",
+                    F.timestamp_seconds("_h").alias("window_start"),
+                    F.timestamp_seconds(F.col("_h") + F.lit(3600)).alias("window_end"),
                     "count")
 
 

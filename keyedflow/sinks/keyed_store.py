@@ -121,7 +121,7 @@ class TableKeyedStore:
         elif self._base_written or _exists(self.spark, f"{self.path}/base"):
             parts.append(self.spark.read.parquet(f"{self.path}/base").select(
                 *cols, F.lit(-1).cast("bigint").alias("_commit")))
-        if _exists(self.spark, f"{self.path}/log"):
+        if _exists(self.spark, f"{self.path}/log") and _exists(self.spark, f"{self.path}/ledger"):
             log = self.spark.read.parquet(f"{self.path}/log")
             ledger = self.spark.read.parquet(f"{self.path}/ledger").select(
                 F.col("query_id").alias("query"), F.col("batch_id").alias("batch"),

@@ -275,3 +275,12 @@ def test_store_compaction_keeps_content(spark, scratch):
     assert sorted(tuple(r) for r in store.read().collect()) == before
     store.write_batch(spark.createDataFrame([("a", "3")], "k string, v string"), 2)
     assert sorted(tuple(r) for r in store.read().collect()) == [("a", "3"), ("b", "2"), ("z", "9")]
+
+
+def test_store_ignores_a_batch_without_ledger_row(spark, scratch):
+    store = TableKeyedStore(spark, f"{scratch}/store", ["k"], ["v"])
+    store.initialize(spark.createDataFrame([("a", "0")], "k string, v string"))
+    spark.createDataFrame([("a", "9")], "k string, v string").write.parquet(f"{scratch}/store/log/query=q/batch=0")
+    assert [tuple(r) for r in store.read().collect()] == [("a", "0")]
+    store.write_batch(spark.createDataFrame([("a", "1")], "k string, v string"), 0)
+    assert [tuple(r) for r in store.read().collect()] == [("a", "1")]

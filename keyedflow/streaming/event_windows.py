@@ -55,11 +55,19 @@ class RowWatermarkWindows:
         except AnalysisException:
             return None
 
-    def _committed(self) -> list[int]:
-        done = self._read(f"{self.folder}/ledger")
+    def _ledger(self) -> DataFrame | None:
+        return self._read(f"{self.folder}/ledger")
+
+    def _status(self, batch_id: int) -> tuple[bool, int | None, int | None]:
+        """Whether ``batch_id`` is committed, the last committed batch before it, and the last overall."""
+        done = self._ledger()
         if done is None:
-            return []
-        return sorted(r.batch_id for r in done.select("batch_id").distinct().collect())
+            return False, None, None
+        row = done.agg(
+            F.max(F.when(F.col("batch_id") == batch_id, F.lit(1))).alias("this"),
+            F.max(F.when(F.col("batch_id") < batch_id, F.col("batch_id"))).alias("prev"),
+            F.max("batch_id").alias("last")).first()
+        return row["this"] is not None, row["prev"], row["last"]
 
     def _marks(self, batch_id: int) -> dict:
         """Greatest event time per input after ``batch_id`` (empty before the first)."""
@@ -102,18 +110,17 @@ class RowWatermarkWindows:
         return w.where(F.col(self.ms) < F.col("_ws") + F.lit(self.size_ms))
 
     def write_batch(self, batch_df: DataFrame, batch_id: int) -> None:
-        committed = self._committed()
-        if batch_id in committed:
+        done, prev, _ = self._status(batch_id)
+        if done:
             batch_df.write.format("noop").mode("overwrite").save()
             return
         batch_df = batch_df.persist()
         try:
-            self._write(batch_df, batch_id, committed)
+            self._write(batch_df, batch_id, prev)
         finally:
             batch_df.unpersist()
 
-    def _write(self, batch_df: DataFrame, batch_id: int, committed: list[int]) -> None:
-        prev = max([b for b in committed if b < batch_id], default=None)
+    def _write(self, batch_df: DataFrame, batch_id: int, prev: int | None) -> None:
         marks = self._marks(prev) if prev is not None else {}
 
         d = self._with_watermark(batch_df, marks)
@@ -158,21 +165,29 @@ class RowWatermarkWindows:
 
     def result(self, flush: bool = True) -> DataFrame:
         """Windows emitted so far; with ``flush``, also those still open (end of input)."""
-        committed = self._committed()
         windows = self._read(f"{self.folder}/windows")
-        if windows is None or not committed:
+        ledger = self._ledger()
+        if windows is None or ledger is None:
             schema = ", ".join([f"{k} string" for k in self.keys] + ["_ws bigint", "total bigint"])
             return self._shape(self.spark.createDataFrame([], schema))
-        done = F.col("batch").isin(committed)
-        keep = done & F.col("closed")
+        return self._shape(self._committed_rows(windows, ledger, flush))
+
+    def _committed_rows(self, rows: DataFrame, ledger: DataFrame, flush: bool) -> DataFrame:
+        """Closed rows of committed batches, plus the open rows of the last one when flushing."""
+        ids = ledger.select(F.col("batch_id").alias("batch")).distinct()
+        committed = rows.join(F.broadcast(ids), "batch", "left_semi")
+        closed = F.col("closed").cast("string") == "true"
+        keep = closed
         if flush:
-            keep = keep | ((F.col("batch") == committed[-1]) & ~F.col("closed"))
-        return self._shape(windows.where(keep))
+            last = ids.agg(F.max("batch")).first()[0]
+            keep = keep | ((F.col("batch") == F.lit(last)) & ~closed)
+        return committed.where(keep)
 
     def late_rows(self) -> DataFrame:
         """Rows left out of a window, with the window start and the watermark that closed it."""
         late = self._read(f"{self.folder}/late")
-        return late.where(F.col("batch").isin(self._committed())).drop("batch")
+        ids = self._ledger().select(F.col("batch_id").alias("batch")).distinct()
+        return late.join(F.broadcast(ids), "batch", "left_semi").drop("batch")
 
 
 @dataclass
@@ -188,11 +203,10 @@ class RowWatermarkSessions(RowWatermarkWindows):
     the new rows of their key.
     """
 
-    def _write(self, batch_df: DataFrame, batch_id: int, committed: list[int]) -> None:
+    def _write(self, batch_df: DataFrame, batch_id: int, prev: int | None) -> None:
         from pyspark.sql import Window
 
         gap = self.size_ms
-        prev = max([b for b in committed if b < batch_id], default=None)
         marks = self._marks(prev) if prev is not None else {}
         d = self._with_watermark(batch_df, marks)
         late = is_late(F.col(self.ms) + F.lit(gap), F.col("_wm"))
@@ -239,12 +253,9 @@ class RowWatermarkSessions(RowWatermarkWindows):
                          "total")
 
     def result(self, flush: bool = True) -> DataFrame:
-        committed = self._committed()
         sessions = self._read(f"{self.folder}/windows")
-        if sessions is None or not committed:
+        ledger = self._ledger()
+        if sessions is None or ledger is None:
             schema = ", ".join([f"{k} string" for k in self.keys] + ["_start bigint", "_last bigint", "total bigint"])
             return self._shape(self.spark.createDataFrame([], schema))
-        keep = F.col("batch").isin(committed) & F.col("closed")
-        if flush:
-            keep = keep | ((F.col("batch") == committed[-1]) & ~F.col("closed"))
-        return self._shape(sessions.where(keep))
+        return self._shape(self._committed_rows(sessions, ledger, flush))

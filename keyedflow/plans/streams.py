@@ -30,7 +30,7 @@ from keyedflow.streaming.state import (running_count_bucketed, running_count_rec
                                        running_sum_value_state)
 
 TOKEN_ORDER = ["path", "line_no", "pos"]
-COPY_DELAY = "1 day"
+COPY_DELAY = None
 
 
 # --------------------------------------------------------------------------- activity

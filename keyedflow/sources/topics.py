@@ -97,12 +97,17 @@ def distinct_records(df: DataFrame, copy_delay: str | None = None) -> DataFrame:
 
     Landing copies of a record are equal in every column, so in batch this is
     a hash ``distinct`` (partially applied before its shuffle, no sort); the
-    record key is near-unique, so the shuffle is never skewed. On a stream the
-    state of seen keys is bounded by a watermark on the broker time: exact
-    copies carry the same ``kafka_ts``, and ``copy_delay`` is how much later
-    than the newest record a copy may land.
+    record key is near-unique, so the shuffle is never skewed.
+
+    On a stream the seen record keys are kept as state. By default nothing is
+    ever dropped and the state holds every key. When copies are known to land
+    within ``copy_delay`` of the newest broker time, a watermark bounds the
+    state instead; rows older than that watermark are then discarded by Spark,
+    so only set it when no record can arrive that late. A live broker
+    subscription has no landing copies and needs neither.
     """
     if df.isStreaming:
-        return (df.withWatermark("kafka_ts", copy_delay or "1 hour")
-                .dropDuplicatesWithinWatermark(RECORD_KEY))
+        if copy_delay:
+            return df.withWatermark("kafka_ts", copy_delay).dropDuplicatesWithinWatermark(RECORD_KEY)
+        return df.dropDuplicates(RECORD_KEY)
     return df.distinct()

@@ -284,3 +284,24 @@ def test_store_ignores_a_batch_without_ledger_row(spark, scratch):
     assert [tuple(r) for r in store.read().collect()] == [("a", "0")]
     store.write_batch(spark.createDataFrame([("a", "1")], "k string, v string"), 0)
     assert [tuple(r) for r in store.read().collect()] == [("a", "1")]
+
+
+def test_stream_dedupe_keeps_old_records_and_drops_copies(spark, scratch):
+    import datetime as dt
+    import time
+
+    from keyedflow.sources.topics import LANDED_SCHEMA, distinct_records
+
+    day = dt.datetime(2026, 3, 5)
+    first = [("t", 0, 1, day, "u", "a"), ("t", 0, 2, day, "u", "b")]
+    # The second drop repeats offset 1 and brings offset 3 with a much older broker time.
+    second = [("t", 0, 1, day, "u", "a"), ("t", 0, 3, day - dt.timedelta(days=3), "u", "c")]
+    for i, rows in enumerate([first, second]):
+        spark.createDataFrame(rows, LANDED_SCHEMA).coalesce(1).write.parquet(f"{scratch}/feed/d{i}")
+        time.sleep(0.02)
+    src = (spark.readStream.schema(LANDED_SCHEMA).option("maxFilesPerTrigger", "1")
+           .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(f"{scratch}/feed"))
+    out = f"{scratch}/out"
+    recs = distinct_records(src).select("koffset", "value")
+    run_available_now(lambda: recs.writeStream.format("parquet").option("path", out), f"{scratch}/cp")
+    assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == [(1, "a"), (2, "b"), (3, "c")]

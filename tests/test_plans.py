@@ -51,3 +51,14 @@ def test_region_join_is_an_equi_join(spark, data_root):
     plan = _plan(activity_locations(spark, base))
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert "BroadcastHashJoin" in plan or "SortMergeJoin" in plan
+
+
+def test_partition_by_word_keeps_each_word_in_one_partition(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from keyedflow.plans.lines import pair_partition_by_word
+
+    df = pair_partition_by_word(spark, os.path.join(data_root, "sf0.01"), num_partitions=8)
+    spread = df.withColumn("_p", F.spark_partition_id()).groupBy("word").agg(
+        F.countDistinct("_p").alias("parts"))
+    assert spread.where("parts > 1").count() == 0

@@ -17,7 +17,8 @@ import base64
 import heapq
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +79,29 @@ def default_rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
 
 
+class IdLists:
+    """Numbered lists of token ids, kept end to end in one array."""
+
+    def __init__(self, flat: np.ndarray | None = None, sizes: np.ndarray | None = None):
+        self.flat, self.begin, self.size = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        if flat is not None:
+            self.add(flat, sizes)
+
+    def add(self, flat: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Append lists and give their numbers."""
+        first = len(self.size)
+        self.begin = np.concatenate([self.begin, len(self.flat) + np.cumsum(sizes) - sizes])
+        self.size = np.concatenate([self.size, sizes])
+        self.flat = np.concatenate([self.flat, flat])
+        return np.arange(first, len(self.size))
+
+    def take(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the numbered lists end to end, and how many each has."""
+        size = self.size[numbers]
+        where = np.repeat(self.begin[numbers] - (np.cumsum(size) - size), size) + np.arange(size.sum())
+        return self.flat[where], size
+
+
 class Merger:
     """One task's DuckDB with the merge table and vocabulary loaded."""
 
@@ -104,32 +128,28 @@ class Merger:
         self.db.register(f"{name}_in", pa.table({k: pa.array(v, pa.int32()) for k, v in columns.items()}))
         self.db.execute(f"CREATE TABLE {name} AS FROM {name}_in")
 
-    def encode_words(self, words: list[bytes]) -> list[np.ndarray]:
+    def encode_words(self, words: list[bytes]) -> IdLists:
         """Token ids of each word."""
-        out: list = [None] * len(words)
-        short = []
+        found, order = IdLists(), np.zeros(len(words), np.int64)
+        whole, long, short = [], [], []
         for i, word in enumerate(words):
-            whole = self.ranks.get(word)
-            if whole is not None:
-                out[i] = np.array([whole], np.int32)
-            elif len(word) > LONG_WORD:
-                out[i] = merge_long_word(word, self.ranks)
-            else:
-                short.append(i)
+            (whole if word in self.ranks else long if len(word) > LONG_WORD else short).append(i)
+        order[whole] = found.add(np.array([self.ranks[words[i]] for i in whole], np.int32), np.ones(len(whole), np.int64))
+        for i in long:
+            ids = merge_long_word(words[i], self.ranks)
+            order[i] = found.add(ids, np.array([len(ids)]))[0]
         for at in range(0, len(short), WORDS_PER_QUERY):
             part = short[at:at + WORDS_PER_QUERY]
             sizes = np.array([len(words[i]) for i in part])
-            body = np.frombuffer(b"".join(words[i] for i in part), np.uint8)
+            body = np.frombuffer(b"".join([words[i] for i in part]), np.uint8)
             begin = np.cumsum(sizes) - sizes
             self.db.register("start", pa.table({
                 "word": np.repeat(np.arange(len(part), dtype=np.int32), sizes),
                 "pos": (np.arange(len(body)) - np.repeat(begin, sizes)).astype(np.int32),
                 "token": self.byte_token[body]}))
             ids = self.db.sql(MERGE_WORDS).to_arrow_table()["ids"].combine_chunks()
-            flat, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
-            for k, i in enumerate(part):
-                out[i] = flat[ends[k]:ends[k + 1]]
-        return out
+            order[part] = found.add(ids.flatten().to_numpy(), np.diff(ids.offsets.to_numpy()))
+        return IdLists(*found.take(order))
 
     def decode_runs(self, runs: list[np.ndarray]) -> list[bytes]:
         """The bytes of each run of ids; an id outside the vocabulary ends the job."""
@@ -192,11 +212,10 @@ class PieceTable:
         self.clear()
 
     def clear(self) -> None:
-        self.number: dict[str, int] = {}
-        self.words: dict[str, np.ndarray] = {}
-        self.pool = np.zeros(0, np.int32)
-        self.begin = np.zeros(0, np.int64)
-        self.count = np.zeros(0, np.int64)
+        self.word_number: dict[str, int] = {}
+        self.word_ids = IdLists()
+        self.piece_number: dict[str, int] = {}
+        self.piece_ids = IdLists()
 
     def pieces(self, text: str) -> list[str]:
         if "  " in text or text[:1] == " " or text[-1:] == " " or SPACED_BREAK.search(text):
@@ -204,33 +223,35 @@ class PieceTable:
         first, *rest = text.split(" ")
         return [first, *[" " + p for p in rest]] if text else []
 
-    def learn(self, pieces: Iterable[str]) -> None:
-        new = [p for p in set(pieces) if p not in self.number]
+    def learn(self, pieces: set[str]) -> None:
+        new = [p for p in pieces if p not in self.piece_number]
         if not new:
             return
-        parts = [self.split(p) for p in new]
-        fresh = list({w for ws in parts for w in ws if w not in self.words})
-        self.words.update(zip(fresh, self.merger.encode_words([w.encode() for w in fresh]), strict=True))
-        ids = [self.words[w] for ws in parts for w in ws]
-        sizes = np.array([sum(len(self.words[w]) for w in ws) for ws in parts], np.int64)
-        self.number.update(zip(new, range(len(self.number), len(self.number) + len(new)), strict=True))
-        self.begin = np.concatenate([self.begin, len(self.pool) + np.cumsum(sizes) - sizes])
-        self.count = np.concatenate([self.count, sizes])
-        self.pool = np.concatenate([self.pool, *ids])
+        parts = list(map(self.split, new))
+        words = list(chain.from_iterable(parts))
+        fresh = [w for w in set(words) if w not in self.word_number]
+        found = self.merger.encode_words([w.encode() for w in fresh])
+        self.word_number.update(zip(fresh, self.word_ids.add(found.flat, found.size).tolist(), strict=True))
+        ids, size = self.word_ids.take(np.fromiter(map(self.word_number.__getitem__, words), np.int64, len(words)))
+        number = sums(size, list(map(len, parts)))
+        self.piece_number.update(zip(new, self.piece_ids.add(ids, number).tolist(), strict=True))
 
     def encode(self, texts: list[str]) -> pa.Array:
         """One list of ids per text."""
-        if len(self.number) > KEPT_PIECES:
+        if len(self.piece_number) > KEPT_PIECES:
             self.clear()
-        cut = [self.pieces(t) for t in texts]
-        self.learn(p for ps in cut for p in ps)
-        number = self.number
-        at = np.array([number[p] for ps in cut for p in ps], np.int64)
-        count = self.count[at]
-        total = np.concatenate([[0], np.cumsum(count)])
-        where = np.repeat(self.begin[at] - total[:-1], count) + np.arange(total[-1])
-        ends = total[np.cumsum([0, *[len(ps) for ps in cut]])]
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(self.pool[where], pa.int32()))
+        cut = list(map(self.pieces, texts))
+        pieces = list(chain.from_iterable(cut))
+        self.learn(set(pieces))
+        ids, size = self.piece_ids.take(np.fromiter(map(self.piece_number.__getitem__, pieces), np.int64, len(pieces)))
+        ends = np.concatenate([[0], np.cumsum(sums(size, list(map(len, cut))))])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+
+
+def sums(values: np.ndarray, sizes: list[int]) -> np.ndarray:
+    """Sums over consecutive groups of the given sizes."""
+    total = np.concatenate([[0], np.cumsum(values)])
+    return np.diff(total[np.concatenate([[0], np.cumsum(np.array(sizes, np.int64))])])
 
 
 def encode(docs: DataFrame, rank_file: str, text: str = "text", ids: str = "ids") -> DataFrame:

@@ -41,9 +41,10 @@ def test_long_words_take_the_same_merges():
     merger = bpe.Merger(ranks)
     rng = random.Random(1)
     words = ["".join(rng.choices("theanouiér", k=rng.randint(2, 60))).encode() for _ in range(300)]
-    for word, ids in zip(words, merger.encode_words(words)):
+    found = merger.encode_words(words)
+    for i, word in enumerate(words):
         if word not in ranks:
-            assert ids.tolist() == bpe.merge_long_word(word, ranks).tolist()
+            assert found.take([i])[0].tolist() == bpe.merge_long_word(word, ranks).tolist()
 
 
 def test_digests_of_odd_tables(spark, tables, reference):

@@ -23,6 +23,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def spans(inside: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each run of marked bytes; ``ends`` are text borders, which no run crosses."""
+    opens, closes = inside.copy(), inside.copy()
+    opens[1:] &= ~inside[:-1]
+    closes[:-1] &= ~inside[1:]
+    border = ends[(ends > 0) & (ends < len(inside))]
+    opens[border] |= inside[border]
+    closes[border - 1] |= inside[border - 1]
+    return np.flatnonzero(opens), np.flatnonzero(closes) + 1
+
+
 class RangeHasher:
     """Hashes ranges of the last block it was given; powers are kept between blocks."""
 

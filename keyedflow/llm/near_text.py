@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.llm.grouping import Forest, components, groups, tiled
-from keyedflow.llm.hashing import RangeHasher, mix
+from keyedflow.llm.hashing import RangeHasher, mix, spans
 from keyedflow.llm.tables import flat_bytes, stage, text_blocks
 from keyedflow.session import read_table
 
@@ -57,13 +57,7 @@ class Shingler:
         body, ends = flat_bytes(texts)
         self.hasher.load(self.lower[body])
         inside = ~self.space[body]
-        opens, closes = inside.copy(), inside.copy()
-        opens[1:] &= ~inside[:-1]
-        closes[:-1] &= ~inside[1:]
-        edge = ends[(ends > 0) & (ends < len(body))]
-        opens[edge] |= inside[edge]
-        closes[edge - 1] |= inside[edge - 1]
-        start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+        start, end = spans(inside, ends)
         word = mix(self.hasher.ranges(start, end))
         first = np.searchsorted(start, ends)
         padded = np.concatenate([word, np.zeros(self.size, np.uint64)])

@@ -16,14 +16,16 @@ def tiled(members: DataFrame, group: str, member: str, size: str, tile_rows: int
 
     ``size`` holds the group's row count. A group of up to ``tile_rows`` is one
     tile. A larger one is cut into chunks, and each pair of chunks forms a
-    tile, so that no task needs a whole group. Adds the column ``tile``.
+    tile, so that no task needs a whole group. Adds the columns ``tile``,
+``chunk`` (the member's own chunk in its group) and ``within`` (whether the
+tile pairs that chunk with itself).
     """
     chunks = F.ceil(F.col(size) / F.lit(tile_rows)).cast("int")
     own = F.pmod(F.xxhash64(member), F.col("_chunks")).cast("int")
-    return (members.withColumn("_chunks", chunks).withColumn("_own", own)
+    return (members.withColumn("_chunks", chunks).withColumn("chunk", own)
             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)))
-            .withColumn("tile", F.xxhash64(group, F.least("_own", "_other"), F.greatest("_own", "_other")))
-            .drop("_chunks", "_own", "_other"))
+            .withColumn("tile", F.xxhash64(group, F.least("chunk", "_other"), F.greatest("chunk", "_other")))
+            .withColumn("within", F.col("chunk") == F.col("_other")).drop("_chunks", "_other"))
 
 
 def groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

@@ -97,22 +97,20 @@ def components(edges: DataFrame) -> DataFrame:
 
     Returns ``(node, root)`` for every linked node but the least of its
     component, which is the root. Each partition first contracts its own links.
-    Then every node's larger neighbours move to its least neighbour, and the
-    least neighbours of a node join up, until each component is one star. Links
-    only move through shuffles, and each round is a written table.
+    Then, round by round, every node and its neighbours move to the least of
+    them, until each component is one star. Links only move through shuffles,
+    and each round is a written table.
     """
     a, b = edges.columns
     links = edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).where("node <> root")
-    links = stage(_contract(links), "links")
+    links = stage(_contract(links.distinct()), "links")
     while not _is_star(links):
         both = links.unionByName(links.select(F.col("root").alias("node"), F.col("node").alias("root")))
-        least = both.groupBy("node").agg(F.min("root").alias("_least"))
-        moved = both.join(least, "node").select(
-            F.col("root").alias("_a"), F.least("node", "_least").alias("_b"), F.col("node").alias("_c"))
-        links = moved.select(F.explode(F.array(F.struct(F.greatest("_a", "_b").alias("node"), F.least("_a", "_b").alias("root")),
-                                               F.struct(F.greatest("_c", "_b").alias("node"), F.least("_c", "_b").alias("root")))).alias("_e"))
-        links = links.select("_e.node", "_e.root").where("node <> root").distinct()
-        links = stage(_contract(links), "links")
+        least = both.groupBy("node").agg(F.min("root").alias("least")).withColumn("least", F.least("node", "least"))
+        moved = both.join(least, "node").select(F.col("root").alias("_a"), F.col("least").alias("_b"))
+        own = least.select(F.col("node").alias("_a"), F.col("least").alias("_b"))
+        links = moved.unionByName(own).select(F.greatest("_a", "_b").alias("node"), F.least("_a", "_b").alias("root"))
+        links = stage(_contract(links.where("node <> root").distinct()), "links")
     return links
 
 

@@ -174,7 +174,8 @@ def without_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
     candidates = (source.alias("s").join(listed.alias("l"), (F.col("s.key") == F.col("l.key")) & F.col("s.doc_id").eqNullSafe(F.col("l.doc_id")))
                   .select("s.key", "s.text", "l.runs"))
     candidates = stage(candidates, "repeat_candidates")
-    windows = stage(_windows(candidates, size), "windows")
+    # made twice from the candidates rather than kept: they are many and quick to make
+    windows = _windows(candidates, size)
     equal = windows.groupBy("name", "content").agg(F.count("*").alias("n")).where("n > 1").select("name", "content")
     starts = windows.join(equal, ["name", "content"]).groupBy("key").agg(F.collect_set("start").alias("starts"))
     return _without(candidates.join(starts, "key", "left"), size).where("n_removed > 0").dropDuplicates(["key"])

@@ -1,14 +1,15 @@
 """Enrichment of event rows from dimension tables, region tables and services.
 
 Every enrichment here is a left join that returns exactly one row per input
-row. Small sides are broadcast only after their size has been checked against
-a bound; beyond it the join falls back to a shuffle join, where adaptive
-execution splits skewed keys.
+row. Spark chooses by size in bytes whether to broadcast the smaller side or to
+shuffle both, where adaptive execution splits skewed keys.
 """
 
 from __future__ import annotations
 
 import concurrent.futures as cf
+import threading
+import time
 from typing import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -16,23 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from keyedflow.functions.json import reply_province
-
-# Largest small side, in rows, that a join will broadcast to every task.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "left",
-               max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join with a side that is usually small; broadcast it only if it is.
-
-    The small side is counted first (a cheap job on a small table); above
-    ``max_rows`` the join is left to the planner as a shuffle join.
-    """
-    if small.count() <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
-
+from keyedflow.functions.json import PROVINCE_PATH, has_regeocode, parse_reply, path_string
 
 def latest_per_key(dim: DataFrame, key: str, value: str, version: str) -> DataFrame:
     """Reduce a dimension to one row per key: the row with the latest ``version``.
@@ -46,8 +31,7 @@ def latest_per_key(dim: DataFrame, key: str, value: str, version: str) -> DataFr
 
 
 def lookup_name(rows: DataFrame, dim: DataFrame, row_key: str, dim_key: str,
-                dim_value: str, version: str, out: str,
-                max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                dim_value: str, version: str, out: str) -> DataFrame:
     """Add ``out`` = the dimension value of the latest row whose key equals ``row_key``.
 
     Keys match only when equal as text. A miss gives null; exactly one output
@@ -55,7 +39,7 @@ def lookup_name(rows: DataFrame, dim: DataFrame, row_key: str, dim_key: str,
     """
     latest = latest_per_key(dim, dim_key, dim_value, version).select(
         F.col(dim_key).alias("_dim_key"), F.col(dim_value).alias(out))
-    joined = join_small(rows, latest, rows[row_key] == latest["_dim_key"], "left", max_rows)
+    joined = rows.join(latest, rows[row_key] == latest["_dim_key"], "left")
     return joined.drop("_dim_key")
 
 
@@ -67,8 +51,7 @@ def _cells(lo: Column, hi: Column, cell: float) -> Column:
 
 
 def region_lookup(points: DataFrame, regions: DataFrame, lon: str = "longitude",
-                  lat: str = "latitude", out: str = "province", cell: float = 1.0,
-                  max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                  lat: str = "latitude", out: str = "province", cell: float = 1.0) -> DataFrame:
     """Add the region (``province``) whose box contains each point, else null.
 
     A box holds points with ``lon_min <= lon < lon_max`` and
@@ -89,7 +72,7 @@ def region_lookup(points: DataFrame, regions: DataFrame, lon: str = "longitude",
         pts[lon] >= boxes["lon_min"], pts[lon] < boxes["lon_max"],
         pts[lat] >= boxes["lat_min"], pts[lat] < boxes["lat_max"],
     ]
-    joined = join_small(pts, boxes, cond, "left", max_rows)
+    joined = pts.join(boxes, cond, "left")
     return joined.select(*[pts[c] for c in points.columns], F.col("_prov").alias(out))
 
 
@@ -112,58 +95,56 @@ def _service_partition(batches: Iterator[pd.DataFrame], factory: Callable, args:
                        out_cols: Sequence[str]) -> Iterator[pd.DataFrame]:
     client = factory()
     try:
-        pool = cf.ThreadPoolExecutor(max_workers=max_in_flight) if mode == "async" else None
         for pdf in batches:
             calls = list(zip(*[pdf[a].tolist() for a in args]))
             if mode == "sync":
                 replies = [client.call(*c) for c in calls]
             else:
-                replies = _bounded_calls(pool, client, calls, max_in_flight, timeout)
+                replies = _bounded_calls(client, calls, max_in_flight, timeout)
             status = [r[0] if r is not None else None for r in replies]
             body = [r[1] if r is not None else None for r in replies]
             out = pdf[list(out_cols)].copy()
             out["http_status"] = pd.array(status, dtype="Int32")
             out["body"] = body
             yield out
-        if pool is not None:
-            pool.shutdown(wait=True)
     finally:
         client.close()
 
 
-def _bounded_calls(pool, client, calls, max_in_flight, timeout):
-    """Run calls with at most ``max_in_flight`` outstanding; failures give None."""
+def _start(client, args) -> cf.Future:
+    """Run one call in a thread of its own, which may be left behind when it hangs."""
+    future: cf.Future = cf.Future()
+
+    def run() -> None:
+        try:
+            future.set_result(client.call(*args))
+        except Exception as error:
+            future.set_exception(error)
+
+    threading.Thread(target=run, daemon=True).start()
+    return future
+
+
+def _bounded_calls(client, calls, max_in_flight, timeout):
+    """Make every call, at most ``max_in_flight`` at a time; one that fails or outlasts its time gives None."""
     replies: list = [None] * len(calls)
     pending: dict = {}
-    it = iter(enumerate(calls))
-
-    def submit_next() -> bool:
-        nxt = next(it, None)
-        if nxt is None:
-            return False
-        i, c = nxt
-        pending[pool.submit(client.call, *c)] = i
-        return True
-
-    for _ in range(max_in_flight):
-        if not submit_next():
-            break
-    while pending:
-        done, _ = cf.wait(list(pending), timeout=timeout, return_when=cf.FIRST_COMPLETED)
-        if not done:
-            for f in list(pending):
-                f.cancel()
-                pending.pop(f)
-            break
+    started = 0
+    while started < len(calls) or pending:
+        while started < len(calls) and len(pending) < max_in_flight:
+            pending[_start(client, calls[started])] = (started, time.monotonic())
+            started += 1
+        left = None
+        if timeout is not None:
+            left = max(0.0, min(at for _, at in pending.values()) + timeout - time.monotonic())
+        done, _ = cf.wait(list(pending), timeout=left, return_when=cf.FIRST_COMPLETED)
         for f in done:
-            i = pending.pop(f)
-            try:
+            i, _ = pending.pop(f)
+            if f.exception() is None:
                 replies[i] = f.result()
-            except Exception:
-                replies[i] = None
-            submit_next()
-    for i, _c in it:
-        replies[i] = None
+        if timeout is not None:
+            late = time.monotonic() - timeout
+            pending = {f: (i, at) for f, (i, at) in pending.items() if at > late}
     return replies
 
 
@@ -177,8 +158,8 @@ def call_service(rows: DataFrame, client_factory: Callable, args: Sequence[str],
     ``(http_status, body)``. In ``sync`` mode every call blocks and a raised
     error fails the task (and, after retries, the job). In ``async`` mode up
     to ``max_in_flight`` calls run at once per task; a call that raises or
-    does not finish within ``timeout`` seconds gives a null reply and the row
-    is kept. Output order within a batch is the input order.
+    does not finish within its own ``timeout`` seconds gives a null reply and
+    the row is kept, while all other rows are still asked. Output order within a batch is the input order.
     """
     out_cols = list(rows.columns)
     schema = StructType(list(rows.schema.fields) + list(REPLY_SCHEMA.fields))
@@ -200,5 +181,6 @@ def geocode(rows: DataFrame, client_factory: Callable, lon: str = "longitude",
     status-200 reply, else null.
     """
     replied = call_service(rows, client_factory, [lon, lat], mode, max_in_flight, timeout)
-    return replied.select(*rows.columns,
-                          reply_province(F.col("http_status"), F.col("body")).alias(out))
+    reply = parse_reply(F.col("body"))
+    found = F.when((F.col("http_status") == 200) & has_regeocode(reply), path_string(reply, PROVINCE_PATH))
+    return replied.select(*rows.columns, found.alias(out))

@@ -44,7 +44,8 @@ def parse_topic(records: DataFrame, form: str) -> Parsed:
 
 def parsed_messages(spark: SparkSession, base: str, form: str) -> Parsed:
     topic = PROV_TOPIC if form == "prov" else GEO_TOPIC
-    records = distinct_records(landed_topics(spark, feed(spark, base), [topic]))
+    landed = landed_topics(spark, feed(spark, base), [topic])
+    records = distinct_records(landed.select(*RECORD_KEY, "kafka_ts", "value"))
     return parse_topic(records, form)
 
 
@@ -199,14 +200,12 @@ def with_cached_locations(messages: DataFrame, cache: DataFrame, regions: DataFr
     ``cache`` holds one answer per exact position (``longitude``, ``latitude``,
     ``province``). A cached answer wins even when it names no province; the
     boxes answer only positions the cache has never seen. ``source`` tells
-    which one answered. The cache is broadcast only when it is small enough.
+    which one answered.
     """
-    from keyedflow.operators.enrich import join_small
-
     c = cache.select(F.col("longitude").alias("_clon"), F.col("latitude").alias("_clat"),
                      F.col("province").alias("_cprov"), F.lit(True).alias("_hit"))
     cond = (messages["longitude"] == c["_clon"]) & (messages["latitude"] == c["_clat"])
-    joined = join_small(messages, c, cond, "left").drop("_clon", "_clat")
+    joined = messages.join(c, cond, "left").drop("_clon", "_clat")
     boxed = with_locations(joined, regions)
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     return boxed.select(

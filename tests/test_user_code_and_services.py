@@ -1,6 +1,7 @@
 """User functions, service calls and small sources, on rows built here."""
 
 import json
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,3 +104,22 @@ def test_csv_refuses_to_overwrite_and_quotes(spark, scratch):
 def test_sequence_includes_both_ends(spark):
     assert [r.value for r in sequence(spark, 1, 5).orderBy("value").collect()] == [1, 2, 3, 4, 5]
     assert sequence(spark, 1, 100).agg(F.sum("value")).first()[0] == 5050
+
+
+class _StallingGeocoder:
+    """Made up for the test: positions below 3 never get an answer in time; 5 lies in no province."""
+
+    def call(self, lon, lat):
+        if lon < 3:
+            time.sleep(30)
+        return 200, json.dumps({"regeocode": {"addressComponent": {"province": [] if lon == 5 else f"P{int(lon)}"}}})
+
+    def close(self):
+        pass
+
+
+def test_a_stall_costs_only_the_stalled_rows(spark):
+    points = spark.createDataFrame([(float(i), 0.0) for i in range(200)], "longitude double, latitude double").coalesce(1)
+    out = geocode(points, lambda: _StallingGeocoder(), mode="async", max_in_flight=3, timeout=1)
+    got = {int(r.longitude): r.province for r in out.collect()}
+    assert got == {i: None if i < 3 or i == 5 else f"P{i}" for i in range(200)}

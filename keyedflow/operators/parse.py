@@ -61,7 +61,8 @@ class Parsed:
         """
         self.labelled.write.mode("overwrite").partitionBy("valid").parquet(folder)
         spark = self.labelled.sparkSession
-        typed = spark.read.parquet(f"{folder}/valid=true").select(*self.valid_columns)
+        written = spark.read.schema(self.labelled.schema).parquet(folder)
+        typed = written.where("valid").select(*self.valid_columns)
         for name, expr in (self.extra or {}).items():
             typed = typed.withColumn(name, expr)
         return typed
@@ -152,7 +153,7 @@ def parse_ticks(lines: DataFrame, text_col: str = "line",
     return parse_delimited(
         lines, text_col,
         [Field("ms", 1, "long"), Field("word", 2), Field("num", 3, "int")], keep,
-        require=lambda r: F.abs(r["ms"]) <= _MAX_EPOCH_MS,
+        require=lambda r: r["ms"].between(-_MAX_EPOCH_MS, _MAX_EPOCH_MS),
         extra={"event_time": F.timestamp_millis("ms")})
 
 

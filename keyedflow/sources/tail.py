@@ -69,6 +69,9 @@ class TailStreamReader(DataSourceStreamReader):
         filesystem, root = _fs(self.folder)
         infos = filesystem.get_file_info(pafs.FileSelector(root, recursive=False))
         seen = getattr(self, "_latest", {})
+        gone = set(seen) - {info.base_name for info in infos}
+        if gone:
+            raise IOError(f"followed files are gone: {sorted(gone)}")
         latest = {}
         for info in infos:
             if info.type != pafs.FileType.File or not info.base_name.endswith(self.suffix):
@@ -83,6 +86,9 @@ class TailStreamReader(DataSourceStreamReader):
 
     def partitions(self, start: dict, end: dict):
         begin = start.get("files", {})
+        gone = set(begin) - set(end.get("files", {}))
+        if gone:
+            raise IOError(f"followed files are gone: {sorted(gone)}")
         parts = []
         for name, stop in sorted(end.get("files", {}).items()):
             first = begin.get(name, 0)

@@ -18,6 +18,8 @@ from keyedflow.operators.running import Agg, running_aggregate
 
 
 def _relative(path_col, root: str | None):
+    # Spark gives paths with percent escapes; a plus sign in them stands for itself.
+    path_col = F.url_decode(F.replace(path_col, F.lit("+"), F.lit("%2B")))
     if not root:
         return path_col
     root = root.rstrip("/") + "/"

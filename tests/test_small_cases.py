@@ -203,3 +203,42 @@ def test_parse_store_writes_rows_and_quarantine_once(spark, scratch):
     bad = spark.read.parquet(f"{scratch}/parsed/valid=false")
     assert sorted([(r.seq, r.line) for r in bad.select("seq", "line").collect()], key=lambda x: x[0]) == [
         (1, "x,a,1"), (3, None)]
+
+
+def test_parse_jobs_accept_tables_without_a_valid_line(spark, scratch):
+    from keyedflow.plans import lines, ticks
+
+    # deliberately corrupted lines, made up for the test
+    bad = spark.createDataFrame([(1, 0, "junk")], "seq long, src int, line string")
+    bad.write.parquet(f"{scratch}/num_lines.parquet")
+    assert lines.num_parse(spark, scratch).count() == 0
+    least = bad.unionByName(spark.createDataFrame([(2, 0, "-9223372036854775808,w,1"), (3, 0, "5,w,1")], bad.schema))
+    least.write.parquet(f"{scratch}/tick_lines.parquet")
+    assert [r.seq for r in ticks.tick_parse(spark, scratch).collect()] == [3]
+
+
+def test_text_paths_with_spaces(spark, scratch):
+    import os
+
+    from keyedflow.sources.text import read_text_folder
+
+    folder = os.path.join(scratch, "a folder+b")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "x y.txt"), "w") as f:
+        f.write("one\n")
+    assert [tuple(r) for r in read_text_folder(spark, folder).collect()] == [("x y.txt", 1, "one")]
+
+
+def test_a_followed_file_that_is_gone_ends_the_job(scratch):
+    import os
+
+    from keyedflow.sources.tail import TailStreamReader
+
+    for name in ("a.txt", "b.txt"):
+        with open(os.path.join(scratch, name), "w") as f:
+            f.write("one\n")
+    saved = TailStreamReader({"path": scratch}).latestOffset()
+    os.remove(os.path.join(scratch, "b.txt"))
+    restarted = TailStreamReader({"path": scratch})
+    with pytest.raises(IOError):
+        restarted.partitions(saved, restarted.latestOffset())

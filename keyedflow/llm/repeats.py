@@ -90,7 +90,7 @@ def _suffixes(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _windows(candidates: DataFrame, size: int) -> DataFrame:
-    """The windows of all runs to be expanded: ``key``, ``start``, and two hashes that equal windows share."""
+    """The windows of all runs to be expanded: the text's ``number``, ``start``, and two hashes that equal windows share."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = RangeHasher()
         for block in text_blocks(batches, "text", BLOCK):
@@ -109,10 +109,10 @@ def _windows(candidates: DataFrame, size: int) -> DataFrame:
             for at in range(0, len(text), 200_000):
                 part = slice(at, at + 200_000)
                 yield pa.RecordBatch.from_arrays(
-                    [block.column("key").take(pa.array(text[part])), pa.array(begin[part].astype(np.int32)), pa.array(name[part]),
-                     pa.array(content[part].view(np.int64))], ["key", "start", "name", "content"])
+                    [block.column("number").take(pa.array(text[part])), pa.array(begin[part].astype(np.int32)), pa.array(name[part]),
+                     pa.array(content[part].view(np.int64))], ["number", "start", "name", "content"])
 
-    return candidates.select("key", "text", "runs").mapInArrow(run, "key binary, start int, name long, content long")
+    return candidates.select("number", "text", "runs").mapInArrow(run, "number long, start int, name long, content long")
 
 
 def covered(spans: np.ndarray) -> np.ndarray:
@@ -173,11 +173,12 @@ def without_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
     listed = listed.join(one, "key")
     candidates = (source.alias("s").join(listed.alias("l"), (F.col("s.key") == F.col("l.key")) & F.col("s.doc_id").eqNullSafe(F.col("l.doc_id")))
                   .select("s.key", "s.text", "l.runs"))
-    candidates = stage(candidates, "repeat_candidates")
+    # short numbers for the texts, as each of the many windows carries one
+    candidates = stage(candidates.withColumn("number", F.monotonically_increasing_id()), "repeat_candidates")
     windows = stage(_windows(candidates, size), "windows")
     equal = windows.groupBy("name", "content").agg(F.count("*").alias("n")).where("n > 1").select("name", "content")
-    starts = windows.join(equal, ["name", "content"]).groupBy("key").agg(F.collect_set("start").alias("starts"))
-    return _without(candidates.join(starts, "key", "left"), size).where("n_removed > 0").dropDuplicates(["key"])
+    starts = windows.join(equal, ["name", "content"]).groupBy("number").agg(F.collect_set("start").alias("starts"))
+    return _without(candidates.join(starts, "number", "left"), size).where("n_removed > 0").dropDuplicates(["key"])
 
 
 def repeat_report(spark: SparkSession, base: str) -> DataFrame:

@@ -23,12 +23,13 @@ order-dependent user function instead, sequentially per key.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Callable, Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 DEFAULT_CHUNK_ROWS = 1 << 20
@@ -128,6 +129,9 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     shuffle - the better choice when ``df`` is expensive to compute.
     """
     keys, order = list(keys), list(order)
+    # A first value travels in a struct, so that a null one differs from no row yet.
+    boxed = {a.name for a in aggs if a.how == "first"}
+    aggs = [replace(a, col=F.struct(_c(a.col).alias("v"))) if a.name in boxed else a for a in aggs]
     if chunk is None:
         chunk = [ordinal_chunk(order[0])]
     ck = [f"_ck{i}" for i in range(len(chunk))]
@@ -172,101 +176,121 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     )
     cond = [local[k] == carry[f"_j_{k}"] for k in group + ck]
     joined = local.join(carry, cond, "left")
-    return joined.select(
-        *[F.col(c) for c in df.columns],
-        *[_combine(a.how, F.col(f"_p_{a.name}"), F.col(f"_l_{a.name}")).alias(a.name)
-          for a in aggs],
-    )
+
+    def result(a: Agg) -> Column:
+        both = _combine(a.how, F.col(f"_p_{a.name}"), F.col(f"_l_{a.name}"))
+        return (both["v"] if a.name in boxed else both).alias(a.name)
+
+    return joined.select(*[F.col(c) for c in df.columns], *[result(a) for a in aggs])
+
+
+def _in_key_order(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                  num_partitions: int | None) -> DataFrame:
+    parts = df.repartition(num_partitions, *keys) if num_partitions else df.repartition(*keys)
+    return parts.sortWithinPartitions(*keys, *order)
 
 
 def running_reduce(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                    reduce_fn: Callable[[dict, dict], dict], result_cols: Sequence[str],
-                   schema: StructType | str, num_partitions: int | None = None) -> DataFrame:
+                   num_partitions: int | None = None) -> DataFrame:
     """Apply an order-dependent user reduce ``(previous_result, row) -> result``.
 
     The first row of a key seeds the result; every row emits the result after
-    it. Rows are hash-partitioned by key and sorted by ``(key, order)`` inside
-    each partition, then streamed through ``mapInPandas`` in Arrow batches; the
-    accumulator is carried across batch boundaries, so no key is ever held in
-    memory whole. Because the function need not be associative, one key's rows
-    are reduced by one task; use :func:`running_aggregate` where the reduce is
-    a sum, count, minimum or maximum.
-
-    ``reduce_fn`` receives and returns plain ``dict`` rows. Each output row is
-    the input row with ``result_cols`` taken from the result after it; the
-    output has the columns of ``schema``.
+    it: the input row with ``result_cols`` taken from the result. Rows are
+    hash-partitioned by key and sorted by ``(key, order)`` inside each
+    partition, then streamed through in Arrow batches; the result is carried
+    across batch boundaries, so no key is ever held in memory whole. Because
+    the function need not be associative, one key's rows are reduced by one
+    task; use :func:`running_aggregate` where the reduce is a sum, count,
+    minimum or maximum.
+
+    ``reduce_fn`` receives and returns plain ``dict`` rows of Python values, so
+    integers stay exact.
     """
-    keys, order, result_cols = list(keys), list(order), list(result_cols)
-    parts = df.repartition(num_partitions, *keys) if num_partitions else df.repartition(*keys)
-    ordered = parts.sortWithinPartitions(*keys, *order)
-    out_schema = schema
+    keys, result_cols = list(keys), list(result_cols)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cur_key: tuple | None = None
-        acc: dict | None = None
-        for pdf in batches:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, result = None, None
+        for batch in batches:
             out = []
-            for row in pdf.to_dict("records"):
-                k = tuple(row[c] for c in keys)
-                if acc is None or k != cur_key:
-                    cur_key, acc = k, dict(row)
-                else:
-                    acc = reduce_fn(acc, row)
-                emitted = dict(row)
-                for c in result_cols:
-                    emitted[c] = acc[c]
-                out.append(emitted)
-            if out:
-                yield pd.DataFrame.from_records(out)
-
-    return ordered.mapInPandas(run, out_schema)
+            for row in batch.to_pylist():
+                key = [row[c] for c in keys]
+                result = dict(row) if result is None or key != current else reduce_fn(result, row)
+                current = key
+                out.append({**row, **{c: result[c] for c in result_cols}})
+            yield pa.RecordBatch.from_pylist(out, batch.schema)
+
+    return _in_key_order(df, keys, order, num_partitions).mapInArrow(run, df.schema)
+
+
+def running_fold(df: DataFrame, keys: Sequence[str], order: Sequence[str], seed: object,
+                 fold_fn: Callable[[object, dict], object], out: StructField,
+                 num_partitions: int | None = None) -> DataFrame:
+    """Apply an order-dependent user fold ``(accumulator, row) -> accumulator`` from ``seed``.
+
+    The accumulator has a type of its own, that of the new column ``out``;
+    every row emits its value after the row. ``fold_fn`` returns a new value
+    and leaves the one it was given unchanged. Runs like :func:`running_reduce`:
+    one task per key, streamed.
+    """
+    keys = list(keys)
+    value_type = to_arrow_type(out.dataType)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, value = None, seed
+        for batch in batches:
+            values = []
+            for row in batch.to_pylist():
+                key = [row[c] for c in keys]
+                value = fold_fn(seed if key != current else value, row)
+                current = key
+                values.append(value)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values, value_type)],
+                                             [*batch.schema.names, out.name])
+
+    return _in_key_order(df, keys, order, num_partitions).mapInArrow(run, StructType([*df.schema.fields, out]))
 
 
 def running_reduce_associative(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                                reduce_fn: Callable[[dict, dict], dict], result_cols: Sequence[str],
-                               schema: StructType | str, chunk: Sequence[Column] | None = None) -> DataFrame:
+                               chunk: Sequence[Column] | None = None) -> DataFrame:
     """:func:`running_reduce` for an associative ``reduce_fn``, without hot-key tasks.
 
     ``reduce_fn(a, b)`` must satisfy ``f(f(a, b), c) == f(a, f(b, c))`` over
     records that carry ``result_cols`` (the first row of a run seeds from the
     row itself). Each ``(key, chunk)`` is reduced in order on its own; the
     chunk results of a key (one per chunk) are reduced in chunk order into a
-    carry, and each row's result is ``f(carry, local result)``. The user
-    function is applied in order within every chunk, in Arrow batches of
-    sorted partitions rather than one call per group.
+    carry, and each row's result is ``f(carry, local result)``.
     """
     keys, order, result_cols = list(keys), list(order), list(result_cols)
     if chunk is None:
         chunk = [ordinal_chunk(order[0])]
     ck = [f"_ck{i}" for i in range(len(chunk))]
-    out_struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    d = df.select(*out_struct.names, F.struct(*keys).alias("_key"),
-                  *[c.alias(n) for c, n in zip(chunk, ck)])
-    local = running_reduce(d, ["_key", *ck], order, reduce_fn, result_cols, d.schema)
-
-    # Chunk results and the carry of earlier chunks stay on the JVM when
-    # possible: the last local result per chunk, then the previous chunk's
-    # prefix via a small sequential reduce over at most one row per chunk.
+    d = df.select("*", F.struct(*keys).alias("_key"), *[c.alias(n) for c, n in zip(chunk, ck)])
+    local = running_reduce(d, ["_key", *ck], order, reduce_fn, result_cols)
+
+    # The last local result of each chunk, then a small sequential reduce over
+    # at most one row per chunk, shifted by one, gives what came before a chunk.
     last = F.max_by(F.struct(*result_cols), F.struct(*[F.col(o) for o in order]))
-    totals = local.groupBy("_key", *ck).agg(last.alias("_t")).select(
-        "_key", *ck, *[F.col(f"_t.{c}").alias(c) for c in result_cols])
-    prefix = running_reduce(totals, ["_key"], ck, reduce_fn, result_cols, totals.schema)
+    totals = local.groupBy("_key", *ck).agg(last.alias("_t")).select("_key", *ck, "_t.*")
+    prefix = running_reduce(totals, ["_key"], ck, reduce_fn, result_cols)
     prev = Window.partitionBy("_key").orderBy(*ck)
     carry = prefix.select(F.col("_key").alias("_j_key"), *[F.col(c).alias(f"_j_{c}") for c in ck],
-                          *[F.lag(c).over(prev).alias(f"_p_{c}") for c in result_cols])
+                          F.lag(F.struct(*result_cols)).over(prev).alias("_before"))
     cond = [local["_key"] == carry["_j_key"]] + [local[c] == carry[f"_j_{c}"] for c in ck]
-    joined = local.join(carry, cond, "left")
-    final_cols = out_struct.names
-    first = f"_p_{result_cols[0]}"
+    joined = local.join(carry, cond, "left").select(*df.columns, "_before")
 
-    def combine(batches):
-        for pdf in batches:
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            schema = pa.schema([batch.schema.field(c) for c in df_columns])
             rows = []
-            for row in pdf.to_dict("records"):
-                res = {c: row[c] for c in result_cols}
-                if row[first] is not None and not (isinstance(row[first], float) and pd.isna(row[first])):
-                    res = reduce_fn({c: row[f"_p_{c}"] for c in result_cols}, res)
-                rows.append({**{c: row[c] for c in final_cols}, **{c: res[c] for c in result_cols}})
-            yield pd.DataFrame.from_records(rows, columns=final_cols)
-
-    return joined.select(*final_cols, *[f"_p_{c}" for c in result_cols]).mapInPandas(combine, out_struct)
+            for row in batch.to_pylist():
+                before = row.pop("_before")
+                if before is not None:
+                    after = reduce_fn(before, {c: row[c] for c in result_cols})
+                    row.update({c: after[c] for c in result_cols})
+                rows.append(row)
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    df_columns = df.columns
+    return joined.mapInArrow(combine, df.schema)

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.functions.text import INT_PATTERN, DOUBLE_PATTERN
 from keyedflow.operators.parse import Parsed, parse_numbers, parse_orders, parse_pairs
-from keyedflow.operators.running import (Agg, ordinal_chunk, running_aggregate, running_reduce,
-                                         running_reduce_associative)
+from keyedflow.operators.running import (Agg, ordinal_chunk, running_aggregate, running_reduce)
 from keyedflow.operators.windows import count_window_sums, session_sums, time_window_sums
 from keyedflow.session import read_table, work_dir
 
@@ -139,31 +138,20 @@ def pair_running_fold(spark: SparkSession, base: str, seed: int = 1000,
     return out.select("seq", "word", "num", (F.lit(seed) + F.col("_s")).cast("bigint").alias("value"))
 
 
-def add_values(previous: dict, row: dict) -> dict:
-    """The word-sum reduce: keep the earlier record's word, add the values.
-
-    Each line enters as a record whose value is its number, so the function
-    is associative and a word's lines can be reduced in chunks.
-    """
-    return {"word": previous["word"], "value": previous["value"] + row["value"]}
+def add_num(previous: dict, line: dict) -> dict:
+    """The word-sum reduce: the previous result with the next line's number added."""
+    return {**previous, "value": previous["value"] + line["num"]}
 
 
-def pair_running_reduce(spark: SparkSession, base: str, reduce_fn=add_values,
-                        associative: bool = True, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Per line, the running result of a user reduce function, applied in seq order.
+def pair_running_reduce(spark: SparkSession, base: str, reduce_fn=add_num) -> DataFrame:
+    """Per line, the running result of a user reduce function, called in seq order.
 
     The first line of a word seeds the result with its own word and number.
-    With ``associative`` the reduce runs per chunk of ``seq`` and chunk results
-    are combined in order, so a hot word is spread over many tasks; otherwise
-    one task reduces each word from start to end.
+    The function need not be associative, so one task reduces each word from
+    start to end, in batches; for plain sums use :func:`pair_running_sum`.
     """
-    rows = pairs(spark, base).select("seq", "word", "num",
-                                     F.col("num").cast("bigint").alias("value"))
-    schema = "seq long, word string, num int, value long"
-    if associative:
-        return running_reduce_associative(rows, ["word"], ["seq"], reduce_fn, ["word", "value"],
-                                          schema, [ordinal_chunk("seq", chunk_rows)])
-    return running_reduce(rows, ["word"], ["seq"], reduce_fn, ["word", "value"], schema)
+    rows = pairs(spark, base).select("seq", "word", "num", F.col("num").cast("bigint").alias("value"))
+    return running_reduce(rows, ["word"], ["seq"], reduce_fn, ["word", "value"])
 
 
 def pair_partition_by_word(spark: SparkSession, base: str, num_partitions: int | None = None) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Each job is written once as a streaming plan and run to the end of its input
 (``availableNow``) on a checkpoint under the session's checkpoint folder, then
-its sink is read back. Run on a live source with
+its sink is read back. A job called again with the same ``work`` folder continues
+where it stopped; without one it starts anew in a folder of its own. Run on a live source with
 :func:`keyedflow.streaming.runner.start_continuous`, the same plans keep
 running; a stopped or failed job restarts from its checkpoint without losing
 or repeating input, and its sinks apply each micro-batch at most once.
@@ -59,44 +60,44 @@ def _kv_store(spark: SparkSession, base: str, path: str) -> TableKeyedStore:
     return store.initialize(read_table(spark, base, "kv_store").select("hash_name", "field", "value"))
 
 
-def activity_count_by_province(spark: SparkSession, base: str) -> DataFrame:
+def activity_count_by_province(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Flagship: stream the activity topic, resolve provinces, keep counts in hash ``ACT_COUNT``.
 
     Returns the final content of ``ACT_COUNT``: untouched fields keep their
     old values, counted groups hold their totals.
     """
-    work = work_dir(spark, "activity_count_by_province")
+    work = work or work_dir(spark, "activity_count_by_province")
     store = _kv_store(spark, base, f"{work}/store")
     feed = landed_topics_stream(spark, base, "activity_feed.parquet", [GEO_TOPIC])
     rows = province_count_rows(feed, read_table(spark, base, "region_boxes"))
     run_available_now(lambda: rows.writeStream.outputMode("update")
-                      .foreachBatch(store.foreach_batch("act_count")), f"{work}/checkpoint")
+                      .foreachBatch(store.foreach_batch()), f"{work}/checkpoint")
     return store.read().where(F.col("hash_name") == "ACT_COUNT").select("field", "value")
 
 
-def activity_count_by_type(spark: SparkSession, base: str) -> DataFrame:
+def activity_count_by_type(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Stream coordinate-form messages and upsert counts per ``(aid, event_type)``.
 
     The target keyed table ``t_activity_counts(aid, event_type, counts)``
     receives the current totals of the groups each micro-batch changed.
     """
-    work = work_dir(spark, "activity_count_by_type")
+    work = work or work_dir(spark, "activity_count_by_type")
     table = TableKeyedStore(spark, f"{work}/t_activity_counts", ["aid", "event_type"], ["counts"])
     feed = landed_topics_stream(spark, base, "activity_feed.parquet", [GEO_TOPIC])
     msgs = parse_topic(distinct_records(feed, COPY_DELAY), "geo").valid
     counts = msgs.groupBy("aid", "event_type").agg(F.count(F.lit(1)).alias("counts"))
     run_available_now(lambda: counts.writeStream.outputMode("update")
-                      .foreachBatch(table.foreach_batch("act_type")), f"{work}/checkpoint")
+                      .foreachBatch(table.foreach_batch()), f"{work}/checkpoint")
     return table.read()
 
 
-def activity_topics_ingest(spark: SparkSession, base: str) -> DataFrame:
+def activity_topics_ingest(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Both activity topics as one stream of distinct records, landed as Parquet.
 
     The file sink and the checkpoint together write every record exactly
     once, also across a stop and restart.
     """
-    work = work_dir(spark, "activity_topics_ingest")
+    work = work or work_dir(spark, "activity_topics_ingest")
     feed = landed_topics_stream(spark, base, "activity_feed.parquet", [GEO_TOPIC, PROV_TOPIC])
     recs = distinct_records(feed, COPY_DELAY).select("topic", "kpartition", "koffset", "kafka_ts", "value")
     out = f"{work}/records"
@@ -146,31 +147,31 @@ def keyed_running_counts(toks: DataFrame) -> DataFrame:
                                    "one", "count")
 
 
-def _append_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    work = work_dir(spark, name)
+def _append_and_read(spark: SparkSession, df: DataFrame, name: str, work: str | None) -> DataFrame:
+    work = work or work_dir(spark, name)
     out = f"{work}/out"
     run_available_now(lambda: df.writeStream.format("parquet").option("path", out),
                       f"{work}/checkpoint")
     return spark.read.parquet(out)
 
 
-def wordcount_stream(spark: SparkSession, base: str) -> DataFrame:
+def wordcount_stream(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Per token occurrence in a stream of lines, the word's running count."""
     counted = running_counts(stream_tokens(text_stream(spark, base)))
-    return _append_and_read(spark, counted.select(*TOKEN_ORDER, "word", "count"), "wordcount_stream")
+    return _append_and_read(spark, counted.select(*TOKEN_ORDER, "word", "count"), "wordcount_stream", work)
 
 
-def wordcount_keyed_state(spark: SparkSession, base: str) -> DataFrame:
+def wordcount_keyed_state(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Running word counts held as one stored value per word, restored from the checkpoint."""
     counted = keyed_running_counts(stream_tokens(text_stream(spark, base)))
-    return _append_and_read(spark, counted.select(*TOKEN_ORDER, "word", "count"), "wordcount_keyed_state")
+    return _append_and_read(spark, counted.select(*TOKEN_ORDER, "word", "count"), "wordcount_keyed_state", work)
 
 
-def wordcount_record_state(spark: SparkSession, base: str) -> DataFrame:
+def wordcount_record_state(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Running word counts with the ``(word, count)`` record as the stored state."""
     counted = running_count_record_state(stream_tokens(text_stream(spark, base)), "word",
                                          TOKEN_ORDER, "count")
-    return _append_and_read(spark, counted.select(*TOKEN_ORDER, "word", "count"), "wordcount_record_state")
+    return _append_and_read(spark, counted.select(*TOKEN_ORDER, "word", "count"), "wordcount_record_state", work)
 
 
 def word_totals_stream(lines: DataFrame, word_filter: Callable[[Column], Column] | None = None) -> DataFrame:
@@ -180,65 +181,71 @@ def word_totals_stream(lines: DataFrame, word_filter: Callable[[Column], Column]
     return toks.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def _totals_into_table(spark: SparkSession, base: str, name: str, value_name: str = "count",
+def _totals_into_table(spark: SparkSession, base: str, name: str, work: str | None, value_name: str = "count",
                        word_filter=None) -> DataFrame:
-    work = work_dir(spark, name)
+    work = work or work_dir(spark, name)
     table = TableKeyedStore(spark, f"{work}/table", ["word"], [value_name])
     totals = word_totals_stream(text_stream(spark, base), word_filter).withColumnRenamed("count", value_name)
     run_available_now(lambda: totals.writeStream.outputMode("update")
-                      .foreachBatch(table.foreach_batch(name)), f"{work}/checkpoint")
+                      .foreachBatch(table.foreach_batch()), f"{work}/checkpoint")
     return table.read()
 
 
-def wordcount_stream_totals(spark: SparkSession, base: str) -> DataFrame:
+def wordcount_stream_totals(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Current total per word, upserted once per micro-batch for the words it changed."""
-    return _totals_into_table(spark, base, "wordcount_stream_totals")
+    return _totals_into_table(spark, base, "wordcount_stream_totals", work)
 
 
-def wordcount_prefix(spark: SparkSession, base: str, prefix: str = "h") -> DataFrame:
+def wordcount_prefix(spark: SparkSession, base: str, prefix: str = "h", work: str | None = None) -> DataFrame:
     """Totals of the words that start with ``prefix`` (case-sensitive)."""
-    return _totals_into_table(spark, base, "wordcount_prefix",
+    return _totals_into_table(spark, base, "wordcount_prefix", work,
                               word_filter=lambda w: starts_with(w, prefix))
 
 
-def wordcount_resume(spark: SparkSession, base: str) -> DataFrame:
-    """Word totals that survive stops and failures.
+def resumable_word_totals(spark: SparkSession, lines: DataFrame, work: str,
+                          stop_after: int | None = None) -> DataFrame:
+    """Word totals of a stream of lines, continued from wherever ``work`` says the last run stopped.
 
-    Offsets and totals are committed with every micro-batch; a failed query
-    is restarted up to 3 times, 2 s apart, on the same checkpoint, and a
-    replayed batch writes the same absolute totals again.
+    Offsets, state and totals are committed with every micro-batch. A failed
+    query is restarted up to 3 times, 2 s apart, on the same checkpoint, and a
+    replayed batch writes the same absolute totals again. With ``stop_after``
+    the job is stopped once it has committed that many micro-batches.
     """
-    return _totals_into_table(spark, base, "wordcount_resume")
+    table = TableKeyedStore(spark, f"{work}/table", ["word"], ["count"])
+    totals = word_totals_stream(lines)
+    run_available_now(lambda: totals.writeStream.outputMode("update").foreachBatch(table.foreach_batch()),
+                      f"{work}/checkpoint", stop_after=stop_after)
+    return table.read()
 
 
-def wordcount_transactional(spark: SparkSession, base: str) -> DataFrame:
+def wordcount_transactional(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Word totals upserted into ``t_wordcount(word, counts)``, one ledgered commit per batch."""
-    return _totals_into_table(spark, base, "wordcount_transactional", value_name="counts")
+    return _totals_into_table(spark, base, "wordcount_transactional", work, value_name="counts")
 
 
-def wordcount_to_hash(spark: SparkSession, base: str) -> DataFrame:
+def wordcount_to_hash(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Word totals written to hash ``WORD_COUNT`` of the key-value store, replacing old values."""
-    work = work_dir(spark, "wordcount_to_hash")
+    work = work or work_dir(spark, "wordcount_to_hash")
     store = _kv_store(spark, base, f"{work}/store")
     totals = word_totals_stream(text_stream(spark, base))
     rows = totals.select(F.lit("WORD_COUNT").alias("hash_name"), F.col("word").alias("field"),
                          F.col("count").cast("string").alias("value"))
     run_available_now(lambda: rows.writeStream.outputMode("update")
-                      .foreachBatch(store.foreach_batch("word_count")), f"{work}/checkpoint")
+                      .foreachBatch(store.foreach_batch()), f"{work}/checkpoint")
     return store.read()
 
 
 
 
-def wordcount_csv_updates(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+def wordcount_csv_updates(spark: SparkSession, base: str, target: str | None = None, work: str | None = None) -> DataFrame:
     """Every running word-count update as a CSV record ``word,count``.
 
-    Refuses to start when ``target`` already exists, so nothing is
+    A new job refuses to start when ``target`` already exists, so nothing is
     overwritten; quoting follows CSV rules (a quote is doubled).
     """
-    work = work_dir(spark, "wordcount_csv_updates")
+    work = work or work_dir(spark, "wordcount_csv_updates")
     target = target or f"{work}/csv"
-    if _path_exists(spark, target):
+    if _path_exists(spark, target) and not _path_exists(spark, f"{work}/checkpoint"):
         raise FileExistsError(f"output already exists: {target}")
     counted = running_counts(stream_tokens(text_stream(spark, base))).select("word", "count")
     writer = counted.writeStream.format("csv").option("path", target)
@@ -258,11 +265,11 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def wordcount_foreach_sink(spark: SparkSession, base: str) -> DataFrame:
+def wordcount_foreach_sink(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Every running word-count update handed to user sink code with its task index."""
     from keyedflow.sinks.feeds import JsonLinesRecorder
 
-    work = work_dir(spark, "wordcount_foreach_sink")
+    work = work or work_dir(spark, "wordcount_foreach_sink")
     counted = running_counts(stream_tokens(text_stream(spark, base))).select("word", "count")
     recorder = JsonLinesRecorder(f"{work}/recorded")
     run_available_now(lambda: counted.writeStream.foreach(recorder), f"{work}/checkpoint")
@@ -272,12 +279,12 @@ def wordcount_foreach_sink(spark: SparkSession, base: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- pairs and feeds
 
-def pair_state_value(spark: SparkSession, base: str) -> DataFrame:
+def pair_state_value(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Per line, the word's stored sum after it (one 64-bit value per word in state)."""
     lines = table_stream(spark, base, "pair_lines")
     pairs = parse_pairs(lines).valid
     summed = running_sum_value_state(pairs, ["word"], ["seq"], "num", "value")
-    return _append_and_read(spark, summed.select("seq", "word", "value"), "pair_state_value")
+    return _append_and_read(spark, summed.select("seq", "word", "value"), "pair_state_value", work)
 
 
 def line_feed_print(spark: SparkSession, base: str, label: str = "res") -> DataFrame:
@@ -295,9 +302,9 @@ def line_feed_print(spark: SparkSession, base: str, label: str = "res") -> DataF
     return spark.read.parquet(printed).select("label", "seq", "line")
 
 
-def line_feed_to_text(spark: SparkSession, base: str) -> DataFrame:
+def line_feed_to_text(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Append every line of the feed to text files; returns the lines read back."""
-    work = work_dir(spark, "line_feed_to_text")
+    work = work or work_dir(spark, "line_feed_to_text")
     lines = table_stream(spark, base, "pair_lines").select(F.col("line").alias("value"))
     out = f"{work}/text"
     run_available_now(lambda: lines.writeStream.format("text").option("lineSep", "\n").option("path", out),

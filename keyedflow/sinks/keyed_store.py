@@ -7,18 +7,17 @@ unchanged.
 
 :class:`TableKeyedStore` keeps the store as files under one folder:
 
-- ``base/``: optional initial content (the store before the first job);
-- ``log/query=<id>/batch=<n>/``: the rows one micro-batch wrote;
-- ``ledger/query=<id>/batch=<n>/``: one row per committed micro-batch;
-- ``snapshots/upto=<c>/``: the whole content as of commit ``c``, written by
-  :meth:`TableKeyedStore.compact` so that reads of a long-running store start
-  from the latest snapshot instead of the first batch.
+- ``log/query=<id>/batch=<n>/attempt=<a>/``: the rows one micro-batch wrote;
+- ``ledger/query=<id>/batch=<n>/``: one row per committed micro-batch, with
+  its attempt and its place in the order of commits.
 
 A batch counts only once its ledger row exists, and a batch whose ledger row
 exists is skipped, so a micro-batch replayed after a failure is applied at
-most once and a half-written batch is never visible. Reading resolves each key
-to the value of its latest committed write. Every step is a Spark job; no row
-passes through the driver.
+most once and a half-written batch is never visible. ``<id>`` is the id that
+Spark keeps in the query's checkpoint: a query resumed from its checkpoint
+continues its own ledger, and one started on a new checkpoint gets a new one.
+Commits are counted, not timed, so clocks have no say in which value is the
+latest. Every step is a Spark job; no row passes through the driver.
 
 :class:`HashClientSink` writes the same rows to a live key-value store through
 a client opened once per task.
@@ -27,20 +26,17 @@ a client opened once per task.
 from __future__ import annotations
 
 import time
+import uuid
 from dataclasses import dataclass, field
 from typing import Callable, Iterable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyedflow.sources.tables import read_if_present
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(1).count()
-        return True
-    except AnalysisException:
-        return False
+LEDGER = "query string, batch bigint, attempt string, commit bigint"
+INITIAL = "initial"
 
 
 def one_row_per_key(df: DataFrame, keys: Sequence[str], order: str | None) -> DataFrame:
@@ -58,22 +54,30 @@ def one_row_per_key(df: DataFrame, keys: Sequence[str], order: str | None) -> Da
 
 @dataclass
 class TableKeyedStore:
-    """A keyed store kept as Parquet files with a batch ledger (see module doc)."""
+    """A keyed store kept as Parquet files with a batch ledger (see module doc).
+
+    Jobs that follow each other may write the same keys: the later job wins.
+    Jobs that run at the same time should write different keys.
+    """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     values: Sequence[str]
-    _base_written: bool = field(default=False, init=False)
+    _last_commit: int | None = field(default=None, init=False)
 
     def initialize(self, initial: DataFrame) -> "TableKeyedStore":
-        """Load the store's content before any job writes to it (latest row per key)."""
-        initial.select(*self.keys, *self.values).write.mode("overwrite").parquet(f"{self.path}/base")
-        self._base_written = True
+        """Load the content from before the first job; a store that has it already keeps its own."""
+        if not self.committed(INITIAL, 0):
+            self._append(initial, INITIAL, 0)
         return self
 
+    def _ledger(self, below: str = "") -> DataFrame | None:
+        return read_if_present(self.spark, f"{self.path}/ledger{below}", LEDGER, f"{self.path}/ledger")
+
     def committed(self, query_id: str, batch_id: int) -> bool:
-        return _exists(self.spark, f"{self.path}/ledger/query={query_id}/batch={batch_id}")
+        done = self._ledger(f"/query={query_id}/batch={batch_id}")
+        return done is not None and not done.isEmpty()
 
     def write_batch(self, rows: DataFrame, batch_id: int, query_id: str = "q",
                     order: str | None = None) -> bool:
@@ -86,69 +90,45 @@ class TableKeyedStore:
         if self.committed(query_id, batch_id):
             rows.write.format("noop").mode("overwrite").save()
             return False
-        batch = one_row_per_key(rows, self.keys, order).select(*self.keys, *self.values)
-        batch.write.mode("overwrite").parquet(f"{self.path}/log/query={query_id}/batch={batch_id}")
-        ledger = self.spark.range(1).select(
-            F.lit(query_id).alias("query_id"), F.lit(batch_id).cast("bigint").alias("batch_id"),
-            F.current_timestamp().alias("committed_at"),
-            F.lit(time.time_ns()).cast("bigint").alias("commit_seq"))
-        ledger.write.mode("overwrite").parquet(f"{self.path}/ledger/query={query_id}/batch={batch_id}")
+        self._append(one_row_per_key(rows, self.keys, order), query_id, batch_id)
         return True
 
-    def foreach_batch(self, query_id: str = "q", order: str | None = None) -> Callable:
-        """A ``foreachBatch`` function that upserts each micro-batch."""
+    def _append(self, rows: DataFrame, query_id: str, batch_id: int) -> None:
+        if self._last_commit is None:
+            done = self._ledger()
+            self._last_commit = (done.agg(F.max("commit")).first()[0] or 0) if done is not None else 0
+        attempt = uuid.uuid4().hex
+        where = f"query={query_id}/batch={batch_id}"
+        rows.select(*self.keys, *self.values).write.parquet(f"{self.path}/log/{where}/attempt={attempt}")
+        self.spark.range(1).select(
+            F.lit(attempt).alias("attempt"), F.lit(self._last_commit + 1).cast("bigint").alias("commit"),
+        ).write.mode("append").parquet(f"{self.path}/ledger/{where}")
+        self._last_commit += 1
+
+    def foreach_batch(self, order: str | None = None) -> Callable:
+        """A ``foreachBatch`` function that upserts each micro-batch under its query's own id."""
 
         def write(batch_df: DataFrame, batch_id: int) -> None:
-            self.write_batch(batch_df, batch_id, query_id, order)
+            self.write_batch(batch_df, batch_id, running_query_id(batch_df.sparkSession), order)
 
         return write
 
-    def _latest_snapshot(self) -> int | None:
-        snaps = self.spark.read.parquet(f"{self.path}/snapshots") if _exists(
-            self.spark, f"{self.path}/snapshots") else None
-        if snaps is None:
-            return None
-        return snaps.agg(F.max("upto")).first()[0]
-
     def read(self) -> DataFrame:
         """Current content: per key, the value of the latest committed write."""
-        cols = [*self.keys, *self.values]
-        parts = []
-        upto = self._latest_snapshot()
-        if upto is not None:
-            parts.append(self.spark.read.parquet(f"{self.path}/snapshots/upto={upto}").select(
-                *cols, F.lit(upto).cast("bigint").alias("_commit")))
-        elif self._base_written or _exists(self.spark, f"{self.path}/base"):
-            parts.append(self.spark.read.parquet(f"{self.path}/base").select(
-                *cols, F.lit(-1).cast("bigint").alias("_commit")))
-        if _exists(self.spark, f"{self.path}/log") and _exists(self.spark, f"{self.path}/ledger"):
-            log = self.spark.read.parquet(f"{self.path}/log")
-            ledger = self.spark.read.parquet(f"{self.path}/ledger").select(
-                F.col("query_id").alias("query"), F.col("batch_id").alias("batch"),
-                F.col("commit_seq").alias("_commit"))
-            if upto is not None:
-                ledger = ledger.where(F.col("_commit") > upto)
-            parts.append(log.join(F.broadcast(ledger), ["query", "batch"]).select(*cols, "_commit"))
-        if not parts:
+        ledger = self._ledger()
+        if ledger is None or ledger.isEmpty():
             raise FileNotFoundError(f"empty keyed store: {self.path}")
-        allrows = parts[0]
-        for p in parts[1:]:
-            allrows = allrows.unionByName(p)
-        best = F.max_by(F.struct(*[F.col(v) for v in self.values]), F.col("_commit"))
-        return allrows.groupBy(*self.keys).agg(best.alias("_v")).select(
+        log = self.spark.read.parquet(f"{self.path}/log")
+        log = log.select(*self.keys, *self.values, F.col("query").cast("string"),
+                         F.col("batch").cast("bigint"), F.col("attempt").cast("string"))
+        best = F.max_by(F.struct(*[F.col(v) for v in self.values]), F.col("commit"))
+        return log.join(ledger, ["query", "batch", "attempt"]).groupBy(*self.keys).agg(best.alias("_v")).select(
             *self.keys, *[F.col(f"_v.{v}").alias(v) for v in self.values])
 
-    def compact(self) -> int | None:
-        """Write the current content as a snapshot; later reads start from it.
 
-        Nothing is deleted: older logs stay until a retention policy of the
-        storage removes them. Returns the last commit the snapshot covers.
-        """
-        if not _exists(self.spark, f"{self.path}/ledger"):
-            return None
-        upto = self.spark.read.parquet(f"{self.path}/ledger").agg(F.max("commit_seq")).first()[0]
-        self.read().write.mode("overwrite").parquet(f"{self.path}/snapshots/upto={upto}")
-        return upto
+def running_query_id(spark: SparkSession) -> str:
+    """Inside ``foreachBatch``: the id of the streaming query, which its checkpoint keeps."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
 class HashClientSink:
@@ -171,20 +151,19 @@ class HashClientSink:
     def _send_partition(self, rows: Iterable) -> None:
         factory, size, retries, wait = (self.client_factory, self.group_size, self.retries,
                                         self.retry_wait_s)
-        client = factory()
-        try:
-            group: dict = {}
-            count = 0
-            for r in rows:
-                group.setdefault(r["hash_name"], {})[r["field"]] = r["value"]
-                count += 1
-                if count >= size:
-                    client = _send_group(client, factory, group, retries, wait)
-                    group, count = {}, 0
-            if group:
+        client = None
+        group: dict = {}
+        count = 0
+        for r in rows:
+            group.setdefault(r["hash_name"], {})[r["field"]] = r["value"]
+            count += 1
+            if count >= size:
                 client = _send_group(client, factory, group, retries, wait)
-        finally:
-            client.close()
+                group, count = {}, 0
+        if group:
+            client = _send_group(client, factory, group, retries, wait)
+        if client is not None:
+            _close_quietly(client)
 
     def write(self, rows: DataFrame, order: str | None = None) -> None:
         batch = one_row_per_key(rows, ["hash_name", "field"], order).select("hash_name", "field", "value")
@@ -198,18 +177,24 @@ class HashClientSink:
 
 
 def _send_group(client, factory, group: dict, retries: int, wait: float):
+    """Send a group and return the client in use; a failed reconnect counts as one of the retries."""
     for attempt in range(retries + 1):
         try:
+            client = client or factory()
             for name, mapping in group.items():
                 client.hset(name, mapping=mapping)
             return client
         except ConnectionError:
+            if client is not None:
+                _close_quietly(client)
+                client = None
             if attempt == retries:
                 raise
-            try:
-                client.close()
-            except Exception:
-                pass
             time.sleep(wait)
-            client = factory()
-    return client
+
+
+def _close_quietly(client) -> None:
+    try:
+        client.close()
+    except ConnectionError:
+        pass

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -32,3 +33,16 @@ def table_stream(spark: SparkSession, base: str, name: str,
 def _is_single_file(spark: SparkSession, path: str) -> bool:
     files = spark.read.parquet(path).inputFiles()
     return len(files) == 1 and files[0].rstrip("/").endswith(posixpath.basename(path.rstrip("/")))
+
+
+def read_if_present(spark: SparkSession, path: str, schema: str, root: str | None = None) -> DataFrame | None:
+    """Parquet files under ``path``, or None where there is no such path; other errors are raised.
+
+    ``root`` is the folder at which partition folders such as ``batch=3`` begin.
+    """
+    try:
+        return spark.read.schema(schema).option("basePath", root or path).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

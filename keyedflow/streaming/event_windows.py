@@ -26,12 +26,15 @@ from dataclasses import dataclass
 from typing import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyedflow.operators.running import Agg, running_aggregate
 from keyedflow.operators.windows import is_late, window_start_ms
 
+# Sessions are first joined within slices of time this many gaps long.
+SESSION_SLICE_GAPS = 1000
+
 
 @dataclass
 class RowWatermarkWindows:
@@ -50,24 +53,26 @@ class RowWatermarkWindows:
     # ------------------------------------------------------------------ state
 
     def _read(self, path: str) -> DataFrame | None:
+        """Files under ``path``, or None where nothing was written; unreadable state is an error."""
         try:
             return self.spark.read.parquet(path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             return None
 
     def _ledger(self) -> DataFrame | None:
         return self._read(f"{self.folder}/ledger")
 
-    def _status(self, batch_id: int) -> tuple[bool, int | None, int | None]:
-        """Whether ``batch_id`` is committed, the last committed batch before it, and the last overall."""
-        done = self._ledger()
-        if done is None:
-            return False, None, None
-        row = done.agg(
-            F.max(F.when(F.col("batch_id") == batch_id, F.lit(1))).alias("this"),
-            F.max(F.when(F.col("batch_id") < batch_id, F.col("batch_id"))).alias("prev"),
-            F.max("batch_id").alias("last")).first()
-        return row["this"] is not None, row["prev"], row["last"]
+    def _status(self, batch_id: int) -> tuple[bool, int | None]:
+        """Whether ``batch_id`` is committed, and the batch before it, whose state it continues."""
+        if self._read(f"{self.folder}/ledger/batch={batch_id}") is not None:
+            return True, None
+        if batch_id == 0:
+            return False, None
+        if self._read(f"{self.folder}/ledger/batch={batch_id - 1}") is None:
+            raise FileNotFoundError(f"batch {batch_id} has no state of the batch before it in {self.folder}")
+        return False, batch_id - 1
 
     def _marks(self, batch_id: int) -> dict:
         """Greatest event time per input after ``batch_id`` (empty before the first)."""
@@ -110,7 +115,7 @@ class RowWatermarkWindows:
         return w.where(F.col(self.ms) < F.col("_ws") + F.lit(self.size_ms))
 
     def write_batch(self, batch_df: DataFrame, batch_id: int) -> None:
-        done, prev, _ = self._status(batch_id)
+        done, prev = self._status(batch_id)
         if done:
             batch_df.write.format("noop").mode("overwrite").save()
             return
@@ -175,7 +180,7 @@ class RowWatermarkWindows:
     def _committed_rows(self, rows: DataFrame, ledger: DataFrame, flush: bool) -> DataFrame:
         """Closed rows of committed batches, plus the open rows of the last one when flushing."""
         ids = ledger.select(F.col("batch_id").alias("batch")).distinct()
-        committed = rows.join(F.broadcast(ids), "batch", "left_semi")
+        committed = rows.join(ids, "batch", "left_semi")
         closed = F.col("closed").cast("string") == "true"
         keep = closed
         if flush:
@@ -187,7 +192,7 @@ class RowWatermarkWindows:
         """Rows left out of a window, with the window start and the watermark that closed it."""
         late = self._read(f"{self.folder}/late")
         ids = self._ledger().select(F.col("batch_id").alias("batch")).distinct()
-        return late.join(F.broadcast(ids), "batch", "left_semi").drop("batch")
+        return late.join(ids, "batch", "left_semi").drop("batch")
 
 
 @dataclass
@@ -203,9 +208,18 @@ class RowWatermarkSessions(RowWatermarkWindows):
     the new rows of their key.
     """
 
-    def _write(self, batch_df: DataFrame, batch_id: int, prev: int | None) -> None:
-        from pyspark.sql import Window
+    def _joined_spans(self, spans: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Spans of each group joined where the next starts at most one gap after all before it."""
+        w = Window.partitionBy(*by).orderBy("_start", "_last")
+        reach = F.max("_last").over(w.rowsBetween(Window.unboundedPreceding, -1))
+        starts = F.when(reach.isNull() | (F.col("_start") - reach > self.size_ms), 1).otherwise(0)
+        numbered = spans.withColumn("_new", starts).withColumn(
+            "_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        return numbered.groupBy(*by, "_sid").agg(
+            F.min("_start").alias("_start"), F.max("_last").alias("_last"),
+            F.sum("total").cast("bigint").alias("total")).drop("_sid")
 
+    def _write(self, batch_df: DataFrame, batch_id: int, prev: int | None) -> None:
         gap = self.size_ms
         marks = self._marks(prev) if prev is not None else {}
         d = self._with_watermark(batch_df, marks)
@@ -220,14 +234,10 @@ class RowWatermarkSessions(RowWatermarkWindows):
         if opened is not None:
             spans = spans.unionByName(opened.select(*self.keys, "_start", "_last", "total"))
 
-        w = Window.partitionBy(*self.keys).orderBy("_start", "_last")
-        reach = F.max("_last").over(w.rowsBetween(Window.unboundedPreceding, -1))
-        spans = spans.withColumn("_new", F.when(reach.isNull() | (F.col("_start") - reach > gap), 1)
-                                 .otherwise(0))
-        spans = spans.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        merged = spans.groupBy(*self.keys, "_sid").agg(
-            F.min("_start").alias("_start"), F.max("_last").alias("_last"),
-            F.sum("total").cast("bigint").alias("total")).drop("_sid")
+        # Slices of time first, so that a word with very many rows is spread over tasks.
+        slice_ms = F.floor(F.col("_start") / F.lit(SESSION_SLICE_GAPS * gap))
+        spans = self._joined_spans(spans.withColumn("_slice", slice_ms), [*self.keys, "_slice"])
+        merged = self._joined_spans(spans, self.keys)
 
         names = self._inputs()
         src_col = F.col(self.src).cast("string") if self.src else F.lit("all")

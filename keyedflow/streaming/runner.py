@@ -30,9 +30,12 @@ def start_available_now(writer: DataStreamWriter, checkpoint: str,
 def run_available_now(build: Callable[[], DataStreamWriter], checkpoint: str,
                       restarts: int = DEFAULT_RESTARTS,
                       restart_wait_s: float = DEFAULT_RESTART_WAIT_S,
-                      name: str | None = None) -> int:
+                      name: str | None = None, stop_after: int | None = None) -> int:
     """Run a query to the end of its input, restarting it after a failure.
 
+    With ``stop_after`` the query is stopped earlier, once that many
+    micro-batches are committed; a later run on the checkpoint continues it.
+
     Up to ``restarts`` restarts, ``restart_wait_s`` apart, each on the same
     checkpoint. Returns the number of restarts used; raises the last error
     when they are exhausted.
@@ -41,7 +44,12 @@ def run_available_now(build: Callable[[], DataStreamWriter], checkpoint: str,
     while True:
         q = start_available_now(build(), checkpoint, name)
         try:
-            q.awaitTermination()
+            if stop_after is None:
+                q.awaitTermination()
+            else:
+                while not q.awaitTermination(0.05):
+                    if q.lastProgress is not None and q.lastProgress.batchId + 1 >= stop_after:
+                        q.stop()
             if q.exception() is None:
                 return attempt
             err: Exception = RuntimeError(str(q.exception()))

@@ -179,12 +179,10 @@ def test_running_reduce_in_order_with_small_chunks(spark, associative):
 
     rows = [(i, "hot" if i % 3 else "cold", str(i)) for i in range(20)]
     df = spark.createDataFrame(rows, "seq long, k string, acc string")
-    schema = "seq long, k string, acc string"
     if associative:
-        out = running_reduce_associative(df, ["k"], ["seq"], concat, ["k", "acc"], schema,
-                                         [ordinal_chunk("seq", 4)])
+        out = running_reduce_associative(df, ["k"], ["seq"], concat, ["k", "acc"], [ordinal_chunk("seq", 4)])
     else:
-        out = running_reduce(df, ["k"], ["seq"], concat, ["k", "acc"], schema)
+        out = running_reduce(df, ["k"], ["seq"], concat, ["k", "acc"])
     got = {r.seq: r.acc for r in out.collect()}
     for k in ("hot", "cold"):
         seen = ""
@@ -194,6 +192,40 @@ def test_running_reduce_in_order_with_small_chunks(spark, associative):
                 assert got[i] == seen
 
 
+def test_reduce_follows_every_row_and_keeps_large_integers(spark):
+    from keyedflow.operators.running import ordinal_chunk, running_reduce, running_reduce_associative
+
+    rows = [(i, "a", v) for i, v in enumerate([1, 2, 3, 4])]
+    df = spark.createDataFrame(rows, "seq long, k string, v long")
+    doubled = running_reduce(df, ["k"], ["seq"], lambda a, b: {**a, "v": 2 * a["v"] + b["v"]}, ["v"])
+    assert [r.v for r in doubled.orderBy("seq").collect()] == [1, 4, 11, 26]
+
+    big = spark.createDataFrame([(0, "a", 2**53), (1, "a", 1), (2, "a", 2), (3, None, 5)], df.schema)
+    summed = running_reduce_associative(big, ["k"], ["seq"], lambda a, b: {"v": a["v"] + b["v"]}, ["v"],
+                                        [ordinal_chunk("seq", 1)])
+    assert [r.v for r in summed.orderBy("seq").collect()] == [2**53, 2**53 + 1, 2**53 + 3, 5]
+
+
+def test_fold_from_a_seed_with_its_own_type(spark):
+    from pyspark.sql.types import ArrayType, LongType, StructField
+
+    from keyedflow.operators.running import running_fold
+
+    df = spark.createDataFrame([(0, "a", 3), (1, None, 7), (2, "a", 3), (3, "a", 5)], "seq long, k string, v long")
+    out = running_fold(df, ["k"], ["seq"], [0], lambda seen, row: [*seen, row["v"]],
+                       StructField("seen", ArrayType(LongType())))
+    assert [r.seen for r in out.orderBy("seq").collect()] == [[0, 3], [0, 7], [0, 3, 3], [0, 3, 3, 5]]
+
+
+@pytest.mark.parametrize("chunk", [1, 2, 100])
+def test_first_value_may_be_null(spark, chunk):
+    from keyedflow.operators.running import ordinal_chunk
+
+    df = spark.createDataFrame([(0, "a", None), (1, "a", 7), (2, "a", 8)], "seq long, k string, v int")
+    out = running_aggregate(df, ["k"], ["seq"], [Agg("f", "first", "v")], [ordinal_chunk("seq", chunk)])
+    assert [r.f for r in out.collect()] == [None, None, None]
+
+
 def test_parse_store_writes_rows_and_quarantine_once(spark, scratch):
     rows = [(0, "1000,a,1"), (1, "x,a,1"), (2, "2000,b,2"), (3, None)]
     p = parse_ticks(spark.createDataFrame(rows, "seq long, line string"), keep=("seq",))

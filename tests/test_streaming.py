@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from keyedflow.plans.streams import running_counts, stream_tokens, word_totals_stream
+from keyedflow.plans.streams import resumable_word_totals, running_counts, stream_tokens, word_totals_stream
 from keyedflow.plans.words import running_word_counts, tokens, word_totals
 from keyedflow.sinks.keyed_store import HashClientSink, TableKeyedStore
 from keyedflow.sources.tail import tail_lines, tail_stream
@@ -71,7 +71,7 @@ def test_replayed_batch_leaves_store_unchanged(spark, scratch):
     _write_chunks(spark, f"{scratch}/in", LINES, 3)
     store = TableKeyedStore(spark, f"{scratch}/store", ["word"], ["count"])
     calls = {"n": 0}
-    write = store.foreach_batch("wc")
+    write = store.foreach_batch()
 
     def flaky(df, batch_id):
         write(df, batch_id)
@@ -86,7 +86,29 @@ def test_replayed_batch_leaves_store_unchanged(spark, scratch):
     got = sorted(tuple(r) for r in store.read().collect())
     exp = sorted(tuple(r) for r in word_totals(tokens(spark.createDataFrame(LINES, LINE_SCHEMA))).collect())
     assert got == exp
-    assert store.write_batch(spark.createDataFrame([("a", 999)], "word string, count long"), 0, "wc") is False
+
+
+def test_stopped_word_count_continues_in_its_work_folder(spark, scratch):
+    _write_chunks(spark, f"{scratch}/in", LINES, 5)
+    lines = _lines_stream(spark, f"{scratch}/in")
+    exp = sorted(tuple(r) for r in word_totals(tokens(spark.createDataFrame(LINES, LINE_SCHEMA))).collect())
+    part = resumable_word_totals(spark, lines, f"{scratch}/job", stop_after=2)
+    assert sum(r["count"] for r in part.collect()) < sum(n for _, n in exp)
+    assert sorted(tuple(r) for r in resumable_word_totals(spark, lines, f"{scratch}/job").collect()) == exp
+    # Nothing new arrived: a third run changes nothing.
+    assert sorted(tuple(r) for r in resumable_word_totals(spark, lines, f"{scratch}/job").collect()) == exp
+    commits = spark.read.parquet(f"{scratch}/job/table/ledger")
+    assert commits.select("query").distinct().count() == 1 and commits.count() >= 5
+
+
+def test_new_checkpoint_on_an_old_store_is_applied(spark, scratch):
+    store = TableKeyedStore(spark, f"{scratch}/store", ["word"], ["count"])
+    for i, rows in enumerate([[("f", 1, "a a b")], [("f", 1, "a")]]):
+        _write_chunks(spark, f"{scratch}/in{i}", rows, 1)
+        totals = word_totals_stream(_lines_stream(spark, f"{scratch}/in{i}"))
+        run_available_now(lambda: totals.writeStream.outputMode("update").foreachBatch(store.foreach_batch()),
+                          f"{scratch}/cp{i}")
+    assert sorted(tuple(r) for r in store.read().collect()) == [("a", 1), ("b", 1)]
 
 
 def test_value_state_matches_batch_form(spark):
@@ -154,6 +176,29 @@ def test_hash_client_sink_last_write_wins(spark, scratch):
     assert got == {("H", "a"): "3", ("H", "b"): "2"}
 
 
+def test_hash_client_sink_survives_a_failed_reconnect():
+    sent, opened = [], []
+
+    class Client:
+        def hset(self, name, mapping):
+            if len(opened) == 1:
+                raise ConnectionError("dropped")
+            sent.append((name, dict(mapping)))
+
+        def close(self):
+            pass
+
+    def connect():
+        opened.append(1)
+        if len(opened) == 2:
+            raise ConnectionError("still down")
+        return Client()
+
+    sink = HashClientSink(connect, retry_wait_s=0)
+    sink._send_partition([{"hash_name": "H", "field": "a", "value": "1"}])
+    assert sent == [("H", {"a": "1"})] and len(opened) == 3
+
+
 def test_idle_sessions_close_on_timeout(spark, scratch):
     import datetime as dt
 
@@ -264,23 +309,27 @@ def test_row_watermark_sessions_wait_until_nothing_can_join(spark, scratch):
     assert [r.seq for r in job.late_rows().collect()] == [3]
 
 
-def test_store_compaction_keeps_content(spark, scratch):
+def test_later_commit_wins_when_the_clock_steps_back(spark, scratch, monkeypatch):
+    import time
+
+    schema = "k string, v string"
     store = TableKeyedStore(spark, f"{scratch}/store", ["k"], ["v"])
-    store.initialize(spark.createDataFrame([("a", "0"), ("z", "9")], "k string, v string"))
-    store.write_batch(spark.createDataFrame([("a", "1"), ("b", "1")], "k string, v string"), 0)
-    store.write_batch(spark.createDataFrame([("b", "2")], "k string, v string"), 1)
-    before = sorted(tuple(r) for r in store.read().collect())
-    assert before == [("a", "1"), ("b", "2"), ("z", "9")]
-    assert store.compact() is not None
-    assert sorted(tuple(r) for r in store.read().collect()) == before
-    store.write_batch(spark.createDataFrame([("a", "3")], "k string, v string"), 2)
-    assert sorted(tuple(r) for r in store.read().collect()) == [("a", "3"), ("b", "2"), ("z", "9")]
+    store.initialize(spark.createDataFrame([("a", "0"), ("z", "9")], schema))
+    store.write_batch(spark.createDataFrame([("a", "1"), ("b", "1")], schema), 0)
+    now = time.time_ns()
+    monkeypatch.setattr(time, "time_ns", lambda: now - 10**12)
+    again = TableKeyedStore(spark, f"{scratch}/store", ["k"], ["v"])
+    again.initialize(spark.createDataFrame([("a", "0")], schema))
+    again.write_batch(spark.createDataFrame([("b", "2")], schema), 1)
+    assert again.write_batch(spark.createDataFrame([("b", "3")], schema), 1) is False
+    again.write_batch(spark.createDataFrame([("a", "4")], schema), 0, "next job")
+    assert sorted(tuple(r) for r in again.read().collect()) == [("a", "4"), ("b", "2"), ("z", "9")]
 
 
 def test_store_ignores_a_batch_without_ledger_row(spark, scratch):
     store = TableKeyedStore(spark, f"{scratch}/store", ["k"], ["v"])
     store.initialize(spark.createDataFrame([("a", "0")], "k string, v string"))
-    spark.createDataFrame([("a", "9")], "k string, v string").write.parquet(f"{scratch}/store/log/query=q/batch=0")
+    spark.createDataFrame([("a", "9")], "k string, v string").write.parquet(f"{scratch}/store/log/query=q/batch=0/attempt=cut")
     assert [tuple(r) for r in store.read().collect()] == [("a", "0")]
     store.write_batch(spark.createDataFrame([("a", "1")], "k string, v string"), 0)
     assert [tuple(r) for r in store.read().collect()] == [("a", "1")]

@@ -53,9 +53,12 @@ def _watermarked(spark: SparkSession, base: str, delay_ms: int, chunk_rows: int)
 
 def stream_windows(spark: SparkSession, base: str, name: str, size_ms: int,
                    slide_ms: int | None = None, delay_ms: int = 0, by_input: bool = False,
-                   max_files_per_trigger: int | None = None) -> RowWatermarkWindows:
-    """Run the timed-line stream through a row-watermark window job; returns the job."""
-    work = work_dir(spark, name)
+                   max_files_per_trigger: int | None = None, work: str | None = None) -> RowWatermarkWindows:
+    """Run the timed-line stream through a row-watermark window job; returns the job.
+
+    With the ``work`` folder of an earlier run, the job continues that run.
+    """
+    work = work or work_dir(spark, name)
     job = RowWatermarkWindows(spark, f"{work}/windows", ["word"], "ms", "num", size_ms, slide_ms,
                               delay_ms, "seq", "src" if by_input else None,
                               list(INPUTS) if by_input else None)
@@ -65,26 +68,26 @@ def stream_windows(spark: SparkSession, base: str, name: str, size_ms: int,
 
 
 def tick_tumbling_event(spark: SparkSession, base: str, size_ms: int = 5000,
-                        delay_ms: int = 2000) -> DataFrame:
+                        delay_ms: int = 2000, work: str | None = None) -> DataFrame:
     """Stream the timed lines; per word, sums in 5-second event-time windows.
 
     A 2-second watermark delay; rows for windows that have closed are dropped,
     and every window is emitted once, when it closes (or at the end of input).
     """
-    return stream_windows(spark, base, "tick_tumbling_event", size_ms, None, delay_ms).result()
+    return stream_windows(spark, base, "tick_tumbling_event", size_ms, None, delay_ms, work=work).result()
 
 
 def tick_sliding_event(spark: SparkSession, base: str, size_ms: int = 6000, slide_ms: int = 2000,
-                       delay_ms: int = 0) -> DataFrame:
+                       delay_ms: int = 0, work: str | None = None) -> DataFrame:
     """Stream the timed lines; per word, sums in sliding event-time windows (zero delay)."""
-    return stream_windows(spark, base, "tick_sliding_event", size_ms, slide_ms, delay_ms).result()
+    return stream_windows(spark, base, "tick_sliding_event", size_ms, slide_ms, delay_ms, work=work).result()
 
 
 def tick_tumbling_min_inputs(spark: SparkSession, base: str, size_ms: int = 5000,
-                             delay_ms: int = 0) -> DataFrame:
+                             delay_ms: int = 0, work: str | None = None) -> DataFrame:
     """Stream four inputs as one; a window closes once every input has passed its end."""
     return stream_windows(spark, base, "tick_tumbling_min_inputs", size_ms, None, delay_ms,
-                          by_input=True).result()
+                          by_input=True, work=work).result()
 
 
 def tumbling_event_log(spark: SparkSession, base: str, size_ms: int = 5000,
@@ -113,13 +116,13 @@ def sliding_event_log(spark: SparkSession, base: str, size_ms: int = 6000, slide
 
 
 def tick_session_event(spark: SparkSession, base: str, gap_ms: int = 5000,
-                       delay_ms: int = 0) -> DataFrame:
+                       delay_ms: int = 0, work: str | None = None) -> DataFrame:
     """Stream the timed lines; per word, sums over event-time sessions (zero delay).
 
     Late rows are dropped first; each session is emitted once, when no on-time
     row can reach it any more (or at the end of input).
     """
-    work = work_dir(spark, "tick_session_event")
+    work = work or work_dir(spark, "tick_session_event")
     job = RowWatermarkSessions(spark, f"{work}/sessions", ["word"], "ms", "num", gap_ms, None, delay_ms)
     rows = parse_ticks(table_stream(spark, base, "tick_lines")).valid
     run_available_now(lambda: rows.writeStream.foreachBatch(job.write_batch), f"{work}/checkpoint")

@@ -354,3 +354,14 @@ def test_stream_dedupe_keeps_old_records_and_drops_copies(spark, scratch):
     recs = distinct_records(src).select("koffset", "value")
     run_available_now(lambda: recs.writeStream.format("parquet").option("path", out), f"{scratch}/cp")
     assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_registered_jobs_run_again_in_their_work_folder_repeat_nothing(spark, data_root, scratch):
+    from keyedflow.plans import streams, ticks
+
+    base = os.path.join(data_root, "sf0.001")
+    jobs = [ticks.tick_tumbling_event, ticks.tick_session_event, streams.wordcount_to_hash, streams.line_feed_to_text]
+    for job in jobs:
+        first = sorted(map(str, job(spark, base, work=f"{scratch}/{job.__name__}").collect()))
+        again = sorted(map(str, job(spark, base, work=f"{scratch}/{job.__name__}").collect()))
+        assert first and first == again

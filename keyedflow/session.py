@@ -74,13 +74,3 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one Parquet table ``<base>/<name>.parquet``."""
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder.
-
-    Used where a plan would otherwise grow across many micro-batches; a
-    reliable checkpoint survives the loss of an executor, unlike a local one.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)

@@ -154,16 +154,18 @@ class HashClientSink:
         client = None
         group: dict = {}
         count = 0
-        for r in rows:
-            group.setdefault(r["hash_name"], {})[r["field"]] = r["value"]
-            count += 1
-            if count >= size:
+        try:
+            for r in rows:
+                group.setdefault(r["hash_name"], {})[r["field"]] = r["value"]
+                count += 1
+                if count >= size:
+                    client = _send_group(client, factory, group, retries, wait)
+                    group, count = {}, 0
+            if group:
                 client = _send_group(client, factory, group, retries, wait)
-                group, count = {}, 0
-        if group:
-            client = _send_group(client, factory, group, retries, wait)
-        if client is not None:
-            _close_quietly(client)
+        finally:
+            if client is not None:
+                _close_quietly(client)
 
     def write(self, rows: DataFrame, order: str | None = None) -> None:
         batch = one_row_per_key(rows, ["hash_name", "field"], order).select("hash_name", "field", "value")

@@ -5,8 +5,9 @@ Every Spark partition hands its distinct words to an in-process DuckDB, where
 a recursive query holds one row per token and position, joins neighbouring
 tokens with the merge table and contracts each word's leftmost pair of least
 rank until no pair is left. Decoding joins ids with the vocabulary and puts the
-bytes together with an ordered aggregate. A word is worked on once per
-partition however often it occurs, so common words cost nothing extra.
+bytes together with an ordered aggregate. Spark gives one Python process many
+partitions in turn, and the process remembers what it has worked out, up to a
+fixed number of words, so common words cost nothing extra.
 
 Null texts count as empty and give no ids. Rows keep their other columns.
 """
@@ -18,10 +19,12 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
+from hashlib import sha256
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,7 +43,7 @@ SPACED_BREAK = re.compile(r"[^\S ](?= )|(?<= )[^\S ]")
 # new state per merge, which would cost the square of a very long word.
 LONG_WORD = 200
 WORDS_PER_QUERY = 50_000
-KEPT_PIECES = 600_000
+KEPT_PIECES = 400_000
 
 MERGE_WORDS = """
 WITH RECURSIVE state(word, pos, token, live) AS (
@@ -60,13 +63,10 @@ WITH RECURSIVE state(word, pos, token, live) AS (
    FROM ranked r JOIN least USING (word)
    WHERE pick IS NULL OR previous_pos IS NULL OR previous_pos <> (pick & 4294967295))
 )
-SELECT word, list(token ORDER BY pos) AS ids FROM state WHERE NOT live GROUP BY word ORDER BY word
+SELECT word, token FROM state WHERE NOT live ORDER BY word, pos
 """
 
-DECODE_RUNS = """
-SELECT run, string_agg(piece, '' ORDER BY pos) AS hex
-FROM tokens JOIN vocabulary USING (token) GROUP BY run ORDER BY run
-"""
+DECODE_TOKENS = "SELECT string_agg(piece, '' ORDER BY pos) FROM tokens JOIN vocabulary USING (token)"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -101,14 +101,26 @@ class IdLists:
         where = np.repeat(self.begin[numbers] - (np.cumsum(size) - size), size) + np.arange(size.sum())
         return self.flat[where], size
 
+    def keep(self, count: int) -> None:
+        """Let go of all lists but the first ``count``."""
+        self.begin, self.size = self.begin[:count].copy(), self.size[:count].copy()
+        self.flat = self.flat[:self.size.sum()].copy()
+
+
+def first_half(known: dict) -> dict:
+    """The entries that came first; common words are among them, as they turn up early."""
+    return dict(islice(known.items(), len(known) // 2))
+
 
 class Merger:
-    """One task's DuckDB with the merge table and vocabulary loaded."""
+    """A DuckDB with the merge table and vocabulary loaded."""
 
     def __init__(self, ranks: dict[bytes, int]):
         import duckdb
 
         self.ranks = ranks
+        self.token_bytes = np.zeros(len(ranks), np.int64)
+        self.token_bytes[list(ranks.values())] = list(map(len, ranks))
         self.byte_token = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         left, right, merged = [], [], []
         for token, rank in ranks.items():
@@ -147,8 +159,8 @@ class Merger:
                 "word": np.repeat(np.arange(len(part), dtype=np.int32), sizes),
                 "pos": (np.arange(len(body)) - np.repeat(begin, sizes)).astype(np.int32),
                 "token": self.byte_token[body]}))
-            ids = self.db.sql(MERGE_WORDS).to_arrow_table()["ids"].combine_chunks()
-            order[part] = found.add(ids.flatten().to_numpy(), np.diff(ids.offsets.to_numpy()))
+            merged = self.db.sql(MERGE_WORDS).to_arrow_table()
+            order[part] = found.add(merged["token"].to_numpy(), np.bincount(merged["word"].to_numpy(), minlength=len(part)))
         return IdLists(*found.take(order))
 
     def decode_runs(self, runs: list[np.ndarray]) -> list[bytes]:
@@ -159,10 +171,10 @@ class Merger:
         tokens = np.concatenate(runs).astype(np.int32)
         if len(tokens) and not (0 <= tokens.min() and tokens.max() < len(self.ranks)):
             raise ValueError("token id outside the vocabulary")
-        self.db.register("tokens", pa.table({
-            "run": np.repeat(np.arange(len(runs), dtype=np.int32), sizes),
-            "pos": np.arange(len(tokens), dtype=np.int64), "token": tokens}))
-        return [bytes.fromhex(h) for h in self.db.sql(DECODE_RUNS).to_arrow_table()["hex"].to_pylist()]
+        self.db.register("tokens", pa.table({"pos": np.arange(len(tokens), dtype=np.int64), "token": tokens}))
+        body = bytes.fromhex(self.db.execute(DECODE_TOKENS).fetchall()[0][0] or "")
+        ends = np.cumsum(sums(self.token_bytes[tokens], sizes)).tolist()
+        return [body[a:b] for a, b in zip([0, *ends], ends)]
 
 
 def merge_long_word(word: bytes, ranks: dict[bytes, int]) -> np.ndarray:
@@ -197,7 +209,7 @@ def merge_long_word(word: bytes, ranks: dict[bytes, int]) -> np.ndarray:
 
 
 class PieceTable:
-    """Ids of the text pieces seen so far in a task.
+    """Ids of the text pieces seen so far.
 
     A text is cut at single spaces between other characters, where the split
     pattern always begins a new match, so each distinct piece is split and
@@ -209,9 +221,6 @@ class PieceTable:
 
         self.split = regex.compile(PATTERN).findall
         self.merger = merger
-        self.clear()
-
-    def clear(self) -> None:
         self.word_number: dict[str, int] = {}
         self.word_ids = IdLists()
         self.piece_number: dict[str, int] = {}
@@ -238,8 +247,10 @@ class PieceTable:
 
     def encode(self, texts: list[str]) -> pa.Array:
         """One list of ids per text."""
-        if len(self.piece_number) > KEPT_PIECES:
-            self.clear()
+        if max(len(self.piece_number), len(self.word_number)) > KEPT_PIECES:
+            self.piece_number, self.word_number = first_half(self.piece_number), first_half(self.word_number)
+            self.piece_ids.keep(len(self.piece_number))
+            self.word_ids.keep(len(self.word_number))
         cut = list(map(self.pieces, texts))
         pieces = list(chain.from_iterable(cut))
         self.learn(set(pieces))
@@ -248,7 +259,36 @@ class PieceTable:
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
 
 
-def sums(values: np.ndarray, sizes: list[int]) -> np.ndarray:
+class Memory:
+    """What a Python process keeps from one task to the next for one rank file."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.merger = Merger(ranks)
+        self.pieces = PieceTable(self.merger)
+        self.opens = np.zeros(len(ranks), bool)
+        self.opens[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True
+        self.decoded: dict[bytes, bytes] = {}
+
+
+_memories: dict[str, Memory] = {}
+
+
+def memory_for(digest: str, ranks: Broadcast) -> Memory:
+    """This process's memory for the rank file with that digest; that of any other file is let go."""
+    if digest not in _memories:
+        _memories.clear()
+        _memories[digest] = Memory(ranks.value)
+    return _memories[digest]
+
+
+def share_ranks(spark: SparkSession, path: str) -> tuple[str, Broadcast]:
+    """The digest of a rank file, and its ranks for all executors (some 50,000 tokens, about 1 MB)."""
+    with open(path, "rb") as f:
+        digest = sha256(f.read()).hexdigest()
+    return digest, spark.sparkContext.broadcast(read_ranks(path))
+
+
+def sums(values: np.ndarray, sizes: list[int] | np.ndarray) -> np.ndarray:
     """Sums over consecutive groups of the given sizes."""
     total = np.concatenate([[0], np.cumsum(values)])
     return np.diff(total[np.concatenate([[0], np.cumsum(np.array(sizes, np.int64))])])
@@ -256,14 +296,12 @@ def sums(values: np.ndarray, sizes: list[int]) -> np.ndarray:
 
 def encode(docs: DataFrame, rank_file: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """``docs`` with its text column replaced by ``ids``, the token ids (no special tokens)."""
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
+    digest, ranks = share_ranks(docs.sparkSession, rank_file)
     kept = [c for c in docs.columns if c not in (text, ids)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = None
         for block in text_blocks(batches, text):
-            table = table or PieceTable(Merger(ranks.value))
-            found = table.encode([t or "" for t in block.column(text).to_pylist()])
+            found = memory_for(digest, ranks).pieces.encode([t or "" for t in block.column(text).to_pylist()])
             yield pa.RecordBatch.from_arrays([block.column(c) for c in kept] + [found], [*kept, ids])
 
     fields = [docs.schema[c] for c in kept]
@@ -273,23 +311,20 @@ def encode(docs: DataFrame, rank_file: str, text: str = "text", ids: str = "ids"
 def decode(encoded: DataFrame, rank_file: str, ids: str = "ids", to: str = "decoded") -> DataFrame:
     """``encoded`` with a binary column ``to``: the bytes that its ids stand for.
 
-    Ids are cut into runs before each token that begins with a space; a task
-    decodes each distinct run once.
+    Ids are cut into runs before each token that begins with a space, and each
+    distinct run is decoded once.
     """
-    ranks = encoded.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
+    digest, ranks = share_ranks(encoded.sparkSession, rank_file)
     kept = [c for c in encoded.columns if c != to]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merger, known = None, {}
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 block = batch.slice(at, 1000)
-                if merger is None:
-                    merger = Merger(ranks.value)
-                    opens = np.zeros(len(ranks.value), bool)
-                    opens[[rank for token, rank in ranks.value.items() if token[:1] == b" "]] = True
-                if len(known) > KEPT_PIECES:
-                    known = {}
+                memory = memory_for(digest, ranks)
+                if len(memory.decoded) > KEPT_PIECES:
+                    memory.decoded = first_half(memory.decoded)
+                known, opens = memory.decoded, memory.opens
                 column = block.column(ids)
                 flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.int32)
                 if len(flat) and not (0 <= flat.min() and flat.max() < len(opens)):
@@ -302,7 +337,7 @@ def decode(encoded: DataFrame, rank_file: str, ids: str = "ids", to: str = "deco
                 raw, edge = flat.tobytes(), [*(cuts * 4).tolist(), len(flat) * 4]
                 runs = [raw[a:b] for a, b in zip(edge, edge[1:])]
                 new = [r for r in set(runs) if r not in known]
-                known.update(zip(new, merger.decode_runs([np.frombuffer(r, np.int32) for r in new]), strict=True))
+                known.update(zip(new, memory.merger.decode_runs([np.frombuffer(r, np.int32) for r in new]), strict=True))
                 part = np.searchsorted(cuts, ends).tolist()
                 decoded = [b"".join([known[r] for r in runs[a:b]]) for a, b in zip(part, part[1:])]
                 yield pa.RecordBatch.from_arrays([block.column(c) for c in kept] + [pa.array(decoded, pa.binary())], [*kept, to])

@@ -47,6 +47,16 @@ def test_long_words_take_the_same_merges():
             assert found.take([i])[0].tolist() == bpe.merge_long_word(word, ranks).tolist()
 
 
+def test_a_full_memory_keeps_its_first_half_and_stays_right(monkeypatch, reference):
+    monkeypatch.setattr(bpe, "KEPT_PIECES", 50)
+    pieces = bpe.Memory(bpe.read_ranks(bpe.default_rank_file())).pieces
+    rng = random.Random(2)
+    for _ in range(12):
+        texts = [" ".join("".join(rng.choices("thé9.", k=rng.randint(1, 5))) for _ in range(12)) for _ in range(5)]
+        assert pieces.encode(texts).to_pylist() == [reference.encode_ordinary(t) for t in texts]
+        assert len(pieces.piece_number) <= 50 + 60
+
+
 def test_digests_of_odd_tables(spark, tables, reference):
     docs = spark.createDataFrame([(1, None, "x"), (None, "a b", "y"), (1, "a b", None), (1, "a b", None)],
                                  "doc_id long, text string, ids string")

@@ -287,9 +287,9 @@ def pair_state_value(spark: SparkSession, base: str, work: str | None = None) ->
     return _append_and_read(spark, summed.select("seq", "word", "value"), "pair_state_value", work)
 
 
-def line_feed_print(spark: SparkSession, base: str, label: str = "res") -> DataFrame:
+def line_feed_print(spark: SparkSession, base: str, label: str = "res", work: str | None = None) -> DataFrame:
     """Print every line of the feed with a label; returns the printed records."""
-    work = work_dir(spark, "line_feed_print")
+    work = work or work_dir(spark, "line_feed_print")
     lines = table_stream(spark, base, "pair_lines")
     labelled = lines.select(F.lit(label).alias("label"), "seq", "line")
     printed = f"{work}/printed"

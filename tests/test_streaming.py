@@ -360,7 +360,7 @@ def test_registered_jobs_run_again_in_their_work_folder_repeat_nothing(spark, da
     from keyedflow.plans import streams, ticks
 
     base = os.path.join(data_root, "sf0.001")
-    jobs = [ticks.tick_tumbling_event, ticks.tick_session_event, streams.wordcount_to_hash, streams.line_feed_to_text]
+    jobs = [ticks.tick_tumbling_event, ticks.tick_session_event, streams.wordcount_to_hash, streams.line_feed_to_text, streams.line_feed_print]
     for job in jobs:
         first = sorted(map(str, job(spark, base, work=f"{scratch}/{job.__name__}").collect()))
         again = sorted(map(str, job(spark, base, work=f"{scratch}/{job.__name__}").collect()))

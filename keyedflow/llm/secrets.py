@@ -68,17 +68,20 @@ def linked_parts(scanned: DataFrame, scope: int = SCOPE) -> DataFrame:
 
     A secret string needs a key id (an access key counts as one) within the
     scope, and a key id needs a secret string; an address needs both. Equal texts are
-    joined once. Matches of one kind never overlap, so a scope holds few of
-    them and the join stays in proportion to the candidates.
+    joined once. Each candidate is looked up in every bin from its start to a
+    scope past its end, which finds all that start after it however long it is.
+    Matches of one kind never overlap, so a scope holds few of them and the
+    join stays in proportion to the length of the candidates.
     """
     wanted = scanned.where(F.exists("parts", lambda p: p["kind"] != "endpoint")).select("text_key", "base", "parts")
     parts = wanted.select("text_key", F.explode(F.concat("parts", F.filter("base", lambda s: s["kind"] == "access"))).alias("p")).distinct()
-    parts = parts.select("text_key", "p", F.expr(f"p.start div {scope}").alias("bin"),
-                         F.when(F.col("p.kind").isin("access", "key_id"), "id").otherwise(F.col("p.kind")).alias("role"))
-    near = parts.select("text_key", F.col("p.start").alias("from"), F.col("p.end").alias("to"), F.col("role").alias("other"),
-                        F.explode(F.array(F.col("bin") - 1, F.col("bin"), F.col("bin") + 1)).alias("bin"))
-    met = (parts.join(near, ["text_key", "bin"]).where("role <> other")
-           .where((F.col("from") < F.col("p.end") + scope) & (F.col("to") > F.col("p.start") - scope))
+    parts = parts.select("text_key", "p", F.when(F.col("p.kind").isin("access", "key_id"), "id").otherwise(F.col("p.kind")).alias("role"))
+    reach = parts.select("*", F.explode(F.expr(f"sequence(p.start div {scope}, (p.end + {scope}) div {scope})")).alias("bin"))
+    later = parts.select("text_key", F.col("p").alias("q"), F.col("role").alias("other"), F.expr(f"p.start div {scope}").alias("bin"))
+    pairs = (reach.join(later, ["text_key", "bin"]).where("role <> other")
+             .where((F.col("q.start") >= F.col("p.start")) & (F.col("q.start") < F.col("p.end") + scope)))
+    both = F.array(F.struct("p", "role", "other"), F.struct(F.col("q").alias("p"), F.col("other").alias("role"), F.col("role").alias("other")))
+    met = (pairs.select("text_key", F.explode(both).alias("m")).select("text_key", "m.*")
            .groupBy("text_key", "p", "role").agg(F.collect_set("other").alias("others")))
     complete = (F.when(F.col("role") == "id", F.array_contains("others", "key_secret"))
                 .when(F.col("role") == "key_secret", F.array_contains("others", "id"))

@@ -24,7 +24,7 @@ BASE = ["assign", "access", "hex"]
 
 KEY_ID = r"(?<![A-Za-z0-9])(?:ASIA|AIDA|AROA|AGPA|SK|AC)[A-Z0-9]{14,}(?![A-Za-z0-9])"
 # An equals sign may stand before a secret, as in KEY=value; it belongs to one only as padding at the end.
-KEY_SECRET = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])(?=[a-z0-9+/_-]{0,40}[A-Z])[A-Za-z0-9+/_-]{24,}={0,2}"
+KEY_SECRET = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])[A-Za-z0-9+/_-]{24,}={0,2}"
 ENDPOINT = r"""[a-z][a-z0-9+.-]{1,15}://[^\s"'<>]+"""
 KINDS = [*BASE, "key_id", "key_secret", "endpoint"]
 SCOPE = 300

@@ -30,11 +30,15 @@ LEAST_CONFIDENCE = 0.9
 OTHERWISE = "allow"
 
 
-def with_parts(pages: DataFrame, url: str = "url") -> DataFrame:
-    """``pages`` with ``host`` (A-Z lowered) and ``path`` added."""
+def _after_scheme(url: str) -> Column:
     at = F.instr(url, "://")
     rest = F.when(at > 0, F.substring(F.col(url), at + 3, F.length(url))).otherwise("")
-    rest = F.coalesce(rest, F.lit(""))
+    return F.coalesce(rest, F.lit(""))
+
+
+def with_parts(pages: DataFrame, url: str = "url") -> DataFrame:
+    """``pages`` with ``host`` (A-Z lowered) and ``path`` added."""
+    rest = _after_scheme(url)
     return (pages.withColumn("host", F.translate(F.regexp_extract(rest, r"^([^/?#]*)", 1), UPPER, LOWER))
             .withColumn("path", F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1)))
 
@@ -51,12 +55,14 @@ def given_rule(rules: list[tuple[str, str, str]]) -> Column:
     return found
 
 
-def tokens() -> Column:
-    """Distinct tokens of a URL: labels of its host, its first folder, its depth and its ending."""
+def tokens(url: str = "url") -> Column:
+    """Distinct tokens of a URL: labels of its host, all parts of its path, its depth, its ending and the names in its query."""
     folders = F.filter(F.split("path", "/"), lambda s: s != "")
+    query = F.regexp_extract(_after_scheme(url), r"^[^?#]*\?([^#]*)", 1)
     return F.array_sort(F.array_distinct(F.concat(
         F.transform(F.filter(F.split("host", r"\."), lambda s: s != ""), lambda s: F.concat(F.lit("host:"), s)),
-        F.transform(F.slice(folders, 1, 1), lambda s: F.concat(F.lit("folder:"), s)),
+        F.transform(folders, lambda s: F.concat(F.lit("folder:"), s)),
+        F.transform(F.filter(F.split(query, "&"), lambda s: s != ""), lambda s: F.concat(F.lit("name:"), F.substring_index(s, "=", 1))),
         F.array(F.concat(F.lit("depth:"), F.least(F.size(folders), F.lit(9)).cast("string")),
                 F.concat(F.lit("ending:"), F.regexp_extract("path", r"\.([A-Za-z0-9]{1,5})$", 1))))))
 
@@ -95,10 +101,14 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = Non
     """``pages`` with ``host``, ``path``, ``rule`` (else null) and ``verdict`` added."""
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     parted = with_parts(pages.select(*kept), url).withColumn("_given", given_rule(RULES if rules is None else rules))
-    urls = stage(parted.select("host", "path", "_given").withColumn("tokens", tokens()), "urls")
-    labelled = urls.where("_given IS NOT NULL").select("tokens", "_given.verdict")
-    mined = judge(urls.where("_given IS NULL"), mine(labelled))
-    return (parted.withColumn("_tokens", F.when(F.col("_given").isNull(), tokens()))
+    urls = stage(parted.select(tokens(url).alias("tokens"), "_given"), "urls")
+    rules_found = stage(mine(urls.where("_given IS NOT NULL").select("tokens", "_given.verdict")), "url_rules")
+    # Only tokens of rules matter from here on; page numbers and the like would make every URL a set of its own.
+    # Least support bounds their number.
+    known = [r.token for r in rules_found.select(F.explode("needs").alias("token")).distinct().collect()]
+    telling = lambda found: F.filter(found, lambda t: t.isin(known))
+    mined = judge(urls.where("_given IS NULL").select(telling(F.col("tokens")).alias("tokens")), rules_found)
+    return (parted.withColumn("_tokens", F.when(F.col("_given").isNull(), telling(tokens(url))))
             .join(mined.withColumnRenamed("tokens", "_tokens"), "_tokens", "left")
             .select(*kept, "host", "path", "_given.rule", F.coalesce("_given.verdict", "mined", F.lit(OTHERWISE)).alias("verdict")))
 

@@ -47,6 +47,17 @@ def test_a_mined_combination_judges_other_hosts(spark):
     assert [got[u] for u, in other] == ["block", "allow", "allow"]
 
 
+def test_deeper_folders_and_query_names_are_learned(spark):
+    # made up: a "bonus" folder below others, or a "promo" name in the query, is blocked wherever a rule decides
+    rows = [(f"http://a{i}.bad/x/y/bonus/{i}",) for i in range(40)] + [(f"http://a{i}.good/x/y/news/{i}",) for i in range(40)]
+    rows += [(f"http://a{i}.bad/z?id={i}&promo=1#top",) for i in range(40)] + [(f"http://a{i}.good/z?id={i}#promo",) for i in range(40)]
+    other = {"http://new.site/x/y/bonus/1": "block", "http://new.site/x/y/news/1": "allow",
+             "http://new.site/z?promo=2&id=7": "block", "http://new.site/z?id=7": "allow"}
+    pages = spark.createDataFrame(rows + [(u,) for u in other], "url string")
+    got = {r.url: r.verdict for r in urls.filter_urls(pages, [("bad", "/", "block"), ("good", "/", "allow")]).collect()}
+    assert {u: got[u] for u in other} == other
+
+
 def test_parts_of_a_surer_rule_are_dropped(spark):
     labelled = spark.createDataFrame([(["a", "b"], "block")] * 9 + [(["b"], "allow")] * 3, "tokens array<string>, verdict string")
     got = sorted((r.needs, r.verdict) for r in urls.mine(labelled, 0.1, 0.9).collect())

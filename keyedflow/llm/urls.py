@@ -3,7 +3,8 @@
 A rule such as ``example.net/en/`` fits a host with all its subdomains and the
 paths that begin with its path; the longest fitting rule decides. The URLs that
 rules decide are the labels for FP-growth, which finds token combinations that
-nearly always go with one verdict. Rules pruned by support and confidence then
+nearly always go with one verdict; undecided URLs with the same tokens count as
+evidence against it. Rules pruned by support and confidence then
 judge the other URLs: an index from each rule's rarest token to the rule brings
 up the rules that can fit, and the surest one with all its tokens in the URL
 decides. Where none fits, the verdict is ``allow``.
@@ -15,6 +16,8 @@ empty host and path.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,34 +70,64 @@ def tokens(url: str = "url") -> Column:
                 F.concat(F.lit("ending:"), F.regexp_extract("path", r"\.([A-Za-z0-9]{1,5})$", 1))))))
 
 
-def mine(labelled: DataFrame, support: float = LEAST_SUPPORT, confidence: float = LEAST_CONFIDENCE) -> DataFrame:
+def telling(rules: DataFrame) -> Callable[[Column], Column]:
+    """A function that keeps only the tokens that ``rules`` need; least support bounds their number.
+
+    Page numbers and the like would otherwise make every URL a set of its own.
+    """
+    known = [r.token for r in rules.select(F.explode("needs").alias("token")).distinct().collect()]
+    return lambda found: F.filter(found, lambda t: t.isin(known))
+
+
+def weighed(rules: DataFrame, n_labelled: int, undecided: DataFrame) -> DataFrame:
+    """``rules`` with a ``confidence`` that counts the ``undecided`` URLs they fit as evidence against them.
+
+    Without these, tokens that labels cover only in part, such as a host known
+    by one folder, would seem sure.
+    """
+    sets = stage(undecided.select(telling(rules)(F.col("tokens")).alias("tokens")).groupBy("tokens").count(), "undecided_urls")
+    against = fitting(sets, rules).join(sets, "tokens").groupBy("needs", "verdict").agg(F.sum("count").alias("against"))
+    right = F.round(F.col("support") * n_labelled)
+    return (rules.join(against, ["needs", "verdict"], "left")
+            .withColumn("confidence", right / (F.round(right / F.col("confidence")) + F.coalesce("against", F.lit(0)))).drop("against"))
+
+
+def mine(labelled: DataFrame, support: float = LEAST_SUPPORT, confidence: float = LEAST_CONFIDENCE,
+         undecided: DataFrame | None = None) -> DataFrame:
     """Token combinations that go with one verdict: ``needs``, ``verdict``, ``confidence``, ``support``.
 
     ``labelled`` has ``tokens`` and ``verdict``. A combination is dropped when
-    a part of it is as sure of the same verdict.
+    a part of it is as sure of the same verdict. ``undecided`` has the ``tokens``
+    of URLs without a verdict, which count against every combination they hold.
     """
     marked = labelled.select(F.concat("tokens", F.array(F.concat(F.lit("verdict:"), "verdict"))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(marked)
     rules = (model.associationRules.where(F.col("consequent")[0].startswith("verdict:"))
              .select(F.array_sort("antecedent").alias("needs"), F.substring(F.col("consequent")[0], 9, 20).alias("verdict"), "confidence", "support"))
     rules = stage(rules, "url_rules")
+    if undecided is not None:
+        rules = stage(weighed(rules, labelled.count(), undecided).where(F.col("confidence") >= confidence), "url_rules")
     shorter = rules.select(F.explode(F.transform("needs", lambda t: F.array_remove("needs", t))).alias("part"), "needs", "verdict", F.col("confidence").alias("c"))
     idle = (shorter.join(rules.select(F.col("needs").alias("part"), "verdict", "confidence"), ["part", "verdict"])
             .where("confidence >= c").select("needs", "verdict").distinct())
     return rules.join(idle, ["needs", "verdict"], "left_anti")
 
 
-def judge(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """The surest mined verdict for each distinct ``tokens`` of ``urls``, where a rule fits."""
+def fitting(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each distinct ``tokens`` of ``urls`` with each of the ``rules`` that fits it."""
     distinct = urls.select("tokens").distinct()
     posting = distinct.select("tokens", F.explode("tokens").alias("token"))
     uses = posting.groupBy("token").count()
     entry = (rules.select("*", F.explode("needs").alias("token")).join(uses, "token")
              .groupBy("needs", "verdict", "confidence", "support")
              .agg(F.min(F.struct("count", "token")).getField("token").alias("token")))
-    fit = posting.join(entry, "token").where(F.size(F.array_except("needs", "tokens")) == 0)
+    return posting.join(entry, "token").where(F.size(F.array_except("needs", "tokens")) == 0)
+
+
+def judge(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """The surest mined verdict for each distinct ``tokens`` of ``urls``, where a rule fits."""
     best = F.max(F.struct("confidence", "support", F.size("needs").alias("n"), "needs", "verdict"))
-    return fit.groupBy("tokens").agg(best.getField("verdict").alias("mined"))
+    return fitting(urls, rules).groupBy("tokens").agg(best.getField("verdict").alias("mined"))
 
 
 def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None, url: str = "url") -> DataFrame:
@@ -102,13 +135,11 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = Non
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     parted = with_parts(pages.select(*kept), url).withColumn("_given", given_rule(RULES if rules is None else rules))
     urls = stage(parted.select(tokens(url).alias("tokens"), "_given"), "urls")
-    rules_found = stage(mine(urls.where("_given IS NOT NULL").select("tokens", "_given.verdict")), "url_rules")
-    # Only tokens of rules matter from here on; page numbers and the like would make every URL a set of its own.
-    # Least support bounds their number.
-    known = [r.token for r in rules_found.select(F.explode("needs").alias("token")).distinct().collect()]
-    telling = lambda found: F.filter(found, lambda t: t.isin(known))
-    mined = judge(urls.where("_given IS NULL").select(telling(F.col("tokens")).alias("tokens")), rules_found)
-    return (parted.withColumn("_tokens", F.when(F.col("_given").isNull(), telling(tokens(url))))
+    undecided = urls.where("_given IS NULL").select("tokens")
+    found = stage(mine(urls.where("_given IS NOT NULL").select("tokens", "_given.verdict"), undecided=undecided), "url_rules")
+    keep = telling(found)
+    mined = judge(undecided.select(keep(F.col("tokens")).alias("tokens")), found)
+    return (parted.withColumn("_tokens", F.when(F.col("_given").isNull(), keep(tokens(url))))
             .join(mined.withColumnRenamed("tokens", "_tokens"), "_tokens", "left")
             .select(*kept, "host", "path", "_given.rule", F.coalesce("_given.verdict", "mined", F.lit(OTHERWISE)).alias("verdict")))
 

@@ -58,6 +58,13 @@ def test_deeper_folders_and_query_names_are_learned(spark):
     assert {u: got[u] for u in other} == other
 
 
+def test_a_host_known_by_one_folder_is_not_blocked_whole(spark):
+    pages = [f"http://example.{end}/{folder}/{i}" for end in ("com", "org") for folder in ("de", "fr", "es") for i in range(20)]
+    rules = [("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+    got = urls.filter_urls(spark.createDataFrame([(u,) for u in pages], "url string"), rules).collect()
+    assert {r.url for r in got if r.verdict == "block"} == {u for u in pages if "example.com/de/" in u}
+
+
 def test_parts_of_a_surer_rule_are_dropped(spark):
     labelled = spark.createDataFrame([(["a", "b"], "block")] * 9 + [(["b"], "allow")] * 3, "tokens array<string>, verdict string")
     got = sorted((r.needs, r.verdict) for r in urls.mine(labelled, 0.1, 0.9).collect())

@@ -33,7 +33,7 @@ from keyedflow.session import read_table
 
 BEST = 10
 POINTS = 1 << 21
-OPENED_AT_ONCE = 64
+OPENED_AT_ONCE = 512
 # Number of set bits of each mask of a cell's quarters.
 ONES = np.array([m.bit_count() for m in range(16)], np.int64)
 

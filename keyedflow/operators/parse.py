@@ -36,7 +36,7 @@ _CONVERTERS = {
 }
 
 # Event times are epoch milliseconds; beyond this a timestamp would overflow.
-_MAX_EPOCH_MS = 9_223_372_036_854_775 - 1
+_MAX_EPOCH_MS = 9_223_372_036_854_775
 
 
 @dataclass(frozen=True)

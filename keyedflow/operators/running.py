@@ -225,13 +225,14 @@ def running_reduce(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 def running_fold(df: DataFrame, keys: Sequence[str], order: Sequence[str], seed: object,
                  fold_fn: Callable[[object, dict], object], out: StructField,
-                 num_partitions: int | None = None) -> DataFrame:
+                 num_partitions: int | None = None, start: str | None = None) -> DataFrame:
     """Apply an order-dependent user fold ``(accumulator, row) -> accumulator`` from ``seed``.
 
     The accumulator has a type of its own, that of the new column ``out``;
     every row emits its value after the row. ``fold_fn`` returns a new value
-    and leaves the one it was given unchanged. Runs like :func:`running_reduce`:
-    one task per key, streamed.
+    and leaves the one it was given unchanged. With ``start``, a key whose
+    rows hold a value in that column begins from it instead of the seed. Runs
+    like :func:`running_reduce`: one task per key, streamed.
     """
     keys = list(keys)
     value_type = to_arrow_type(out.dataType)
@@ -242,7 +243,9 @@ def running_fold(df: DataFrame, keys: Sequence[str], order: Sequence[str], seed:
             values = []
             for row in batch.to_pylist():
                 key = [row[c] for c in keys]
-                value = fold_fn(seed if key != current else value, row)
+                if key != current:
+                    value = seed if start is None or row[start] is None else row[start]
+                value = fold_fn(value, row)
                 current = key
                 values.append(value)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values, value_type)],

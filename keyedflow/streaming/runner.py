@@ -75,3 +75,15 @@ def start_continuous(writer: DataStreamWriter, checkpoint: str, interval: str =
     if name:
         w = w.queryName(name)
     return w.start()
+
+
+def watch_silence(query: StreamingQuery, on_silence: Callable[[int], None], every_s: float = 1.0, settle_s: float = 1.0) -> None:
+    """While ``query`` runs, tell a job the time whenever its feed is silent.
+
+    Spark runs no micro-batch without new data, so a timer has to close what is
+    over. ``on_silence`` gets epoch microseconds, ``settle_s`` behind the clock:
+    a row must be readable that long after its arrival at the latest.
+    """
+    while not query.awaitTermination(every_s):
+        if not (query.status["isDataAvailable"] or query.status["isTriggerActive"]):
+            on_silence(int((time.time() - settle_s) * 1_000_000))

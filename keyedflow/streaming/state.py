@@ -138,7 +138,7 @@ def idle_sessions(df: DataFrame, key: str, ts: str, value: str, gap_seconds: flo
                     start, total = None, 0
                 if start is None:
                     start = t
-                last, total = t, total + int(v)
+                last, total = t if last is None else max(last, t), total + int(v)
             state.update((start, last, total))
             state.setTimeoutDuration(int(gap_seconds * 1000))
         if rows:

@@ -274,3 +274,10 @@ def test_a_followed_file_that_is_gone_ends_the_job(scratch):
     restarted = TailStreamReader({"path": scratch})
     with pytest.raises(IOError):
         restarted.partitions(saved, restarted.latestOffset())
+
+
+def test_times_at_the_edge_of_the_range_are_valid(spark):
+    lines = [(1, 0, "9223372036854775,a,1"), (2, 0, "-9223372036854775,a,1"), (3, 0, "9223372036854776,a,1"), (4, 0, "-9223372036854776,a,1")]
+    parsed = parse_ticks(spark.createDataFrame(lines, "seq long, src int, line string"))
+    assert sorted(r.seq for r in parsed.valid.selectExpr("seq", "unix_micros(event_time) AS t").collect()) == [1, 2]
+    assert sorted(r.seq for r in parsed.invalid.collect()) == [3, 4]

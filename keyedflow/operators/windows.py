@@ -209,3 +209,19 @@ def count_window_sums(rows: DataFrame, keys: Sequence[str], order: str, value: s
     g = numbered.groupBy(*keys, idx.alias("window_index")).agg(
         F.count(F.lit(1)).alias("_n"), F.sum(value).cast("bigint").alias(total))
     return g.where(F.col("_n") == size).select(*keys, "window_index", total)
+
+
+def with_session_start(rows: DataFrame, keys: Sequence[str], time_us: str, order: Sequence[str], gap_us: int,
+                       out: str = "session_start", chunk_us: int = HOUR_US) -> DataFrame:
+    """Add the time at which each row's session began, in microseconds.
+
+    A row joins the session of its key's row before, in the order of ``time_us``
+    and then ``order``, when it is at most ``gap_us`` later. Both steps are
+    running maxima over chunks of time, so a busy key is spread over tasks; what
+    to compute per session is left to a plain ``groupBy`` on keys and start.
+    """
+    chunk, by = [ordinal_chunk(time_us, chunk_us)], [time_us, *order]
+    d = running_aggregate(rows, keys, by, [Agg("_before", "max", time_us, inclusive=False)], chunk)
+    begins = F.when(F.col("_before").isNull() | (F.col(time_us) - F.col("_before") > gap_us), F.col(time_us))
+    d = running_aggregate(d, keys, by, [Agg(out, "max", begins)], chunk, summary_from_local=True)
+    return d.drop("_before")

@@ -12,7 +12,7 @@ and parses with the strict rules of :mod:`keyedflow.operators.parse`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.operators.enrich import lookup_name, region_lookup
@@ -111,17 +111,20 @@ def activity_locations(spark: SparkSession, base: str) -> DataFrame:
     return located_messages(spark, base).select(*LOCATION_COLUMNS)
 
 
+def written_time(text: Column) -> Column:
+    """A time written exactly as ``yyyy-MM-dd HH:mm:ss``, read as UTC; null unless it is a real date and time."""
+    shape = text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
+    # The offset is written out, so the reading does not depend on the session time zone.
+    return F.when(shape, F.try_to_timestamp(F.concat(text, F.lit(" +00:00")), F.lit("yyyy-MM-dd HH:mm:ss XXX")))
+
+
 def event_hour_counts(located: DataFrame) -> DataFrame:
     """Hourly message counts per province and event type, by the written event time.
 
-    The time text must be exactly ``yyyy-MM-dd HH:mm:ss`` and a real date and
-    time (read as UTC); others are skipped. Late messages count in their own
+    Messages without a real time are skipped. Late messages count in their own
     hour - on a stored log nothing is ever too late.
     """
-    shape = F.col("time").rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
-    # The offset is written out, so the reading does not depend on the session time zone.
-    ts = F.try_to_timestamp(F.concat(F.col("time"), F.lit(" +00:00")), F.lit("yyyy-MM-dd HH:mm:ss XXX"))
-    d = located.where(shape).withColumn("_s", F.unix_seconds(ts)).where(F.col("_s").isNotNull())
+    d = located.withColumn("_s", F.unix_seconds(written_time(F.col("time")))).where(F.col("_s").isNotNull())
     d = d.withColumn("_h", F.col("_s") - F.pmod(F.col("_s"), F.lit(3600)))
     g = d.groupBy("province", "event_type", "_h").agg(F.count(F.lit(1)).alias("count"))
     return g.select("province", "event_type",

@@ -116,7 +116,7 @@ def tick_tumbling_live(spark: SparkSession, lines: DataFrame, work: str, size: s
     ``ended`` run adds a micro-batch without rows for the last ones; while more
     lines are to come, there must be none, since it would count as a micro-batch before.
     """
-    ticks = parse_ticks(lines).valid
+    ticks = parse_ticks(lines, keep=("seq",)).valid
     sums = event_time_window_sums(ticks, ["word"], "event_time", "num", size, delay=delay)
     setting = "spark.sql.streaming.noDataMicroBatches.enabled"
     usual = spark.conf.get(setting)

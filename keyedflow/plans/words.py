@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.functions.text import split_keep_leading
 from keyedflow.operators.running import Agg, ordinal_chunk, running_aggregate
+from keyedflow.operators.udfs import flat_map
 from keyedflow.session import read_table
 
 DEFAULT_CHUNK_LINES = 1 << 16
@@ -73,3 +74,29 @@ def word_fold_label(spark: SparkSession, base: str,
 def wordcount_table(spark: SparkSession, base: str) -> DataFrame:
     """Word totals straight from the text table."""
     return word_totals(tokens(read_table(spark, base, "text_lines")))
+
+
+class NextWords:
+    """User function: every word of a line with the word right after it."""
+
+    def eval(self, words: list[str]):
+        yield from zip(words, words[1:])
+
+
+def next_shares(lines: DataFrame, user_function: type = NextWords) -> DataFrame:
+    """How often each word follows another in the same line, and its share among the words that follow that one.
+
+    ``user_function`` emits none to many ``(word, next_word)`` pairs for a line's
+    words. Pairs are counted before they are shuffled, and a word's total is joined
+    to its pairs, so a word that most others follow doesn't fill a task.
+    """
+    words = lines.select(split_keep_leading(F.col("value"), " ").alias("words"))
+    pairs = flat_map(words, user_function, ["words"], "word string, next_word string")
+    counts = pairs.groupBy("word", "next_word").agg(F.count(F.lit(1)).alias("count"))
+    totals = counts.groupBy("word").agg(F.sum("count").alias("_total"))
+    return counts.join(totals, "word").select("word", "next_word", "count", (F.col("count") / F.col("_total")).alias("share"))
+
+
+def word_next_shares(spark: SparkSession, base: str) -> DataFrame:
+    """Which word follows which in the text table."""
+    return next_shares(read_table(spark, base, "text_lines"))

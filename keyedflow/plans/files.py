@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from keyedflow.plans.words import tokens, word_totals, write_totals_text
 from keyedflow.session import work_dir
-from keyedflow.sources.tail import tail_lines, tail_stream
+from keyedflow.sources.tail import RANGE_BYTES, number_new_lines, tail_stream
 from keyedflow.sources.text import number_lines, read_text_folder, text_folder_stream
-from keyedflow.streaming.runner import run_available_now
+from keyedflow.streaming.runner import DEFAULT_RESTARTS, run_available_now
 
 
 def text_read(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,16 +51,17 @@ def wordcount_files(spark: SparkSession, folder: str, out: str | None = None) ->
 
 
 def follow_files(spark: SparkSession, folder: str, checkpoint: str, out: str,
-                 split_bytes: int | None = None) -> DataFrame:
+                 split_bytes: int | None = None, restarts: int = DEFAULT_RESTARTS) -> DataFrame:
     """Run one catch-up pass of the file follower and return all lines emitted so far.
 
     Complete lines appended to ``folder/<i>.txt`` since the saved positions
     are numbered per file and appended to ``out``. Calling it again after the
     files grew continues from the checkpoint.
     """
-    lines = tail_lines(tail_stream(spark, folder, split_bytes))
-    run_available_now(lambda: lines.writeStream.format("parquet").option("path", out), checkpoint)
-    return spark.read.parquet(out).select("file_index", "line_no", "line")
+    job = number_new_lines(spark, out, split_bytes or RANGE_BYTES)
+    lines = tail_stream(spark, folder, split_bytes)
+    run_available_now(lambda: lines.writeStream.foreachBatch(job.write_batch), checkpoint, restarts=restarts)
+    return job.read("rows").select("file_index", F.col("record.lines").alias("line_no"), "line")
 
 
 def line_feed(spark: SparkSession, folder: str, checkpoint: str, out: str,

@@ -18,20 +18,20 @@ from pyspark.sql import functions as F
 
 from keyedflow.plans.activity import GEO_TOPIC, PROV_TOPIC, parse_topic, with_locations
 from keyedflow.functions.text import starts_with
-from keyedflow.plans.words import tokens
+from keyedflow.plans.words import DEFAULT_CHUNK_LINES, running_word_counts, tokens
 from keyedflow.operators.parse import parse_pairs
 from keyedflow.session import read_table, work_dir
 from keyedflow.sinks.feeds import print_rows
 from keyedflow.sinks.files import CSV_OPTIONS
-from keyedflow.sinks.keyed_store import TableKeyedStore
+from keyedflow.sinks.keyed_store import TableKeyedStore, running_query_id
 from keyedflow.sources.tables import table_stream
-from keyedflow.sources.topics import distinct_records, landed_topics_stream
+from keyedflow.sources.topics import RECORD_KEY, distinct_records, landed_topics_stream
+from keyedflow.streaming.carried import CarriedRecords, DistinctRecords
 from keyedflow.streaming.runner import run_available_now
 from keyedflow.streaming.state import (running_count_bucketed, running_count_record_state,
                                        running_sum_value_state)
 
 TOKEN_ORDER = ["path", "line_no", "pos"]
-COPY_DELAY = None
 
 
 # --------------------------------------------------------------------------- activity
@@ -41,18 +41,39 @@ def activity_field(aid: Column, event_type: Column, province: Column) -> Column:
     return F.concat_ws("_", aid, event_type.cast("string"), F.coalesce(province, F.lit("null")))
 
 
-def province_count_rows(records: DataFrame, regions: DataFrame) -> DataFrame:
-    """Counts per ``(aid, event_type, province)`` as hash rows of ``ACT_COUNT``.
+def province_counts(messages: DataFrame, regions: DataFrame) -> DataFrame:
+    """Positioned messages per ``(aid, event_type, province)``, named by their field in hash ``ACT_COUNT``."""
+    counts = with_locations(messages, regions).groupBy("aid", "event_type", "province").agg(F.count(F.lit(1)).alias("n"))
+    return counts.select(F.lit("ACT_COUNT").alias("hash_name"),
+                         activity_field(F.col("aid"), F.col("event_type"), F.col("province")).alias("field"), "n")
+
+
+def count_into_store(messages: DataFrame, count: Callable[[DataFrame], DataFrame], store: TableKeyedStore, work: str,
+                     kind: str = "bigint") -> None:
+    """Keep the totals of a stream of messages in ``store`` as values of type ``kind``, each landed record counted once.
 
-    Works on a stream (totals so far, one row per changed group per
-    micro-batch in update mode) or on a table.
+    ``count`` gives the number ``n`` per key of the store for a table of messages.
+    Copies are removed first, whenever they come; then the micro-batch's counts are
+    added to the totals so far, and the new totals of the keys it changed are stored.
     """
-    msgs = parse_topic(distinct_records(records, COPY_DELAY), "geo").valid
-    located = with_locations(msgs, regions)
-    counts = located.groupBy("aid", "event_type", "province").agg(F.count(F.lit(1)).alias("n"))
-    return counts.select(F.lit("ACT_COUNT").alias("hash_name"),
-                         activity_field(F.col("aid"), F.col("event_type"), F.col("province")).alias("field"),
-                         F.col("n").cast("string").alias("value"))
+    spark, keys = store.spark, list(store.keys)
+    value = store.values[0]
+
+    def add(counts: DataFrame, before: DataFrame | None) -> DataFrame:
+        held = totals.attach(counts, before, "struct<total:bigint>")
+        total = F.coalesce("before.total", F.lit(0)) + F.col("n")
+        return held.select(*keys, "n", F.struct(total.alias("total")).alias("record"))
+
+    fresh = DistinctRecords(spark, f"{work}/records", keys=["topic", "kpartition"])
+    totals = CarriedRecords(spark, f"{work}/totals", keys=keys, order="n", step=add)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh.write_batch(batch, batch_id)
+        totals.write_batch(count(fresh.batch_rows(batch_id)), batch_id)
+        changed = totals.batch_rows(batch_id).select(*keys, F.col("record.total").cast(kind).alias(value))
+        store.write_batch(changed, batch_id, running_query_id(spark))
+
+    run_available_now(lambda: messages.writeStream.foreachBatch(write), f"{work}/checkpoint")
 
 
 def _kv_store(spark: SparkSession, base: str, path: str) -> TableKeyedStore:
@@ -60,6 +81,12 @@ def _kv_store(spark: SparkSession, base: str, path: str) -> TableKeyedStore:
     return store.initialize(read_table(spark, base, "kv_store").select("hash_name", "field", "value"))
 
 
+def _positions(spark: SparkSession, base: str) -> DataFrame:
+    """The stream of valid coordinate-form messages, with what counting needs of them."""
+    feed = landed_topics_stream(spark, base, "activity_feed.parquet", [GEO_TOPIC])
+    return parse_topic(feed, "geo").valid.select(*RECORD_KEY, "aid", "event_type", "longitude", "latitude")
+
+
 def activity_count_by_province(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Flagship: stream the activity topic, resolve provinces, keep counts in hash ``ACT_COUNT``.
 
@@ -68,10 +95,8 @@ def activity_count_by_province(spark: SparkSession, base: str, work: str | None
     """
     work = work or work_dir(spark, "activity_count_by_province")
     store = _kv_store(spark, base, f"{work}/store")
-    feed = landed_topics_stream(spark, base, "activity_feed.parquet", [GEO_TOPIC])
-    rows = province_count_rows(feed, read_table(spark, base, "region_boxes"))
-    run_available_now(lambda: rows.writeStream.outputMode("update")
-                      .foreachBatch(store.foreach_batch()), f"{work}/checkpoint")
+    regions = read_table(spark, base, "region_boxes")
+    count_into_store(_positions(spark, base), lambda messages: province_counts(messages, regions), store, work, "string")
     return store.read().where(F.col("hash_name") == "ACT_COUNT").select("field", "value")
 
 
@@ -83,26 +108,23 @@ def activity_count_by_type(spark: SparkSession, base: str, work: str | None = No
     """
     work = work or work_dir(spark, "activity_count_by_type")
     table = TableKeyedStore(spark, f"{work}/t_activity_counts", ["aid", "event_type"], ["counts"])
-    feed = landed_topics_stream(spark, base, "activity_feed.parquet", [GEO_TOPIC])
-    msgs = parse_topic(distinct_records(feed, COPY_DELAY), "geo").valid
-    counts = msgs.groupBy("aid", "event_type").agg(F.count(F.lit(1)).alias("counts"))
-    run_available_now(lambda: counts.writeStream.outputMode("update")
-                      .foreachBatch(table.foreach_batch()), f"{work}/checkpoint")
+    count_into_store(_positions(spark, base), lambda messages: messages.groupBy("aid", "event_type").agg(F.count(F.lit(1)).alias("n")),
+                     table, work)
     return table.read()
 
 
 def activity_topics_ingest(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Both activity topics as one stream of distinct records, landed as Parquet.
 
-    The file sink and the checkpoint together write every record exactly
-    once, also across a stop and restart.
+    Read positions, seen offsets and landed rows are committed together, so
+    every record is written exactly once, also across a stop and restart.
     """
     work = work or work_dir(spark, "activity_topics_ingest")
     feed = landed_topics_stream(spark, base, "activity_feed.parquet", [GEO_TOPIC, PROV_TOPIC])
-    recs = distinct_records(feed, COPY_DELAY).select("topic", "kpartition", "koffset", "kafka_ts", "value")
-    out = f"{work}/records"
-    run_available_now(lambda: recs.writeStream.format("parquet").option("path", out), f"{work}/checkpoint")
-    return spark.read.parquet(out)
+    job = DistinctRecords(spark, f"{work}/records", keys=["topic", "kpartition"])
+    columns = ["topic", "kpartition", "koffset", "kafka_ts", "value"]
+    run_available_now(lambda: feed.select(*columns).writeStream.foreachBatch(job.write_batch), f"{work}/checkpoint")
+    return job.read("rows").select(*columns)
 
 
 def topic_read_one(spark: SparkSession, base: str, topic: str = GEO_TOPIC,
@@ -155,10 +177,26 @@ def _append_and_read(spark: SparkSession, df: DataFrame, name: str, work: str |
     return spark.read.parquet(out)
 
 
+def count_words_live(lines: DataFrame, work: str, lines_per_chunk: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+    """Per token of a stream of lines, its word's running count so far.
+
+    A micro-batch is counted in chunks of lines, and the counts that earlier ones
+    left are joined to it, so a word that makes up a third of the text is spread over tasks.
+    """
+    def step(toks: DataFrame, before: DataFrame | None) -> DataFrame:
+        held = job.attach(running_word_counts(toks, lines_per_chunk), before, "struct<count:bigint>")
+        count = F.coalesce("before.count", F.lit(0)) + F.col("count")
+        return held.select(*TOKEN_ORDER, "word", F.struct(count.alias("count")).alias("record"))
+
+    job = CarriedRecords(lines.sparkSession, f"{work}/counts", keys=["word"], order="record", step=step)
+    toks = stream_tokens(lines)
+    run_available_now(lambda: toks.writeStream.foreachBatch(job.write_batch), f"{work}/checkpoint")
+    return job.read("rows").select(*TOKEN_ORDER, "word", "record.count")
+
+
 def wordcount_stream(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Per token occurrence in a stream of lines, the word's running count."""
-    counted = running_counts(stream_tokens(text_stream(spark, base)))
-    return _append_and_read(spark, counted.select(*TOKEN_ORDER, "word", "count"), "wordcount_stream", work)
+    return count_words_live(text_stream(spark, base), work or work_dir(spark, "wordcount_stream"))
 
 
 def wordcount_keyed_state(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:

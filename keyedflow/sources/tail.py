@@ -17,7 +17,7 @@ growing files need their own source. This one is a Python data source
 The driver only lists files and looks backwards from each file's end for the
 last newline; file contents are read by tasks. Rows are ``file_index``
 (the file name without ``.txt``), ``byte_pos`` (where the line starts) and
-``line``; :func:`tail_lines` adds 1-based line numbers with per-file state.
+``line``; :func:`number_new_lines` adds 1-based line numbers.
 """
 
 from __future__ import annotations
@@ -25,10 +25,15 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
+from keyedflow.operators.running import Agg, ordinal_chunk, running_aggregate
+from keyedflow.streaming.carried import CarriedRecords
+
 TAIL_SCHEMA = "file_index string, byte_pos bigint, line string"
 _BACK_BLOCK = 1 << 16
+RANGE_BYTES = 64 << 20
 
 def _fs(folder: str):
     from pyarrow import fs as pafs
@@ -58,7 +63,7 @@ class TailStreamReader(DataSourceStreamReader):
     def __init__(self, options: dict):
         self.folder = options["path"].rstrip("/")
         self.suffix = options.get("suffix", ".txt")
-        self.split_bytes = int(options.get("splitBytes", 64 << 20))
+        self.split_bytes = int(options.get("splitBytes", RANGE_BYTES))
 
     def initialOffset(self) -> dict:
         return {"files": {}}
@@ -161,23 +166,20 @@ def tail_stream(spark: SparkSession, folder: str, split_bytes: int | None = None
         reader = reader.option("splitBytes", str(split_bytes))
     return reader.load()
 
-def tail_lines(raw: DataFrame) -> DataFrame:
-    """Add 1-based ``line_no`` per file; the count of earlier lines is per-file state."""
-    import numpy as np
-    import pandas as pd
-    from pyspark.sql.streaming.state import GroupStateTimeout
-    from pyspark.sql.types import LongType, StringType, StructField, StructType
-
-    out_schema = StructType([StructField("file_index", StringType()),
-                             StructField("line_no", LongType()), StructField("line", StringType())])
-    state_schema = StructType([StructField("lines", LongType())])
-
-    def step(key, pdfs, state):
-        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("byte_pos", ignore_index=True)
-        before = state.get[0] if state.exists else 0
-        nums = before + np.arange(1, len(pdf) + 1, dtype="int64")
-        state.update((int(nums[-1]),))
-        yield pd.DataFrame({"file_index": pdf["file_index"], "line_no": nums, "line": pdf["line"]})
-
-    return raw.groupBy("file_index").applyInPandasWithState(
-        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+
+def number_new_lines(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES) -> CarriedRecords:
+    """The job that adds a 1-based ``line_no`` per file to the lines of :func:`tail_stream`; run it on every micro-batch.
+
+    Lines are counted per range of bytes, the counts are added up along each
+    file, and the file's number of earlier lines comes from the micro-batches
+    before. A large file is thus numbered by as many tasks as it has ranges.
+    """
+    def step(lines: DataFrame, before: DataFrame | None) -> DataFrame:
+        counted = running_aggregate(lines, ["file_index"], ["byte_pos"], [Agg("_n", "count")],
+                                    [ordinal_chunk("byte_pos", range_bytes)], summary_from_local=True)
+        held = job.attach(counted, before, "struct<lines:bigint>")
+        number = F.coalesce("before.lines", F.lit(0)) + F.col("_n")
+        return held.select("file_index", "byte_pos", "line", F.struct(number.alias("lines")).alias("record"))
+
+    job = CarriedRecords(spark, folder, keys=["file_index"], order="byte_pos", step=step)
+    return job

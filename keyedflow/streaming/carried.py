@@ -55,6 +55,11 @@ class CommitLog:
     def path(self, name: str, attempt: str) -> str:
         return f"{self.folder}/{name}/attempt={attempt}"
 
+    def batch_rows(self, batch_id: int) -> DataFrame:
+        """The ``rows`` that a committed micro-batch wrote."""
+        attempt = next(a for _, batch, a, _ in reversed(self.entries) if batch == batch_id)
+        return self.spark.read.parquet(self.path("rows", attempt))
+
     def read(self, name: str) -> DataFrame:
         """The rows called ``name`` of all committed attempts."""
         attempts = self.spark.createDataFrame([(e[2],) for e in self.entries], "attempt string")
@@ -113,6 +118,46 @@ class CarriedRecords(CommitLog):
             self.commit(batch_id, attempt)
 
 
+@dataclass
+class DistinctRecords(CarriedRecords):
+    """The records of a stream without those that came before, at about one bit of memory per record.
+
+    A record is known by a group (``keys``, such as topic and partition) and an
+    ``offset`` within it, which never is negative. Copies are equal in all columns.
+    Seen offsets are kept as bitmaps of 32,768 offsets each, so a busy group is
+    spread over tasks, and copies are found however late they come.
+    """
+
+    offset: str = "koffset"
+
+    def __post_init__(self) -> None:
+        self.keys = [*self.keys, "_block"]
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        with self._lock:
+            if self.committed(batch_id):
+                return
+            attempt, before = uuid.uuid4().hex, self.records()
+            block, bit = F.bitmap_bucket_number(self.offset), F.bitmap_bit_position(self.offset)
+            fresh = rows.distinct()
+            if before is not None:
+                byte = F.conv(F.hex(F.substring("record", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+                seen = F.coalesce(F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1, F.lit(False))
+                fresh = fresh.withColumn("_block", block).join(before, self.keys, "left").where(~seen).select(*rows.columns)
+            fresh.write.parquet(self.path("rows", attempt))
+            marks = self.spark.read.parquet(self.path("rows", attempt)).withColumn("_block", block)
+            marks = marks.groupBy(*self.keys).agg(F.bitmap_construct_agg(bit).alias("record"))
+            if before is not None:
+                # Blocks that got new marks are written whole, the others only from time to time.
+                how = "full" if len(self.entries) % self.full_every == 0 else "left"
+                old = before.withColumnRenamed("record", "_old")
+                marks = marks.join(old, self.keys, how).select(*self.keys, F.array("record", "_old").alias("_both"))
+                marks = marks.select(*self.keys, F.explode("_both").alias("record")).groupBy(*self.keys).agg(
+                    F.bitmap_or_agg("record").alias("record"))
+            marks.write.parquet(self.path("records", attempt))
+            self.commit(batch_id, attempt)
+
+
 def joined_spans(spans: DataFrame, by: Sequence[str], gap: int) -> DataFrame:
     """``(start, last, total)`` spans of each group, joined where the next begins at most ``gap`` after all before it."""
     w = Window.partitionBy(*by).orderBy("start", "last")

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from keyedflow.plans import live
-from keyedflow.streaming.carried import CarriedRecords, LiveSessions
+from keyedflow.streaming.carried import CarriedRecords, DistinctRecords, LiveSessions
 from keyedflow.streaming.runner import start_continuous, watch_silence
 
 SCHEMA = "seq long, arrival timestamp, line string"
@@ -102,3 +102,42 @@ def test_live_windows_follow_the_watermark_of_the_batch_before(spark, scratch):
     for stream, last in feed(spark, f"{scratch}/in", lines, [2, 3]):
         rows = live.tick_tumbling_live(spark, stream, f"{scratch}/job", ended=last)
     assert sorted((r.window_start.second, r.total) for r in rows.collect()) == [(0, 5), (15, 16), (20, 2)]
+
+
+def test_copies_are_removed_however_late_they_come(spark, scratch):
+    job = DistinctRecords(spark, f"{scratch}/job", keys=["topic"], full_every=3)
+    offsets = [[0, 1, 1, 32768, 32769], [1, 2, 9], [7, 32769, 65537], [0, 9, 10], [32768, 8], [2, 7, 65537, 15, 16]]
+    seen, expected = set(), []
+    for i, batch in enumerate(offsets):
+        job.write_batch(spark.createDataFrame([("t", o, "x") for o in batch] + [("u", 0, "y")], "topic string, koffset long, value string"), i)
+        expected += [o for o in sorted(set(batch)) if o not in seen]
+        seen |= set(batch)
+        job = DistinctRecords(spark, f"{scratch}/job", keys=["topic"], full_every=3)
+    rows = job.read("rows").collect()
+    assert sorted(r.koffset for r in rows if r.topic == "t") == sorted(expected) and len(expected) == len(seen)
+    assert [r.koffset for r in rows if r.topic == "u"] == [0]
+    assert all(len(r.record) == 4096 for r in job.records().collect())
+
+
+def test_totals_count_each_record_once_across_failures(spark, scratch, monkeypatch):
+    from keyedflow.plans.streams import count_into_store
+    from keyedflow.sinks.keyed_store import TableKeyedStore
+
+    schema = "topic string, kpartition int, koffset long, k string"
+    for i, offsets in enumerate([[1, 2], [2, 3], [1, 4]]):
+        spark.createDataFrame([("t", 0, o, "ab"[o % 2]) for o in offsets], schema).coalesce(1).write.parquet(f"{scratch}/in/{i}")
+        time.sleep(0.02)
+    stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", "1").parquet(f"{scratch}/in")
+    store = TableKeyedStore(spark, f"{scratch}/store", ["k"], ["n"])
+    write, calls = store.write_batch, []
+
+    def failing(rows, batch_id, query_id):
+        calls.append(batch_id)
+        if len(calls) == 2:
+            raise RuntimeError("injected failure before the store is written")
+        return write(rows, batch_id, query_id)
+
+    monkeypatch.setattr(store, "write_batch", failing)
+    count_into_store(stream, lambda rows: rows.groupBy("k").count().withColumnRenamed("count", "n"), store, f"{scratch}/job")
+    assert calls == [0, 1, 1, 2]
+    assert sorted(tuple(r) for r in store.read().collect()) == [("a", 2), ("b", 2)]

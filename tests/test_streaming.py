@@ -5,10 +5,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from keyedflow.plans.streams import resumable_word_totals, running_counts, stream_tokens, word_totals_stream
+from keyedflow.plans.files import follow_files
+from keyedflow.plans.streams import count_words_live, resumable_word_totals, running_counts, stream_tokens, word_totals_stream
 from keyedflow.plans.words import running_word_counts, tokens, word_totals
 from keyedflow.sinks.keyed_store import HashClientSink, TableKeyedStore
-from keyedflow.sources.tail import tail_lines, tail_stream
 from keyedflow.streaming.runner import run_available_now
 from keyedflow.streaming.state import idle_sessions, running_count_record_state, running_sum_value_state
 
@@ -46,6 +46,14 @@ def test_running_counts_do_not_depend_on_batch_cuts(spark, scratch):
     assert got == exp
 
 
+def test_chunked_counts_do_not_depend_on_batch_cuts(spark, scratch):
+    _write_chunks(spark, f"{scratch}/in", LINES, 4)
+    rows = count_words_live(_lines_stream(spark, f"{scratch}/in"), f"{scratch}/job", lines_per_chunk=2)
+    got = sorted(tuple(r) for r in rows.select("line_no", "pos", "word", "count").collect())
+    batch = running_word_counts(tokens(spark.createDataFrame(LINES, LINE_SCHEMA)))
+    assert got == sorted(tuple(r) for r in batch.select("line_no", "pos", "word", "count").collect())
+
+
 def test_record_state_survives_restart(spark, scratch):
     _write_chunks(spark, f"{scratch}/in", LINES[:5], 2)
     out, cp = f"{scratch}/out", f"{scratch}/cp"
@@ -127,9 +135,7 @@ def test_file_follower_emits_whole_lines_and_resumes(spark, scratch):
     cp, out = f"{scratch}/cp", f"{scratch}/out"
 
     def run():
-        lines = tail_lines(tail_stream(spark, folder, split_bytes=3))
-        run_available_now(lambda: lines.writeStream.format("parquet").option("path", out), cp, restarts=0)
-        return sorted(tuple(r) for r in spark.read.parquet(out).select("file_index", "line_no", "line").collect())
+        return sorted(tuple(r) for r in follow_files(spark, folder, cp, out, split_bytes=3, restarts=0).collect())
 
     assert run() == [("0", 1, "x")]
     with open(f"{folder}/0.txt", "a") as f:

@@ -8,6 +8,8 @@ shuffle both, where adaptive execution splits skewed keys.
 from __future__ import annotations
 
 import concurrent.futures as cf
+import functools
+import inspect
 import threading
 import time
 from typing import Callable, Iterator, Sequence
@@ -19,6 +21,9 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from keyedflow.functions.json import PROVINCE_PATH, has_regeocode, parse_reply, path_string
 
+# When calls have held all places for so long, the task fails and is tried again with a new client.
+HANGING_S = 300
+
 def latest_per_key(dim: DataFrame, key: str, value: str, version: str) -> DataFrame:
     """Reduce a dimension to one row per key: the row with the latest ``version``.
 
@@ -95,12 +100,13 @@ def _service_partition(batches: Iterator[pd.DataFrame], factory: Callable, args:
                        out_cols: Sequence[str]) -> Iterator[pd.DataFrame]:
     client = factory()
     try:
+        bounded = BoundedCalls(client, max_in_flight, timeout)
         for pdf in batches:
             calls = list(zip(*[pdf[a].tolist() for a in args]))
             if mode == "sync":
                 replies = [client.call(*c) for c in calls]
             else:
-                replies = _bounded_calls(client, calls, max_in_flight, timeout)
+                replies = bounded.replies(calls)
             status = [r[0] if r is not None else None for r in replies]
             body = [r[1] if r is not None else None for r in replies]
             out = pdf[list(out_cols)].copy()
@@ -111,41 +117,60 @@ def _service_partition(batches: Iterator[pd.DataFrame], factory: Callable, args:
         client.close()
 
 
-def _start(client, args) -> cf.Future:
-    """Run one call in a thread of its own, which may be left behind when it hangs."""
-    future: cf.Future = cf.Future()
-
-    def run() -> None:
-        try:
-            future.set_result(client.call(*args))
-        except Exception as error:
-            future.set_exception(error)
-
-    threading.Thread(target=run, daemon=True).start()
-    return future
-
-
-def _bounded_calls(client, calls, max_in_flight, timeout):
-    """Make every call, at most ``max_in_flight`` at a time; one that fails or outlasts its time gives None."""
-    replies: list = [None] * len(calls)
-    pending: dict = {}
-    started = 0
-    while started < len(calls) or pending:
-        while started < len(calls) and len(pending) < max_in_flight:
-            pending[_start(client, calls[started])] = (started, time.monotonic())
-            started += 1
-        left = None
-        if timeout is not None:
-            left = max(0.0, min(at for _, at in pending.values()) + timeout - time.monotonic())
-        done, _ = cf.wait(list(pending), timeout=left, return_when=cf.FIRST_COMPLETED)
-        for f in done:
-            i, _ = pending.pop(f)
-            if f.exception() is None:
-                replies[i] = f.result()
-        if timeout is not None:
-            late = time.monotonic() - timeout
-            pending = {f: (i, at) for f, (i, at) in pending.items() if at > late}
-    return replies
+class BoundedCalls:
+    """Calls of one client, never more than ``limit`` at a time, each answered within ``timeout`` seconds or not at all.
+
+    A call that outlasts its time gives no reply, but keeps its place until it
+    ends, since the service is still busy with it. A client whose ``call`` takes
+    a ``timeout`` argument is told the limit, so that it can end the call itself.
+    """
+
+    def __init__(self, client, limit: int, timeout: float | None):
+        self.call, self.limit, self.timeout = client.call, limit, timeout
+        if timeout is not None and "timeout" in inspect.signature(client.call).parameters:
+            self.call = functools.partial(client.call, timeout=timeout)
+        self.overdue: dict[cf.Future, float] = {}
+
+    def _start(self, args: tuple) -> cf.Future:
+        """Run one call in a thread of its own, which doesn't keep the process alive when it hangs."""
+        future: cf.Future = cf.Future()
+
+        def run() -> None:
+            try:
+                future.set_result(self.call(*args))
+            except Exception as error:
+                future.set_exception(error)
+
+        threading.Thread(target=run, daemon=True).start()
+        return future
+
+    def replies(self, calls: list[tuple]) -> list:
+        """The reply to each call; None where it failed or took too long."""
+        replies: list = [None] * len(calls)
+        pending: dict[cf.Future, tuple[int, float]] = {}
+        started = 0
+        while started < len(calls) or pending:
+            while started < len(calls) and len(pending) + len(self.overdue) < self.limit:
+                pending[self._start(calls[started])] = (started, time.monotonic())
+                started += 1
+            now, ends = time.monotonic(), []
+            if self.timeout is not None:
+                ends += [at + self.timeout for _, at in pending.values()]
+            if not pending:
+                ends.append(min(self.overdue.values()) + HANGING_S)
+                if ends[0] <= now:
+                    raise ServiceError(f"{len(self.overdue)} calls have hung for {HANGING_S} s and none can be started")
+            done, _ = cf.wait([*pending, *self.overdue], timeout=max(0.0, min(ends) - now) if ends else None,
+                              return_when=cf.FIRST_COMPLETED)
+            for f in done:
+                if self.overdue.pop(f, None) is None:
+                    i, _ = pending.pop(f)
+                    if f.exception() is None:
+                        replies[i] = f.result()
+            if self.timeout is not None:
+                late = [f for f, (_, at) in pending.items() if at + self.timeout <= time.monotonic()]
+                self.overdue |= {f: pending.pop(f)[1] for f in late}
+        return replies
 
 
 def call_service(rows: DataFrame, client_factory: Callable, args: Sequence[str],
@@ -159,7 +184,9 @@ def call_service(rows: DataFrame, client_factory: Callable, args: Sequence[str],
     error fails the task (and, after retries, the job). In ``async`` mode up
     to ``max_in_flight`` calls run at once per task; a call that raises or
     does not finish within its own ``timeout`` seconds gives a null reply and
-    the row is kept, while all other rows are still asked. Output order within a batch is the input order.
+    the row is kept, while all other rows are still asked. A call that hangs
+    counts as running until it ends (see :class:`BoundedCalls`). Output order
+    within a batch is the input order.
     """
     out_cols = list(rows.columns)
     schema = StructType(list(rows.schema.fields) + list(REPLY_SCHEMA.fields))

@@ -123,3 +123,38 @@ def test_a_stall_costs_only_the_stalled_rows(spark):
     out = geocode(points, lambda: _StallingGeocoder(), mode="async", max_in_flight=3, timeout=1)
     got = {int(r.longitude): r.province for r in out.collect()}
     assert got == {i: None if i < 3 or i == 5 else f"P{i}" for i in range(200)}
+
+
+def test_hanging_calls_keep_their_places():
+    """Never more calls than allowed, however many hang; all rows are asked."""
+    import threading
+
+    from keyedflow.operators.enrich import BoundedCalls
+
+    lock, running, most, asked = threading.Lock(), [0], [0], []
+
+    class Client:
+        def call(self, n):
+            with lock:
+                running[0] += 1
+                most[0] = max(most[0], running[0])
+                asked.append(n)
+            time.sleep(0.5 if n % 4 == 0 else 0.001)
+            with lock:
+                running[0] -= 1
+            return 200, str(n)
+
+    calls = BoundedCalls(Client(), 10, 0.1)
+    for part in (range(60), range(60, 120)):
+        assert calls.replies([(n,) for n in part]) == [None if n % 4 == 0 else (200, str(n)) for n in part]
+    assert most[0] == 10 and sorted(asked) == list(range(120))
+
+
+def test_a_client_is_told_its_time_limit():
+    from keyedflow.operators.enrich import BoundedCalls
+
+    class Client:
+        def call(self, n, timeout=None):
+            return 200, timeout
+
+    assert BoundedCalls(Client(), 2, 7).replies([(1,)]) == [(200, 7)]

@@ -142,4 +142,5 @@ def contamination_report(spark: SparkSession, base: str) -> DataFrame:
 
 def without_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the rows that hold a benchmark window. Columns are those of ``docs``."""
-    return contaminated_words(docs, items).where(F.instr(F.hex("_hit"), "1") == 0).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return contaminated_words(rows, items).where(F.instr(F.hex("_hit"), "1") == 0).select("row.*")

@@ -109,12 +109,16 @@ def marginals(unary: np.ndarray, count: np.ndarray, link: np.ndarray) -> tuple[n
 
 
 class LineModel:
-    """The fitted field: line weights, label links and the score of a text without lines."""
+    """The fitted field: line weights, label links and the score of a text without lines.
+
+    Where the texts it learns from don't hold both labels, every text gets their share of good ones.
+    """
 
     def __init__(self, features: np.ndarray, count: np.ndarray, label: np.ndarray, rounds: int = 150):
         self.empty = float(label.mean()) if len(label) else 0.5
         self.weight, self.link = np.zeros(3 * WIDTH), np.zeros((2, 2))
-        if not len(features) or label.min() == label.max():
+        self.learned = len(features) > 0 and label.min() != label.max()
+        if not self.learned:
             return
         scale = features.std(0) + 1e-3
         x, y = features / scale, np.repeat(label, count)
@@ -131,6 +135,8 @@ class LineModel:
 
     def score(self, features: np.ndarray, size: np.ndarray, count: np.ndarray) -> np.ndarray:
         """Length-weighted share of good lines per text."""
+        if not self.learned:
+            return np.full(len(count), self.empty)
         good, _ = marginals(features @ self.weight, count, self.link)
         text = np.repeat(np.arange(len(count)), count)
         total = np.bincount(text, size, len(count))

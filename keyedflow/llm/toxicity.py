@@ -10,8 +10,9 @@ further segments add, is the text's evidence, which a logistic curve turns into
 a score from 0 to 1.
 
 Both are fitted on a bounded sample of labelled documents (``TRAINING_DOCS``),
-one of each group of copies: the word table, of at most ``MODEL_WORDS`` words, on three quarters of it and
-the curve on the rest, whose words the table has not seen.
+one of each group of copies: the word table on three quarters of it and the
+curve on the rest, whose words the table has not seen. A text without words
+has less evidence than any other.
 """
 
 from __future__ import annotations
@@ -31,12 +32,13 @@ from keyedflow.llm.tables import stage, text_blocks
 from keyedflow.session import read_table
 
 TRAINING_DOCS = 40_000
-MODEL_WORDS = 50_000
 PRIOR_DOCS = 100.0
 SURE_ERRORS = 3.5
 LEAST_GAIN = 1.0
 STEP_COST = 0.35
 THRESHOLD = 0.5
+# The evidence of a text without words; that of others is at least minus the logarithm of their length.
+NO_WORDS = -50.0
 
 # ASCII characters other than letters part words.
 LETTERS = bytes(b if 97 <= b <= 122 or b >= 128 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
@@ -87,6 +89,8 @@ class ToxicWords:
     def evidence(self, text: str | None) -> float:
         """The strongest passage's evidence, plus that of all further significant ones."""
         tokens = words(text)
+        if not tokens:
+            return NO_WORDS
         first, *rest = self.passages(tokens) or [(0, 0, -math.log(len(tokens) + 1))]
         return first[2] + sum(e for _, _, e in rest if e > 0)
 
@@ -96,14 +100,13 @@ class ToxicWords:
 
 
 def log_odds(counts: DataFrame, toxic: int, clean: int) -> DataFrame:
-    """Words that speak for toxicity, from their document counts in either class; at most ``MODEL_WORDS``."""
+    """Words that speak for toxicity, from their document counts in either class."""
     total = toxic + clean
     prior = PRIOR_DOCS * (F.col("toxic") + F.col("clean")) / total
     inside, outside = F.col("toxic") + prior, F.col("clean") + prior
     odds = F.log(inside / (toxic + PRIOR_DOCS - inside + 1)) - F.log(outside / (clean + PRIOR_DOCS - outside + 1))
     error = F.sqrt(1 / inside + 1 / outside)
-    return (counts.withColumn("gain", odds - error).where((odds > SURE_ERRORS * error) & (odds - error > LEAST_GAIN))
-            .orderBy(F.desc("gain"), "word").limit(MODEL_WORDS))
+    return counts.withColumn("gain", odds - error).where((odds > SURE_ERRORS * error) & (odds - error > LEAST_GAIN))
 
 
 def one_of_each_copy(sample: DataFrame) -> DataFrame:
@@ -183,7 +186,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_DOCS) -> Toxi
     gain = table["gain"].to_numpy()
     model = ToxicWords(dict(zip(table["word"].to_pylist(), gain.tolist())),
                        chance_rate(gain, table["uses"].to_numpy() / every), (0.0, 1.0))
-    seen = evidence(chosen.where(rest), model).groupBy(F.round("evidence", 1).alias("e"), "label").count().toArrow()
+    seen = evidence(chosen.where(rest), model).where(F.col("evidence") > NO_WORDS).groupBy(F.round("evidence", 1).alias("e"), "label").count().toArrow()
     n = seen["count"].to_numpy()
     model.curve = logistic_curve(np.repeat(seen["e"].to_numpy(), n), np.repeat(seen["label"].to_numpy(), n))
     return model
@@ -217,5 +220,5 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rows that score as toxic. Columns are those of ``docs``."""
-    model = train(docs, labels)
-    return evidence(docs.withColumn("_scored", F.col("text")), model, "_scored").where(F.col("score") < THRESHOLD).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return evidence(rows, train(docs, labels)).where(F.col("score") < THRESHOLD).select("row.*")

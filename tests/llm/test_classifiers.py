@@ -5,8 +5,9 @@ import random
 import zlib
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from keyedflow.llm import quality, toxicity
+from keyedflow.llm import contamination, quality, toxicity
 
 
 def test_marginals_equal_a_sum_over_all_labellings():
@@ -78,6 +79,8 @@ def test_held_out_accuracy(spark, tables):
         held = [r for r in got if r.held_out and r.doc_id in truth]
         right = sum(r.predicted == truth[r.doc_id][column] for r in held)
         assert right >= 0.97 * len(held), (column, right, len(held))
+    # The loop ends with toxicity: nothing scores lower than a text without words.
+    assert {r.score for r in got if r.doc_id in (5000, 5001, 5002)} == {min(r.score for r in got)}
 
 
 def test_without_documents_or_labels(spark, tables):
@@ -86,3 +89,22 @@ def test_without_documents_or_labels(spark, tables):
         assert job(spark, tables(documents=docs.limit(0), labels=labels)).count() == 0
         few = job(spark, tables(documents=docs.limit(20), labels=labels.limit(0))).collect()
         assert len(few) == 20 and all(0 <= r.score <= 1 for r in few)
+
+
+def test_labels_of_one_kind_give_that_kind(spark, tables):
+    docs, labels, _ = made_up_corpus(spark, tables)
+    for value in (0, 1):
+        base = tables(documents=docs, labels=labels.withColumns({"quality": F.lit(value), "toxic": F.lit(value)}))
+        for job in (quality.quality_scores, toxicity.toxicity_scores):
+            assert {r.predicted for r in job(spark, base).where("doc_id < 900").collect()} == {value}
+
+
+def test_filtering_keeps_columns_of_any_name(spark, tables):
+    docs, labels, _ = made_up_corpus(spark, tables)
+    named = docs.selectExpr("doc_id", "text", "'mine' AS score", "7 AS evidence", "doc_id AS `row`", "1 AS _hit", "2 AS _items")
+    kept = toxicity.without_toxic(named, labels)
+    assert kept.schema == named.schema
+    assert {(r.score, r.evidence) for r in kept.collect()} == {("mine", 7)} and 0 < kept.count() < named.count()
+    items = spark.createDataFrame([(1, docs.where("doc_id = 3").first().text)], "item_id int, text string")
+    clean = contamination.without_benchmark(named, items)
+    assert clean.schema == named.schema and clean.count() == named.count() - 1

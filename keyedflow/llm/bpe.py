@@ -17,7 +17,6 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-import re
 from collections.abc import Iterator
 from hashlib import sha256
 from itertools import chain, islice
@@ -36,14 +35,14 @@ from keyedflow.session import read_table
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
-# Other white space next to a space.
-SPACED_BREAK = re.compile(r"[^\S ](?= )|(?<= )[^\S ]")
-
 # Words longer than this are merged through a heap: the recursive query makes a
 # new state per merge, which would cost the square of a very long word.
 LONG_WORD = 200
 WORDS_PER_QUERY = 50_000
-KEPT_PIECES = 400_000
+KEPT_WORDS = 400_000
+KEPT_LETTERS = 50
+KEPT_RUNS = 400_000
+BLOCK_BYTES = 8 << 20
 
 MERGE_WORDS = """
 WITH RECURSIVE state(word, pos, token, live) AS (
@@ -208,54 +207,36 @@ def merge_long_word(word: bytes, ranks: dict[bytes, int]) -> np.ndarray:
     return np.array([ranks[p] for p in piece if p is not None], np.int32)
 
 
-class PieceTable:
-    """Ids of the text pieces seen so far.
-
-    A text is cut at single spaces between other characters, where the split
-    pattern always begins a new match, so each distinct piece is split and
-    encoded once. A text with any other spacing is split as a whole.
-    """
+class WordTable:
+    """Ids of the words seen so far: of up to ``KEPT_WORDS`` words, each of up to ``KEPT_LETTERS`` letters."""
 
     def __init__(self, merger: Merger):
         import regex
 
         self.split = regex.compile(PATTERN).findall
         self.merger = merger
-        self.word_number: dict[str, int] = {}
-        self.word_ids = IdLists()
-        self.piece_number: dict[str, int] = {}
-        self.piece_ids = IdLists()
-
-    def pieces(self, text: str) -> list[str]:
-        if "  " in text or text[:1] == " " or text[-1:] == " " or SPACED_BREAK.search(text):
-            return self.split(text)
-        first, *rest = text.split(" ")
-        return [first, *[" " + p for p in rest]] if text else []
-
-    def learn(self, pieces: set[str]) -> None:
-        new = [p for p in pieces if p not in self.piece_number]
-        if not new:
-            return
-        parts = list(map(self.split, new))
-        words = list(chain.from_iterable(parts))
-        fresh = [w for w in set(words) if w not in self.word_number]
-        found = self.merger.encode_words([w.encode() for w in fresh])
-        self.word_number.update(zip(fresh, self.word_ids.add(found.flat, found.size).tolist(), strict=True))
-        ids, size = self.word_ids.take(np.fromiter(map(self.word_number.__getitem__, words), np.int64, len(words)))
-        number = sums(size, list(map(len, parts)))
-        self.piece_number.update(zip(new, self.piece_ids.add(ids, number).tolist(), strict=True))
+        self.number: dict[str, int] = {}
+        self.ids = IdLists()
 
     def encode(self, texts: list[str]) -> pa.Array:
-        """One list of ids per text."""
-        if max(len(self.piece_number), len(self.word_number)) > KEPT_PIECES:
-            self.piece_number, self.word_number = first_half(self.piece_number), first_half(self.word_number)
-            self.piece_ids.keep(len(self.piece_number))
-            self.word_ids.keep(len(self.word_number))
-        cut = list(map(self.pieces, texts))
-        pieces = list(chain.from_iterable(cut))
-        self.learn(set(pieces))
-        ids, size = self.piece_ids.take(np.fromiter(map(self.piece_number.__getitem__, pieces), np.int64, len(pieces)))
-        ends = np.concatenate([[0], np.cumsum(sums(size, list(map(len, cut))))])
+        """One list of ids per text; each distinct word is looked up or merged once."""
+        if len(self.number) > KEPT_WORDS:
+            self.number = first_half(self.number)
+            self.ids.keep(len(self.number))
+        cut = list(map(self.split, texts))
+        counts = list(map(len, cut))
+        words = pa.array(chain.from_iterable(cut), pa.large_string(), size=sum(counts)).dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        new = sorted((w for w in distinct if w not in self.number), key=lambda w: len(w) > KEPT_LETTERS)
+        found = self.merger.encode_words([w.encode() for w in new])
+        self.number.update(zip(new, self.ids.add(found.flat, found.size).tolist(), strict=True))
+        number = np.fromiter(map(self.number.__getitem__, distinct), np.int64, len(distinct))
+        ids, size = self.ids.take(number[words.indices.to_numpy()])
+        # Long words came last, so they can be let go again.
+        while new and len(new[-1]) > KEPT_LETTERS:
+            del self.number[new.pop()]
+        self.ids.keep(len(self.number))
+        ends = np.concatenate([[0], np.cumsum(sums(size, counts))])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
 
 
@@ -264,7 +245,7 @@ class Memory:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.merger = Merger(ranks)
-        self.pieces = PieceTable(self.merger)
+        self.words = WordTable(self.merger)
         self.opens = np.zeros(len(ranks), bool)
         self.opens[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True
         self.decoded: dict[bytes, bytes] = {}
@@ -300,8 +281,8 @@ def encode(docs: DataFrame, rank_file: str, text: str = "text", ids: str = "ids"
     kept = [c for c in docs.columns if c not in (text, ids)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, text):
-            found = memory_for(digest, ranks).pieces.encode([t or "" for t in block.column(text).to_pylist()])
+        for block in text_blocks(batches, text, BLOCK_BYTES):
+            found = memory_for(digest, ranks).words.encode([t or "" for t in block.column(text).to_pylist()])
             yield pa.RecordBatch.from_arrays([block.column(c) for c in kept] + [found], [*kept, ids])
 
     fields = [docs.schema[c] for c in kept]
@@ -322,7 +303,7 @@ def decode(encoded: DataFrame, rank_file: str, ids: str = "ids", to: str = "deco
             for at in range(0, batch.num_rows, 1000):
                 block = batch.slice(at, 1000)
                 memory = memory_for(digest, ranks)
-                if len(memory.decoded) > KEPT_PIECES:
+                if len(memory.decoded) > KEPT_RUNS:
                     memory.decoded = first_half(memory.decoded)
                 known, opens = memory.decoded, memory.opens
                 column = block.column(ids)

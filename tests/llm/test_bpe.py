@@ -48,13 +48,15 @@ def test_long_words_take_the_same_merges():
 
 
 def test_a_full_memory_keeps_its_first_half_and_stays_right(monkeypatch, reference):
-    monkeypatch.setattr(bpe, "KEPT_PIECES", 50)
-    pieces = bpe.Memory(bpe.read_ranks(bpe.default_rank_file())).pieces
+    monkeypatch.setattr(bpe, "KEPT_WORDS", 50)
+    monkeypatch.setattr(bpe, "KEPT_LETTERS", 4)
+    table = bpe.Memory(bpe.read_ranks(bpe.default_rank_file())).words
     rng = random.Random(2)
     for _ in range(12):
         texts = [" ".join("".join(rng.choices("thé9.", k=rng.randint(1, 5))) for _ in range(12)) for _ in range(5)]
-        assert pieces.encode(texts).to_pylist() == [reference.encode_ordinary(t) for t in texts]
-        assert len(pieces.piece_number) <= 50 + 60
+        assert table.encode(texts).to_pylist() == [reference.encode_ordinary(t) for t in texts]
+        assert len(table.number) <= 50 + 120 and max(map(len, table.number)) <= 4
+        assert len(table.ids.size) == len(table.number)
 
 
 def test_digests_of_odd_tables(spark, tables, reference):

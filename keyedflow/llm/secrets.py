@@ -10,6 +10,8 @@ points, with an exclusive end. Null texts count as empty.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ ENDPOINT = r"""[a-z][a-z0-9+.-]{1,15}://[^\s"'<>]+"""
 KINDS = [*BASE, "key_id", "key_secret", "endpoint"]
 SCOPE = 300
 MARK = "[secret]"
+GATHERED = 256
 
 
 def _quick(pattern: str) -> str:
@@ -36,20 +39,45 @@ def _quick(pattern: str) -> str:
     return {ASSIGN: r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]", ENDPOINT: "://"}.get(pattern, pattern)
 
 
+def gathered(values: Column, none: Column, step: Callable[[Column, Column], tuple[Column, Column]],
+             finish: Callable[[Column, Column], Column]) -> Column:
+    """Walk over an array with a position that starts at 0.
+
+    ``step(at, value)`` gives the next position and an array of what to keep, and
+    ``finish(at, kept)`` the result; ``none`` is an empty array of that kind. Adding to
+    an array copies it, so items are gathered in blocks first, which keeps texts with very many matches fast.
+    """
+    def one(held: Column, value: Column) -> Column:
+        at, kept = step(held["at"], value)
+        return F.struct(at.alias("at"), F.concat(held["kept"], kept).alias("kept"))
+
+    def block(held: Column, part: Column) -> Column:
+        return F.aggregate(part, F.struct(held["at"].alias("at"), none.alias("kept")), one, lambda found: F.struct(
+            found["at"].alias("at"), F.concat(held["kept"], F.array(found["kept"])).alias("kept")))
+
+    def walk(whole: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor(F.size(whole) / GATHERED).cast("int"))
+        parts = F.transform(numbers, lambda i: F.slice(whole, i * GATHERED + 1, F.lit(GATHERED)))
+        return F.aggregate(parts, F.struct(F.lit(0).alias("at"), F.array(none).alias("kept")), block,
+                           lambda found: finish(found["at"], F.flatten(found["kept"])))
+
+    # The array is bound to a name, so that it is made once.
+    return F.transform(F.array(values), walk)[0]
+
+
 def matches(text: Column, kind: str, pattern: str) -> Column:
     """All matches of a pattern as an array of ``(start, end, rank, kind, body)``, leftmost first and apart."""
     rank = KINDS.index(kind)
     none = F.array().cast("array<struct<start:int,end:int,rank:int,kind:string,body:string>>")
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("body"))
-    first = F.struct(F.lit(0).alias("at"), none.alias("found"))
 
-    def step(held: Column, pair: Column) -> Column:
-        start = held["at"] + F.length(pair["gap"])
+    def step(at: Column, pair: Column) -> tuple[Column, Column]:
+        start = at + F.length(pair["gap"])
         end = start + F.length(pair["body"])
         span = F.struct(start.alias("start"), end.alias("end"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), pair["body"].alias("body"))
-        return F.struct(F.coalesce(end, start).alias("at"), F.when(end.isNull(), held["found"]).otherwise(F.concat(held["found"], F.array(span))).alias("found"))
+        return F.coalesce(end, start), F.when(end.isNull(), none).otherwise(F.array(span))
 
-    return F.when(text.rlike(_quick(pattern)), F.aggregate(pairs, first, step)["found"]).otherwise(none)
+    return F.when(text.rlike(_quick(pattern)), gathered(pairs, none, step, lambda at, found: found)).otherwise(none)
 
 
 def scan(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -118,13 +146,12 @@ def redacted(docs: DataFrame) -> DataFrame:
              .withColumn("_spans", F.array_sort(F.concat("base", F.coalesce("linked", F.array().cast(scanned.schema["base"].dataType)))))
              .where(F.size("_spans") > 0).select(F.col("text_key").alias("_key"), "_spans"))
 
-    def cut(held: Column, span: Column) -> Column:
-        fresh = span["start"] >= held["at"]
-        text = F.concat(held["text"], F.substring("text", held["at"] + 1, span["start"] - held["at"]), F.lit(MARK))
-        return F.struct(F.greatest(held["at"], span["end"]).alias("at"), F.when(fresh, text).otherwise(held["text"]).alias("text"))
+    def cut(at: Column, span: Column) -> tuple[Column, Column]:
+        before = F.substring("text", at + 1, span["start"] - at)
+        return F.greatest(at, span["end"]), F.when(span["start"] >= at, F.array(before, F.lit(MARK))).otherwise(none)
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    clean = F.aggregate("_spans", start, cut, lambda held: F.concat(held["text"], F.substring("text", held["at"] + 1, F.length("text"))))
+    none = F.array().cast("array<string>")
+    clean = gathered(F.col("_spans"), none, cut, lambda at, kept: F.concat(F.array_join(kept, ""), F.substring("text", at + 1, F.length("text"))))
     out = (docs.join(found, F.md5(F.coalesce("text", F.lit(""))) == F.col("_key"), "left")
            .withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(clean)))
     if "n_chars" in docs.columns:

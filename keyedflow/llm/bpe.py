@@ -41,7 +41,7 @@ LONG_WORD = 200
 WORDS_PER_QUERY = 50_000
 KEPT_WORDS = 400_000
 KEPT_LETTERS = 50
-KEPT_RUNS = 400_000
+TOKENS_PER_QUERY = 1 << 20
 BLOCK_BYTES = 8 << 20
 
 MERGE_WORDS = """
@@ -246,9 +246,6 @@ class Memory:
     def __init__(self, ranks: dict[bytes, int]):
         self.merger = Merger(ranks)
         self.words = WordTable(self.merger)
-        self.opens = np.zeros(len(ranks), bool)
-        self.opens[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True
-        self.decoded: dict[bytes, bytes] = {}
 
 
 _memories: dict[str, Memory] = {}
@@ -290,38 +287,22 @@ def encode(docs: DataFrame, rank_file: str, text: str = "text", ids: str = "ids"
 
 
 def decode(encoded: DataFrame, rank_file: str, ids: str = "ids", to: str = "decoded") -> DataFrame:
-    """``encoded`` with a binary column ``to``: the bytes that its ids stand for.
-
-    Ids are cut into runs before each token that begins with a space, and each
-    distinct run is decoded once.
-    """
+    """``encoded`` with a binary column ``to``: the bytes that its ids stand for."""
     digest, ranks = share_ranks(encoded.sparkSession, rank_file)
     kept = [c for c in encoded.columns if c != to]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                block = batch.slice(at, 1000)
-                memory = memory_for(digest, ranks)
-                if len(memory.decoded) > KEPT_RUNS:
-                    memory.decoded = first_half(memory.decoded)
-                known, opens = memory.decoded, memory.opens
-                column = block.column(ids)
-                flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.int32)
-                if len(flat) and not (0 <= flat.min() and flat.max() < len(opens)):
-                    raise ValueError("token id outside the vocabulary")
-                sizes = np.array([len(x) if x.is_valid else 0 for x in column], np.int64)
-                ends = np.concatenate([[0], np.cumsum(sizes)])
-                first = opens[flat]
-                first[ends[:-1][sizes > 0]] = True
-                cuts = np.flatnonzero(first)
-                raw, edge = flat.tobytes(), [*(cuts * 4).tolist(), len(flat) * 4]
-                runs = [raw[a:b] for a, b in zip(edge, edge[1:])]
-                new = [r for r in set(runs) if r not in known]
-                known.update(zip(new, memory.merger.decode_runs([np.frombuffer(r, np.int32) for r in new]), strict=True))
-                part = np.searchsorted(cuts, ends).tolist()
-                decoded = [b"".join([known[r] for r in runs[a:b]]) for a, b in zip(part, part[1:])]
+            ends = np.cumsum([len(x) if x.is_valid else 0 for x in batch.column(ids)])
+            at = 0
+            while at < batch.num_rows:
+                before = ends[at - 1] if at else 0
+                stop = max(at + 1, int(np.searchsorted(ends, before + TOKENS_PER_QUERY, side="right")))
+                block = batch.slice(at, stop - at)
+                runs = [x.values.to_numpy(zero_copy_only=False) if x.is_valid else np.zeros(0, np.int32) for x in block.column(ids)]
+                decoded = memory_for(digest, ranks).merger.decode_runs(runs)
                 yield pa.RecordBatch.from_arrays([block.column(c) for c in kept] + [pa.array(decoded, pa.binary())], [*kept, to])
+                at = stop
 
     fields = [encoded.schema[c] for c in kept]
     return encoded.select(*kept).mapInArrow(run, T.StructType([*fields, T.StructField(to, T.BinaryType())]))

@@ -44,25 +44,24 @@ KEPT_LETTERS = 50
 TOKENS_PER_QUERY = 1 << 20
 BLOCK_BYTES = 8 << 20
 
+# A symbol's place holds its word in the upper bits and its position in the lower 20, so neighbours follow from one sort.
 MERGE_WORDS = """
-WITH RECURSIVE state(word, pos, token, live) AS (
-  SELECT word, pos, token, true FROM start
+WITH RECURSIVE state(place, token, live) AS (
+  SELECT (word::BIGINT << 20) | pos, token, true FROM start
   UNION ALL
   (WITH pairs AS (
-     SELECT word, pos, token,
-            lead(token) OVER near AS next_token, lag(pos) OVER near AS previous_pos
-     FROM state WHERE live WINDOW near AS (PARTITION BY word ORDER BY pos)),
-   ranked AS (
-     SELECT p.*, m.merged
-     FROM pairs p LEFT JOIN merges m ON m.left_token = p.token AND m.right_token = p.next_token),
-   least AS (SELECT word, min(merged::BIGINT << 32 | pos) AS pick FROM ranked GROUP BY word)
-   SELECT r.word, r.pos,
-          CASE WHEN r.pos = (pick & 4294967295) THEN r.merged ELSE r.token END,
+     SELECT place, token, lag(place) OVER near AS previous,
+            CASE WHEN (lead(place) OVER near >> 20) = (place >> 20) THEN (token::BIGINT << 32) | lead(token) OVER near END AS pair
+     FROM state WHERE live WINDOW near AS (ORDER BY place)),
+   ranked AS (SELECT p.*, m.merged FROM pairs p LEFT JOIN merges m USING (pair)),
+   least AS (SELECT place >> 20 AS word, min((merged::BIGINT << 20) | (place & 1048575)) AS pick FROM ranked GROUP BY 1)
+   SELECT r.place,
+          CASE WHEN (r.place & 1048575) = (pick & 1048575) THEN r.merged ELSE r.token END,
           pick IS NOT NULL
-   FROM ranked r JOIN least USING (word)
-   WHERE pick IS NULL OR previous_pos IS NULL OR previous_pos <> (pick & 4294967295))
+   FROM ranked r JOIN least ON word = (place >> 20)
+   WHERE pick IS NULL OR previous IS NULL OR (previous >> 20) <> word OR (previous & 1048575) <> (pick & 1048575))
 )
-SELECT word, token FROM state WHERE NOT live ORDER BY word, pos
+SELECT (place >> 20)::INTEGER AS word, token FROM state WHERE NOT live ORDER BY place
 """
 
 DECODE_TOKENS = "SELECT string_agg(piece, '' ORDER BY pos) FROM tokens JOIN vocabulary USING (token)"
@@ -130,15 +129,13 @@ class Merger:
                     right.append(b)
                     merged.append(rank)
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
-        self._load("merges", left_token=left, right_token=right, merged=merged)
+        pairs = np.array(left, np.int64) << 32 | np.array(right, np.int64)
+        self.db.register("merges_in", pa.table({"pair": pairs, "merged": pa.array(merged, pa.int32())}))
+        self.db.execute("CREATE TABLE merges AS FROM merges_in")
         self.db.register("vocabulary_in", pa.table(
             {"token": pa.array(list(ranks.values()), pa.int32()), "piece": [t.hex() for t in ranks]}))
         self.db.execute("CREATE TABLE vocabulary AS FROM vocabulary_in")
 
-    def _load(self, name: str, **columns: list[int]) -> None:
-        self.db.register(f"{name}_in", pa.table({k: pa.array(v, pa.int32()) for k, v in columns.items()}))
-        self.db.execute(f"CREATE TABLE {name} AS FROM {name}_in")
-
     def encode_words(self, words: list[bytes]) -> IdLists:
         """Token ids of each word."""
         found, order = IdLists(), np.zeros(len(words), np.int64)

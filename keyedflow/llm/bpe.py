@@ -38,11 +38,11 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # Words longer than this are merged through a heap: the recursive query makes a
 # new state per merge, which would cost the square of a very long word.
 LONG_WORD = 200
-WORDS_PER_QUERY = 50_000
+WORDS_PER_QUERY = 20_000
 KEPT_WORDS = 400_000
 KEPT_LETTERS = 50
-TOKENS_PER_QUERY = 1 << 20
-BLOCK_BYTES = 8 << 20
+TOKENS_PER_QUERY = 1 << 18
+BLOCK_BYTES = 2 << 20
 
 # A symbol's place holds its word in the upper bits and its position in the lower 20, so neighbours follow from one sort.
 MERGE_WORDS = """

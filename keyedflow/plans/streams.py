@@ -83,7 +83,7 @@ def _kv_store(spark: SparkSession, base: str, path: str) -> TableKeyedStore:
 
 def _positions(spark: SparkSession, base: str) -> DataFrame:
     """The stream of valid coordinate-form messages, with what counting needs of them."""
-    feed = landed_topics_stream(spark, base, "activity_feed.parquet", [GEO_TOPIC])
+    feed = landed_topics_stream(spark, base, "activity_feed", [GEO_TOPIC])
     return parse_topic(feed, "geo").valid.select(*RECORD_KEY, "aid", "event_type", "longitude", "latitude")
 
 
@@ -120,7 +120,7 @@ def activity_topics_ingest(spark: SparkSession, base: str, work: str | None = No
     every record is written exactly once, also across a stop and restart.
     """
     work = work or work_dir(spark, "activity_topics_ingest")
-    feed = landed_topics_stream(spark, base, "activity_feed.parquet", [GEO_TOPIC, PROV_TOPIC])
+    feed = landed_topics_stream(spark, base, "activity_feed", [GEO_TOPIC, PROV_TOPIC])
     job = DistinctRecords(spark, f"{work}/records", keys=["topic", "kpartition"])
     columns = ["topic", "kpartition", "koffset", "kafka_ts", "value"]
     run_available_now(lambda: feed.select(*columns).writeStream.foreachBatch(job.write_batch), f"{work}/checkpoint")

@@ -6,6 +6,7 @@ import posixpath
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def table_path(base: str, name: str) -> str:
@@ -13,15 +14,14 @@ def table_path(base: str, name: str) -> str:
 
 
 def table_stream(spark: SparkSession, base: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, schema: StructType | None = None) -> DataFrame:
     """Stream the files of table ``<base>/<name>.parquet`` (a file or a folder).
 
-    The schema is taken from the table once; files are read in the order they
-    appeared, and the files already read are recorded in the checkpoint.
+    Without a ``schema`` it is taken from the table once; files are read in the order
+    they appeared, and the files already read are recorded in the checkpoint.
     """
     path = table_path(base, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if _is_single_file(spark, path):

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
+from keyedflow.sources.tables import table_stream
+
 RECORD_KEY = ["topic", "kpartition", "koffset"]
 
 LANDED_SCHEMA = StructType([
@@ -75,18 +77,14 @@ def landed_topics(spark: SparkSession, path: str, topics: Sequence[str] | None =
     return df
 
 
-def landed_topics_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                         topics: Sequence[str] | None = None,
+def landed_topics_stream(spark: SparkSession, base: str, table: str, topics: Sequence[str] | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed topic records read as a stream of files dropped into ``folder``.
+    """Landed topic records of ``<base>/<table>.parquet``, one file or a folder of them, read as a stream of its files.
 
     The stream's read positions are the files already seen, kept in the
     checkpoint, so a restart neither loses nor repeats a file.
     """
-    reader = spark.readStream.schema(LANDED_SCHEMA).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.parquet(folder)
+    df = table_stream(spark, base, table, max_files_per_trigger, LANDED_SCHEMA)
     if topics is not None:
         df = df.where(F.col("topic").isin(list(topics)))
     return df

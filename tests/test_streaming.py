@@ -371,3 +371,27 @@ def test_registered_jobs_run_again_in_their_work_folder_repeat_nothing(spark, da
         first = sorted(map(str, job(spark, base, work=f"{scratch}/{job.__name__}").collect()))
         again = sorted(map(str, job(spark, base, work=f"{scratch}/{job.__name__}").collect()))
         assert first and first == again
+
+
+def _land_feed_in_two_files(spark, folder):
+    """Made-up messages; the second file repeats a record of the first."""
+    import datetime as dt
+
+    from keyedflow.sources.topics import LANDED_SCHEMA
+
+    at = dt.datetime(2026, 3, 5)
+    rows = [("activity_geo", 0, i, at, None, f"u{i},A{i % 2},2026-03-05 00:00:00,1,10.5,20.5") for i in range(5)]
+    for part in (rows[:3], rows[2:]):
+        spark.createDataFrame(part, LANDED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/activity_feed.parquet")
+
+
+def test_activity_counts_read_a_feed_landed_as_several_files(spark, scratch):
+    from keyedflow.plans import streams
+
+    _land_feed_in_two_files(spark, scratch)
+    spark.createDataFrame([("ACT_COUNT", "A0_1_P", "7")], "hash_name string, field string, value string").write.parquet(
+        f"{scratch}/kv_store.parquet")
+    spark.createDataFrame([("P", 10.0, 11.0, 20.0, 21.0)], "province string, lon_min double, lon_max double, lat_min double, lat_max double"
+                          ).write.parquet(f"{scratch}/region_boxes.parquet")
+    assert sorted(tuple(r) for r in streams.activity_count_by_type(spark, scratch).collect()) == [("A0", 1, 3), ("A1", 1, 2)]
+    assert sorted(tuple(r) for r in streams.activity_count_by_province(spark, scratch).collect()) == [("A0_1_P", "3"), ("A1_1_P", "2")]

@@ -395,3 +395,10 @@ def test_activity_counts_read_a_feed_landed_as_several_files(spark, scratch):
                           ).write.parquet(f"{scratch}/region_boxes.parquet")
     assert sorted(tuple(r) for r in streams.activity_count_by_type(spark, scratch).collect()) == [("A0", 1, 3), ("A1", 1, 2)]
     assert sorted(tuple(r) for r in streams.activity_count_by_province(spark, scratch).collect()) == [("A0_1_P", "3"), ("A1_1_P", "2")]
+
+
+def test_topics_are_ingested_from_a_feed_landed_as_several_files(spark, scratch):
+    from keyedflow.plans import streams
+
+    _land_feed_in_two_files(spark, scratch)
+    assert sorted(r.koffset for r in streams.activity_topics_ingest(spark, scratch).collect()) == [0, 1, 2, 3, 4]

@@ -7,11 +7,11 @@ shuffle both, where adaptive execution splits skewed keys.
 
 from __future__ import annotations
 
-import concurrent.futures as cf
 import functools
 import inspect
 import threading
 import time
+from collections import deque
 from typing import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -129,48 +129,49 @@ class BoundedCalls:
         self.call, self.limit, self.timeout = client.call, limit, timeout
         if timeout is not None and "timeout" in inspect.signature(client.call).parameters:
             self.call = functools.partial(client.call, timeout=timeout)
-        self.overdue: dict[cf.Future, float] = {}
-
-    def _start(self, args: tuple) -> cf.Future:
-        """Run one call in a thread of its own, which doesn't keep the process alive when it hangs."""
-        future: cf.Future = cf.Future()
-
-        def run() -> None:
-            try:
-                future.set_result(self.call(*args))
-            except Exception as error:
-                future.set_exception(error)
-
-        threading.Thread(target=run, daemon=True).start()
-        return future
+        # When the present call of each thread began; a thread makes one call after the other.
+        self.running: dict[threading.Thread, float] = {}
+        self.ended = threading.Condition()
+
+    def _work(self, calls: deque, replies: list) -> None:
+        me = threading.current_thread()
+        try:
+            while True:
+                # The time is set before a call is taken, so a call just taken never looks overdue.
+                self.running[me] = began = time.monotonic()
+                try:
+                    i, args = calls.popleft()
+                except IndexError:
+                    return
+                try:
+                    reply = self.call(*args)
+                except Exception:
+                    continue
+                if self.timeout is None or time.monotonic() - began < self.timeout:
+                    replies[i] = reply
+        finally:
+            with self.ended:
+                del self.running[me]
+                self.ended.notify()
 
     def replies(self, calls: list[tuple]) -> list:
         """The reply to each call; None where it failed or took too long."""
-        replies: list = [None] * len(calls)
-        pending: dict[cf.Future, tuple[int, float]] = {}
-        started = 0
-        while started < len(calls) or pending:
-            while started < len(calls) and len(pending) + len(self.overdue) < self.limit:
-                pending[self._start(calls[started])] = (started, time.monotonic())
-                started += 1
-            now, ends = time.monotonic(), []
-            if self.timeout is not None:
-                ends += [at + self.timeout for _, at in pending.values()]
-            if not pending:
-                ends.append(min(self.overdue.values()) + HANGING_S)
-                if ends[0] <= now:
-                    raise ServiceError(f"{len(self.overdue)} calls have hung for {HANGING_S} s and none can be started")
-            done, _ = cf.wait([*pending, *self.overdue], timeout=max(0.0, min(ends) - now) if ends else None,
-                              return_when=cf.FIRST_COMPLETED)
-            for f in done:
-                if self.overdue.pop(f, None) is None:
-                    i, _ = pending.pop(f)
-                    if f.exception() is None:
-                        replies[i] = f.result()
-            if self.timeout is not None:
-                late = [f for f, (_, at) in pending.items() if at + self.timeout <= time.monotonic()]
-                self.overdue |= {f: pending.pop(f)[1] for f in late}
-        return replies
+        waiting, replies = deque(enumerate(calls)), [None] * len(calls)
+        with self.ended:
+            while True:
+                for _ in range(min(self.limit - len(self.running), len(waiting))):
+                    # A daemon thread doesn't keep the process alive when its call hangs.
+                    thread = threading.Thread(target=self._work, args=(waiting, replies), daemon=True)
+                    self.running[thread] = time.monotonic()
+                    thread.start()
+                left, began, now = len(waiting), list(self.running.values()), time.monotonic()
+                in_time = [at for at in began if self.timeout is None or now - at < self.timeout]
+                if not in_time and not left:
+                    return list(replies)
+                if not in_time and now - min(began) >= HANGING_S:
+                    raise ServiceError(f"{len(began)} calls have hung for {HANGING_S} s and none can be started")
+                # No call can become overdue before this time is over.
+                self.ended.wait(None if self.timeout is None else min([*in_time, now]) + self.timeout - now)
 
 
 def call_service(rows: DataFrame, client_factory: Callable, args: Sequence[str],

@@ -158,3 +158,20 @@ def test_a_client_is_told_its_time_limit():
             return 200, timeout
 
     assert BoundedCalls(Client(), 2, 7).replies([(1,)]) == [(200, 7)]
+
+
+def test_calls_share_a_few_threads():
+    """Fast answers don't pay for a thread each, and none gets lost."""
+    import threading
+
+    from keyedflow.operators.enrich import BoundedCalls
+
+    used = []
+
+    class Client:
+        def call(self, n):
+            used.append(threading.current_thread())
+            return 200, str(n)
+
+    assert BoundedCalls(Client(), 10, 30).replies([(n,) for n in range(5000)]) == [(200, str(n)) for n in range(5000)]
+    assert len(set(used)) <= 10

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from keyedflow.plans.activity import GEO_TOPIC, PROV_TOPIC, parse_topic, with_locations
 from keyedflow.functions.text import starts_with
-from keyedflow.plans.words import DEFAULT_CHUNK_LINES, running_word_counts, tokens
+from keyedflow.plans.words import DEFAULT_CHUNK_LINES, line_chunk, running_word_counts, tokens
 from keyedflow.operators.parse import parse_pairs
+from keyedflow.operators.running import ordinal_chunk
 from keyedflow.session import read_table, work_dir
 from keyedflow.sinks.feeds import print_rows
 from keyedflow.sinks.files import CSV_OPTIONS
@@ -177,8 +178,16 @@ def _append_and_read(spark: SparkSession, df: DataFrame, name: str, work: str |
     return spark.read.parquet(out)
 
 
-def count_words_live(lines: DataFrame, work: str, lines_per_chunk: int = DEFAULT_CHUNK_LINES) -> DataFrame:
-    """Per token of a stream of lines, its word's running count so far.
+def carry_and_read(rows: DataFrame, work: str, keys: list[str], order: str,
+                   step: Callable[[DataFrame, DataFrame | None], DataFrame]) -> DataFrame:
+    """Run ``step`` on a stream with one stored record per key (see :class:`CarriedRecords`); returns all its rows."""
+    job = CarriedRecords(rows.sparkSession, f"{work}/state", keys=keys, order=order, step=step)
+    run_available_now(lambda: rows.writeStream.foreachBatch(job.write_batch), f"{work}/checkpoint")
+    return job.read("rows")
+
+
+def _count_words(lines: DataFrame, work: str, lines_per_chunk: int = DEFAULT_CHUNK_LINES) -> CarriedRecords:
+    """Count the words of a stream of lines; the job's rows are the tokens with their word's running count.
 
     A micro-batch is counted in chunks of lines, and the counts that earlier ones
     left are joined to it, so a word that makes up a third of the text is spread over tasks.
@@ -191,7 +200,17 @@ def count_words_live(lines: DataFrame, work: str, lines_per_chunk: int = DEFAULT
     job = CarriedRecords(lines.sparkSession, f"{work}/counts", keys=["word"], order="record", step=step)
     toks = stream_tokens(lines)
     run_available_now(lambda: toks.writeStream.foreachBatch(job.write_batch), f"{work}/checkpoint")
-    return job.read("rows").select(*TOKEN_ORDER, "word", "record.count")
+    return job
+
+
+def count_words_live(lines: DataFrame, work: str, lines_per_chunk: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+    """Per token of a stream of lines, its word's running count so far."""
+    return _count_words(lines, work, lines_per_chunk).read("rows").select(*TOKEN_ORDER, "word", "record.count")
+
+
+def word_updates(lines: DataFrame, work: str) -> DataFrame:
+    """Every running word-count update of a stream of lines, itself a stream that a sink can follow."""
+    return _count_words(lines, work).stream("rows").select("word", "record.count")
 
 
 def wordcount_stream(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
@@ -207,9 +226,12 @@ def wordcount_keyed_state(spark: SparkSession, base: str, work: str | None = Non
 
 def wordcount_record_state(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Running word counts with the ``(word, count)`` record as the stored state."""
-    counted = running_count_record_state(stream_tokens(text_stream(spark, base)), "word",
-                                         TOKEN_ORDER, "count")
-    return _append_and_read(spark, counted.select(*TOKEN_ORDER, "word", "count"), "wordcount_record_state", work)
+    def step(toks: DataFrame, before: DataFrame | None) -> DataFrame:
+        return running_count_record_state(toks, "word", TOKEN_ORDER, "count", before=before, chunk=line_chunk())
+
+    counted = carry_and_read(stream_tokens(text_stream(spark, base)), work or work_dir(spark, "wordcount_record_state"),
+                             ["word"], "count", step)
+    return counted.select(*TOKEN_ORDER, "word", "count")
 
 
 def word_totals_stream(lines: DataFrame, word_filter: Callable[[Column], Column] | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from keyedflow.operators.running import ordinal_chunk
 from keyedflow.sources.tables import read_if_present
@@ -65,6 +66,21 @@ class CommitLog:
         attempts = self.spark.createDataFrame([(e[2],) for e in self.entries], "attempt string")
         return self.spark.read.parquet(f"{self.folder}/{name}").join(attempts, "attempt", "left_semi").drop("attempt")
 
+    def stream(self, name: str) -> DataFrame:
+        """The rows called ``name`` of the attempts committed so far as a stream, for a job that runs after this one."""
+        attempts = self.spark.createDataFrame([(e[2],) for e in self.entries], "attempt string")
+        fields = [f for f in self.spark.read.parquet(f"{self.folder}/{name}").schema if f.name != "attempt"]
+        schema = StructType([*fields, StructField("attempt", StringType())])
+        return self.spark.readStream.schema(schema).parquet(f"{self.folder}/{name}").join(attempts, "attempt", "left_semi").drop("attempt")
+
+
+def with_earlier(rows: DataFrame, keys: Sequence[str], before: DataFrame | None, record: str) -> DataFrame:
+    """``rows`` with their key's record in ``before`` as a column ``before`` (null for a new key); ``record`` is its type."""
+    if before is None:
+        return rows.withColumn("before", F.lit(None).cast(record))
+    known = before.select(F.struct(*keys).alias("_key"), F.col("record").alias("before"))
+    return rows.withColumn("_key", F.struct(*keys)).join(known, "_key", "left").drop("_key")
+
 
 @dataclass
 class CarriedRecords(CommitLog):
@@ -87,10 +103,7 @@ class CarriedRecords(CommitLog):
 
     def attach(self, rows: DataFrame, before: DataFrame | None, record: str) -> DataFrame:
         """``rows`` with their key's earlier record as ``before`` (null for a new key); ``record`` is its type."""
-        if before is None:
-            return rows.withColumn("before", F.lit(None).cast(record))
-        known = before.select(F.struct(*self.keys).alias("_key"), F.col("record").alias("before"))
-        return rows.withColumn("_key", F.struct(*self.keys)).join(known, "_key", "left").drop("_key")
+        return with_earlier(rows, self.keys, before, record)
 
     def records(self) -> DataFrame | None:
         """The latest record of every key; None before the first micro-batch."""

@@ -8,6 +8,11 @@ Within a micro-batch a key's rows arrive as unordered chunks; they are joined
 and sorted by the order columns before the state is advanced. One key's rows
 of one micro-batch are processed by one task, so micro-batch size (files or
 offsets per trigger) bounds the memory a hot key needs.
+
+:func:`running_sum_value_state` and :func:`running_count_record_state` also take
+the rows of one micro-batch inside ``foreachBatch``, with the records stored so
+far (see :class:`keyedflow.streaming.carried.CarriedRecords`). They then work in
+chunks of the order, which spreads a hot key over tasks and holds no key in memory.
 """
 
 from __future__ import annotations
@@ -16,11 +21,14 @@ from typing import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
 
+from keyedflow.operators.running import Agg, running_aggregate
+from keyedflow.streaming.carried import with_earlier
+
 
 def _sorted(pdfs: Iterator[pd.DataFrame], order: Sequence[str]) -> pd.DataFrame:
     pdf = pd.concat(list(pdfs), ignore_index=True)
@@ -28,15 +36,22 @@ def _sorted(pdfs: Iterator[pd.DataFrame], order: Sequence[str]) -> pd.DataFrame:
 
 
 def running_sum_value_state(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                            value: str, out: str, passthrough: Sequence[str] = ()) -> DataFrame:
+                            value: str, out: str, passthrough: Sequence[str] = (),
+                            before: DataFrame | None = None, chunk: Sequence[Column] | None = None) -> DataFrame:
     """Per row, the key's stored sum after the row (one 64-bit value per key).
 
     The stored value is absent at first; a row sets it to its value when
-    absent, else adds to it. Works on streams and, for tests, on batch data
-    (where all rows form one micro-batch).
+    absent, else adds to it. Works on streams and on the rows of one micro-batch,
+    where ``before`` holds the values stored so far, ``(*keys, record)``, and
+    ``chunk`` cuts the order as in :func:`~keyedflow.operators.running.running_aggregate`.
     """
     keys, order, passthrough = list(keys), list(order), list(passthrough)
     cols = list(dict.fromkeys(keys + order + passthrough))
+    if not df.isStreaming:
+        rows = df.select(*cols, F.col(value).cast("bigint").alias("_v"))
+        summed = running_aggregate(rows, keys, order, [Agg("_sum", "sum", "_v")], chunk or [F.lit(0)])
+        stored = F.coalesce("before", F.lit(0).cast("bigint"))
+        return with_earlier(summed, keys, before, "bigint").select(*cols, (stored + F.col("_sum")).alias(out))
     fields = [f for f in df.select(*cols).schema.fields]
     out_schema = StructType(fields + [StructField(out, LongType())])
     state_schema = StructType([StructField("total", LongType())])
@@ -51,14 +66,24 @@ def running_sum_value_state(df: DataFrame, keys: Sequence[str], order: Sequence[
         yield res
 
     staged = df.select(*cols, F.col(value).cast("bigint").alias("_v"))
-    return _apply(staged, keys, step, out_schema, state_schema)
+    return staged.groupBy(*keys).applyInPandasWithState(step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
 
 
 def running_count_record_state(df: DataFrame, key: str, order: Sequence[str], out: str,
-                               passthrough: Sequence[str] = ()) -> DataFrame:
-    """Per row, the running count of its key, with the whole ``(key, count)`` record as state."""
+                               passthrough: Sequence[str] = (), before: DataFrame | None = None,
+                               chunk: Sequence[Column] | None = None) -> DataFrame:
+    """Per row, the running count of its key, with the whole ``(key, count)`` record as state.
+
+    On the rows of one micro-batch, ``before`` holds the records stored so far and the
+    result has the record after each row as ``record``; ``chunk`` cuts the order.
+    """
     order, passthrough = list(order), list(passthrough)
     cols = list(dict.fromkeys([key] + order + passthrough))
+    if not df.isStreaming:
+        counted = running_aggregate(df.select(*cols), [key], order, [Agg("_n", "count")], chunk or [F.lit(0)])
+        held = with_earlier(counted, [key], before, "struct<key:string,count:bigint>")
+        count = F.coalesce("before.count", F.lit(0).cast("bigint")) + F.col("_n")
+        return held.select(*cols, count.alias(out), F.struct(F.col(key).alias("key"), count.alias("count")).alias("record"))
     fields = [f for f in df.select(*cols).schema.fields]
     out_schema = StructType(fields + [StructField(out, LongType())])
     state_schema = StructType([StructField("key", StringType()), StructField("count", LongType())])
@@ -72,7 +97,8 @@ def running_count_record_state(df: DataFrame, key: str, order: Sequence[str], ou
         res[out] = counts
         yield res
 
-    return _apply(df.select(*cols), [key], step, out_schema, state_schema)
+    return df.select(*cols).groupBy(key).applyInPandasWithState(
+        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
 
 
 def _apply(df: DataFrame, keys: Sequence[str], step, out_schema: StructType,

@@ -402,3 +402,11 @@ def test_topics_are_ingested_from_a_feed_landed_as_several_files(spark, scratch)
 
     _land_feed_in_two_files(spark, scratch)
     assert sorted(r.koffset for r in streams.activity_topics_ingest(spark, scratch).collect()) == [0, 1, 2, 3, 4]
+
+
+def test_stored_records_go_on_from_earlier_batches(spark):
+    toks = spark.createDataFrame([("f", i, 0, w) for i, w in enumerate("aabca")], "path string, line_no long, pos int, word string")
+    before = spark.createDataFrame([("a", ("a", 5))], "word string, record struct<key:string,count:bigint>")
+    chunk = [F.floor(F.col("line_no") / 2)]
+    rows = running_count_record_state(toks, "word", ["path", "line_no", "pos"], "count", before=before, chunk=chunk)
+    assert sorted((r["line_no"], *r["record"]) for r in rows.collect()) == [(0, "a", 6), (1, "a", 7), (2, "b", 1), (3, "c", 1), (4, "a", 8)]

@@ -164,18 +164,10 @@ def running_counts(toks: DataFrame) -> DataFrame:
     return running_count_bucketed(toks, "word", TOKEN_ORDER, "count")
 
 
-def keyed_running_counts(toks: DataFrame) -> DataFrame:
+def keyed_running_counts(toks: DataFrame, before: DataFrame | None = None) -> DataFrame:
     """Per token, its word's running count, kept as one stored value per word."""
     return running_sum_value_state(toks.withColumn("one", F.lit(1)), ["word"], TOKEN_ORDER,
-                                   "one", "count")
-
-
-def _append_and_read(spark: SparkSession, df: DataFrame, name: str, work: str | None) -> DataFrame:
-    work = work or work_dir(spark, name)
-    out = f"{work}/out"
-    run_available_now(lambda: df.writeStream.format("parquet").option("path", out),
-                      f"{work}/checkpoint")
-    return spark.read.parquet(out)
+                                   "one", "count", before=before, chunk=line_chunk())
 
 
 def carry_and_read(rows: DataFrame, work: str, keys: list[str], order: str,
@@ -219,9 +211,13 @@ def wordcount_stream(spark: SparkSession, base: str, work: str | None = None) ->
 
 
 def wordcount_keyed_state(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
-    """Running word counts held as one stored value per word, restored from the checkpoint."""
-    counted = keyed_running_counts(stream_tokens(text_stream(spark, base)))
-    return _append_and_read(spark, counted.select(*TOKEN_ORDER, "word", "count"), "wordcount_keyed_state", work)
+    """Running word counts held as one stored value per word, restored after a stop."""
+    def step(toks: DataFrame, before: DataFrame | None) -> DataFrame:
+        return keyed_running_counts(toks, before).withColumnRenamed("count", "record")
+
+    counted = carry_and_read(stream_tokens(text_stream(spark, base)), work or work_dir(spark, "wordcount_keyed_state"),
+                             ["word"], "record", step)
+    return counted.select(*TOKEN_ORDER, "word", F.col("record").alias("count"))
 
 
 def wordcount_record_state(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
@@ -343,8 +339,12 @@ def pair_state_value(spark: SparkSession, base: str, work: str | None = None) ->
     """Per line, the word's stored sum after it (one 64-bit value per word in state)."""
     lines = table_stream(spark, base, "pair_lines")
     pairs = parse_pairs(lines).valid
-    summed = running_sum_value_state(pairs, ["word"], ["seq"], "num", "value")
-    return _append_and_read(spark, summed.select("seq", "word", "value"), "pair_state_value", work)
+
+    def step(rows: DataFrame, before: DataFrame | None) -> DataFrame:
+        return running_sum_value_state(rows, ["word"], ["seq"], "num", "record", before=before, chunk=[ordinal_chunk("seq")])
+
+    summed = carry_and_read(pairs, work or work_dir(spark, "pair_state_value"), ["word"], "seq", step)
+    return summed.select("seq", "word", F.col("record").alias("value"))
 
 
 def line_feed_print(spark: SparkSession, base: str, label: str = "res", work: str | None = None) -> DataFrame:

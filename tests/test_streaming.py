@@ -410,3 +410,11 @@ def test_stored_records_go_on_from_earlier_batches(spark):
     chunk = [F.floor(F.col("line_no") / 2)]
     rows = running_count_record_state(toks, "word", ["path", "line_no", "pos"], "count", before=before, chunk=chunk)
     assert sorted((r["line_no"], *r["record"]) for r in rows.collect()) == [(0, "a", 6), (1, "a", 7), (2, "b", 1), (3, "c", 1), (4, "a", 8)]
+
+
+def test_stored_sums_go_on_from_earlier_batches(spark):
+    rows = spark.createDataFrame([(i, w, n) for i, (w, n) in enumerate([("a", 1), ("b", 5), ("a", -2), ("a", 4)])],
+                                 "seq long, word string, num int")
+    before = spark.createDataFrame([("a", 10)], "word string, record bigint")
+    summed = running_sum_value_state(rows, ["word"], ["seq"], "num", "value", before=before, chunk=[F.floor(F.col("seq") / 2)])
+    assert sorted((r["seq"], r["value"]) for r in summed.collect()) == [(0, 11), (1, 5), (2, 9), (3, 13)]

@@ -303,7 +303,7 @@ def wordcount_csv_updates(spark: SparkSession, base: str, target: str | None = N
     target = target or f"{work}/csv"
     if _path_exists(spark, target) and not _path_exists(spark, f"{work}/checkpoint"):
         raise FileExistsError(f"output already exists: {target}")
-    counted = running_counts(stream_tokens(text_stream(spark, base))).select("word", "count")
+    counted = word_updates(text_stream(spark, base), f"{work}/counted")
     writer = counted.writeStream.format("csv").option("path", target)
     for k, v in CSV_OPTIONS.items():
         writer = writer.option(k, v)

@@ -418,3 +418,18 @@ def test_stored_sums_go_on_from_earlier_batches(spark):
     before = spark.createDataFrame([("a", 10)], "word string, record bigint")
     summed = running_sum_value_state(rows, ["word"], ["seq"], "num", "value", before=before, chunk=[F.floor(F.col("seq") / 2)])
     assert sorted((r["seq"], r["value"]) for r in summed.collect()) == [(0, 11), (1, 5), (2, 9), (3, 13)]
+
+
+def test_updates_leave_out_what_was_never_committed(spark, scratch):
+    from keyedflow.plans.streams import word_updates
+
+    _write_chunks(spark, f"{scratch}/in", LINES[:4], 2)
+    lines = _lines_stream(spark, f"{scratch}/in")
+    count_words_live(lines, f"{scratch}/job")
+    # An attempt cut off before its commit, made up for the test.
+    left = spark.createDataFrame([("f", 9, 0, "cut", (1,))], "path string, line_no long, pos int, word string, record struct<count:bigint>")
+    left.write.parquet(f"{scratch}/job/counts/rows/attempt=cut")
+    updates = word_updates(lines, f"{scratch}/job")
+    run_available_now(lambda: updates.writeStream.format("parquet").option("path", f"{scratch}/out"), f"{scratch}/cp")
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert got == [("", 1), ("", 2), ("a", 1), ("a", 2), ("a", 3), ("b", 1), ("b", 2), ("c", 1)]

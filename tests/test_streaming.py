@@ -433,3 +433,15 @@ def test_updates_leave_out_what_was_never_committed(spark, scratch):
     run_available_now(lambda: updates.writeStream.format("parquet").option("path", f"{scratch}/out"), f"{scratch}/cp")
     got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect())
     assert got == [("", 1), ("", 2), ("a", 1), ("a", 2), ("a", 3), ("b", 1), ("b", 2), ("c", 1)]
+
+
+def test_recorded_updates_are_whole_and_not_repeated(spark, scratch, monkeypatch):
+    from keyedflow.plans import streams
+
+    # Counting must not hand all rows of a bucket of words to one Python call.
+    monkeypatch.setattr(streams, "running_count_bucketed", None)
+    spark.createDataFrame(LINES[:4], LINE_SCHEMA).write.parquet(f"{scratch}/text_lines.parquet")
+    for _ in range(2):
+        rows = streams.wordcount_foreach_sink(spark, scratch, f"{scratch}/job").collect()
+        assert sorted((r["word"], r["count"]) for r in rows) == [
+            ("", 1), ("", 2), ("a", 1), ("a", 2), ("a", 3), ("b", 1), ("b", 2), ("c", 1)]

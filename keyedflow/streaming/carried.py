@@ -61,17 +61,20 @@ class CommitLog:
         attempt = next(a for _, batch, a, _ in reversed(self.entries) if batch == batch_id)
         return self.spark.read.parquet(self.path("rows", attempt))
 
+    def _counted(self, rows: DataFrame) -> DataFrame:
+        """``rows`` of committed attempts only; the few attempts go to the rows, as most rows share one."""
+        attempts = self.spark.createDataFrame([(e[2],) for e in self.entries], "attempt string")
+        return rows.join(F.broadcast(attempts), "attempt", "left_semi").drop("attempt")
+
     def read(self, name: str) -> DataFrame:
         """The rows called ``name`` of all committed attempts."""
-        attempts = self.spark.createDataFrame([(e[2],) for e in self.entries], "attempt string")
-        return self.spark.read.parquet(f"{self.folder}/{name}").join(attempts, "attempt", "left_semi").drop("attempt")
+        return self._counted(self.spark.read.parquet(f"{self.folder}/{name}"))
 
     def stream(self, name: str) -> DataFrame:
         """The rows called ``name`` of the attempts committed so far as a stream, for a job that runs after this one."""
-        attempts = self.spark.createDataFrame([(e[2],) for e in self.entries], "attempt string")
         fields = [f for f in self.spark.read.parquet(f"{self.folder}/{name}").schema if f.name != "attempt"]
         schema = StructType([*fields, StructField("attempt", StringType())])
-        return self.spark.readStream.schema(schema).parquet(f"{self.folder}/{name}").join(attempts, "attempt", "left_semi").drop("attempt")
+        return self._counted(self.spark.readStream.schema(schema).parquet(f"{self.folder}/{name}"))
 
 
 def with_earlier(rows: DataFrame, keys: Sequence[str], before: DataFrame | None, record: str) -> DataFrame:

@@ -445,3 +445,15 @@ def test_recorded_updates_are_whole_and_not_repeated(spark, scratch, monkeypatch
         rows = streams.wordcount_foreach_sink(spark, scratch, f"{scratch}/job").collect()
         assert sorted((r["word"], r["count"]) for r in rows) == [
             ("", 1), ("", 2), ("a", 1), ("a", 2), ("a", 3), ("b", 1), ("b", 2), ("c", 1)]
+
+
+def test_landed_rows_are_read_back_without_gathering_them_by_micro_batch(spark, scratch, capsys):
+    from keyedflow.streaming.carried import DistinctRecords
+
+    job = DistinctRecords(spark, scratch, keys=["topic"])
+    job.write_batch(spark.createDataFrame([("a", 0), ("a", 1), ("a", 1)], "topic string, koffset long"), 0)
+    job.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], "topic string, koffset long"), 1)
+    found = job.read("rows")
+    found.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert sorted(map(tuple, found.collect())) == [("a", 0), ("a", 1), ("b", 1)]

@@ -37,10 +37,14 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Token ids of every document; ``intact`` says that decoding them gives the text back."""
+    """Token ids of every document; ``intact`` says that decoding them gives the text back.
+
+    The ids are written before they are decoded. In one step, each task would hold
+    two Python processes, each with tables of its own.
+    """
     rank_file = bpe.default_rank_file()
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
-    ids = bpe.encode(docs.select("doc_id", "text", digest.alias("_digest")), rank_file)
+    ids = stage(bpe.encode(docs.select("doc_id", "text", digest.alias("_digest")), rank_file), "token_ids")
     return bpe.decode(ids, rank_file).select(
         "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), (F.sha2("decoded", 256) == F.col("_digest")).alias("intact"))
 

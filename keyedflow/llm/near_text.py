@@ -38,7 +38,8 @@ BAND_ROWS = 4
 MANTISSA_BITS = 10
 EMPTY = 0xFFFF
 TILE_ROWS = 1500
-BLOCK = 2 << 20
+# Hashing needs some 50 bytes of memory per byte of text in a block.
+BLOCK = 1 << 19
 
 
 class Shingler:

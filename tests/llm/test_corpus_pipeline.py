@@ -33,3 +33,11 @@ def test_stages_keep_the_columns(spark, tables):
     for _, step in corpus_pipeline.STAGES[:-1]:
         out = step(spark, docs, base)
         assert out.columns == docs.columns and out.count() == 0
+
+
+def test_a_task_holds_one_python_process_while_decoding(spark, capsys):
+    docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
+    out = corpus_pipeline.tokenize(spark, docs, "")
+    out.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    assert all(r.intact for r in out.collect())

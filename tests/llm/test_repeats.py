@@ -57,3 +57,19 @@ def test_report_of_odd_tables(spark, tables):
     got = repeats.repeat_report(spark, tables(documents=docs)).collect()
     assert sorted(map(tuple, got), key=str) == sorted([(r[0], *e) for r, e in zip(rows, expected)], key=str)
     assert repeats.repeat_report(spark, tables(documents=docs.limit(0))).count() == 0
+
+
+def test_windows_are_compared_without_being_written(spark, monkeypatch):
+    written, stage = {}, repeats.stage
+
+    def noted(df, name):
+        out = stage(df, name)
+        written[name] = out.count()
+        return out
+
+    monkeypatch.setattr(repeats, "stage", noted)
+    texts = made_up_texts(400)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert repeats.without_repeats(docs).count() > 20
+    # one row per run of windows at most, and never one per byte
+    assert max(written.values()) < sum(len(t or "") for t in texts) / 20

@@ -73,3 +73,18 @@ def test_windows_are_compared_without_being_written(spark, monkeypatch):
     assert repeats.without_repeats(docs).count() > 20
     # one row per run of windows at most, and never one per byte
     assert max(written.values()) < sum(len(t or "") for t in texts) / 20
+
+
+def test_only_texts_and_one_list_per_text_are_written(spark, monkeypatch):
+    written, stage = {}, repeats.stage
+
+    def noted(df, name):
+        out = stage(df, name)
+        written[name] = out.count()
+        return out
+
+    monkeypatch.setattr(repeats, "stage", noted)
+    texts = made_up_texts(400)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert repeats.without_repeats(docs).count() > 20
+    assert max(written.values()) <= len(texts)

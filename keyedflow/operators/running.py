activity_user_visits: find visits in one pass over the events

Symptom: splitting 1.6 million events into visits shuffled 606 MB and read back 902 MB, from 50 MB of input.
Evidence: the time of the event before and the start of the visit were two running maxima, and each shuffled all events with all columns, plus a summary per user and hour three times. Few users have more than one event in an hour, so the summaries were nearly as many as the events.
Fix: with_session_start finds sessions within each hour in one pass. Only sessions that come near the border of an hour are compared per user, one narrow row each, and only those that go on in another hour are joined back. A busy user is still spread over tasks by hour.
Effect: at 1 GB of input CPU 1034 -> 618 s, shuffle 6.34 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 537 -> 404 MB; at 6 GB of input CPU 4167 -> 2754 s, shuffle 38.86 -> 19.55 GB, spill 0.00 -> 0.00 GB, read 5.46 -> 5.46 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 772 -> 707 MB; with hot keys, at 1 GB of input CPU 863 -> 663 s, shuffle 6.34 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 537 -> 404 MB.

@@ -117,6 +117,8 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     ``order`` must be unique within a key. ``chunk`` are coarse, non-null
     expressions that never decrease along ``order`` (default:
     ``order[0] // 2**20``). Keys may be null; null is a key value of its own.
+    With an empty ``chunk`` each key is handled by one task in a single step,
+    which suits tables with few rows per key, such as summaries.
 
     The keys travel as one struct column, whose equality treats null fields
     as equal, so the join of the carries uses plain equality on
@@ -129,6 +131,11 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     shuffle - the better choice when ``df`` is expensive to compute.
     """
     keys, order = list(keys), list(order)
+    if chunk is not None and not chunk:
+        rows = Window.partitionBy(*keys).orderBy(*order)
+        return df.select("*", *[
+            _local(a.how, _c(a.col), rows.rowsBetween(Window.unboundedPreceding, Window.currentRow if a.inclusive else -1)).alias(a.name)
+            for a in aggs])
     # A first value travels in a struct, so that a null one differs from no row yet.
     boxed = {a.name for a in aggs if a.how == "first"}
     aggs = [replace(a, col=F.struct(_c(a.col).alias("v"))) if a.name in boxed else a for a in aggs]

@@ -216,12 +216,35 @@ def with_session_start(rows: DataFrame, keys: Sequence[str], time_us: str, order
     """Add the time at which each row's session began, in microseconds.
 
     A row joins the session of its key's row before, in the order of ``time_us``
-    and then ``order``, when it is at most ``gap_us`` later. Both steps are
-    running maxima over chunks of time, so a busy key is spread over tasks; what
-    to compute per session is left to a plain ``groupBy`` on keys and start.
+    and then ``order``, when it is at most ``gap_us`` later. ``order`` may be empty:
+    rows of one time are always in one session. What to compute per session is
+    left to a plain ``groupBy`` on keys and start.
+
+    Sessions are found within chunks of time, so a busy key is spread over tasks.
+    Only a session that comes within a gap of its chunk's border can go on in
+    another chunk; just these, one row each, are compared per key.
     """
-    chunk, by = [ordinal_chunk(time_us, chunk_us)], [time_us, *order]
-    d = running_aggregate(rows, keys, by, [Agg("_before", "max", time_us, inclusive=False)], chunk)
-    begins = F.when(F.col("_before").isNull() | (F.col(time_us) - F.col("_before") > gap_us), F.col(time_us))
-    d = running_aggregate(d, keys, by, [Agg(out, "max", begins)], chunk, summary_from_local=True)
-    return d.drop("_before")
+    at, others = F.col(time_us), [c for c in rows.columns if c not in keys]
+    d = rows.select(*others, F.struct(*keys).alias("_key"), ordinal_chunk(time_us, chunk_us).alias("_chunk"))
+    w = Window.partitionBy("_key", "_chunk").orderBy(time_us, *order)
+    d = d.withColumn("_before", F.lag(time_us).over(w))
+    d = d.withColumn("_begun", F.max(_session_begin(at, gap_us)).over(w))
+
+    # The last row of each session in a chunk, if the session comes near the chunk's border.
+    border, after = F.col("_chunk") * chunk_us, F.lead(time_us).over(w)
+    edges = d.select("_key", "_chunk", "_begun", at.alias("_last"), (after - at <= gap_us).alias("_goes_on"))
+    edges = edges.where(~F.coalesce("_goes_on", F.lit(False)) & (
+        (F.col("_begun") - border <= gap_us) | (border + chunk_us - F.col("_last") <= gap_us)))
+    edges = running_aggregate(edges, ["_key"], ["_begun"], [Agg("_before", "max", "_last", inclusive=False)], chunk=[])
+    edges = running_aggregate(edges, ["_key"], ["_begun"], [Agg("_start", "max", _session_begin(F.col("_begun"), gap_us))], chunk=[])
+    # Of a chunk's sessions only the first can have begun in an earlier chunk.
+    continued = edges.where(F.col("_start") < F.col("_begun")).select("_key", "_chunk", F.col("_begun").alias("_first"), "_start")
+
+    start = F.when(F.col("_begun") == F.col("_first"), F.col("_start")).otherwise(F.col("_begun"))
+    names = [F.col(f"_key.{c}").alias(c) if c in keys else F.col(c) for c in rows.columns]
+    return d.join(continued, ["_key", "_chunk"], "left").select(*names, start.alias(out))
+
+
+def _session_begin(at: Column, gap_us: int) -> Column:
+    """The time ``at`` of a row that begins a session, else null; ``_before`` is the latest time before it."""
+    return F.when(F.col("_before").isNull() | (at - F.col("_before") > gap_us), at)

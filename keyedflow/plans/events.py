@@ -117,7 +117,7 @@ def activity_user_visits(spark: SparkSession, base: str, gap_us: int = VISIT_GAP
     Events are counted per activity of a visit first, so even a user with a third of all events is spread over tasks.
     """
     rows = all_events(spark, base).withColumn("at", F.unix_micros("event_time"))
-    started = with_session_start(rows, ["uid"], "at", RECORD_KEY, gap_us, out="visit")
+    started = with_session_start(rows, ["uid"], "at", [], gap_us, out="visit")
     per_activity = started.groupBy("uid", "visit", "aid").agg(F.max("at").alias("last"), F.count(F.lit(1)).alias("n"))
     visits = per_activity.groupBy("uid", "visit").agg(F.max("last").alias("last"), F.sum("n").alias("events"), F.count(F.lit(1)).alias("activities"))
     return visits.select("uid", F.timestamp_micros("visit").alias("visit_start"), F.timestamp_micros("last").alias("visit_end"), "events", "activities")

@@ -92,6 +92,22 @@ def test_session_starts_do_not_depend_on_chunks(spark, chunk_us):
     assert {r.id: r.session_start for r in found.collect()} == expected
 
 
+def test_session_starts_of_rows_without_key_or_time(spark):
+    rows = [(None, 9, 0), (None, 11, 1), ("a", None, 2), ("a", 9, 3), ("a", 9, 4), ("a", 12, 5), ("a", 40, 6), ("a", 40, 6)]
+    found = with_session_start(spark.createDataFrame(rows, "k string, t long, id int"), ["k"], "t", ["id"], 4, chunk_us=10)
+    assert found.columns == ["k", "t", "id", "session_start"]
+    assert sorted((r.id, r.k, r.session_start) for r in found.collect()) == [
+        (0, None, 9), (1, None, 9), (2, "a", None), (3, "a", 9), (4, "a", 9), (5, "a", 9), (6, "a", 40), (6, "a", 40)]
+
+
+def test_a_session_can_span_many_chunks(spark):
+    rows = spark.range(0, 200, 3).selectExpr("'a' AS k", "id AS t").union(spark.range(300, 330, 5).selectExpr("'a' AS k", "id AS t"))
+    for chunk_us in (3, 10, 1000):
+        found = with_session_start(rows, ["k"], "t", [], 4, chunk_us=chunk_us)
+        assert {(r.t, r.session_start) for r in found.collect()} == {
+            *((t, 0) for t in range(0, 200, 3)), *((t, t) for t in range(300, 330, 5))}
+
+
 @pytest.mark.parametrize("slice_size", [2, 1000])
 def test_overlaps_count_every_member_once(spark, slice_size):
     rng = random.Random(9)

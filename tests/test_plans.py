@@ -4,7 +4,7 @@ import os
 
 from keyedflow.operators.parse import parse_pairs
 from keyedflow.operators.running import Agg, running_aggregate
-from keyedflow.operators.windows import session_sums
+from keyedflow.operators.windows import session_sums, with_session_start
 from keyedflow.plans.activity import GEO_TOPIC, activity_locations
 from keyedflow.sources.topics import landed_topics
 
@@ -31,6 +31,13 @@ def test_sessions_never_use_one_partition(spark):
     assert not any(n in plan for n in PYTHON_NODES)
 
 
+def test_session_starts_move_whole_rows_once(spark):
+    df = spark.range(100).selectExpr("CAST(id % 3 AS STRING) AS k", "id AS t", "id", "id AS note")
+    shuffles = _plan(with_session_start(df, ["k"], "t", ["id"], 4)).split("Exchange hashpartitioning")[1:]
+    # Rows, their times, the sessions near borders, and those that go on in another chunk.
+    assert len(shuffles) <= 4
+
+
 def test_parse_splits_each_line_once(spark):
     df = spark.createDataFrame([(0, "a,1")], "seq long, line string")
     plan = _plan(parse_pairs(df).valid)

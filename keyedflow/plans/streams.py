@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.plans.activity import GEO_TOPIC, PROV_TOPIC, parse_topic, with_locations
 from keyedflow.functions.text import starts_with
-from keyedflow.plans.words import DEFAULT_CHUNK_LINES, line_chunk, running_word_counts, tokens
+from keyedflow.plans.words import DEFAULT_CHUNK_LINES, line_chunk, running_word_counts, tokens, word_totals
 from keyedflow.operators.parse import parse_pairs
 from keyedflow.operators.running import ordinal_chunk
 from keyedflow.session import read_table, work_dir
@@ -183,13 +183,16 @@ def _count_words(lines: DataFrame, work: str, lines_per_chunk: int = DEFAULT_CHU
 
     A micro-batch is counted in chunks of lines, and the counts that earlier ones
     left are joined to it, so a word that makes up a third of the text is spread over tasks.
+    The counts to carry on are plain totals of the lines, which are far fewer rows than the tokens written.
     """
-    def step(toks: DataFrame, before: DataFrame | None) -> DataFrame:
-        held = job.attach(running_word_counts(toks, lines_per_chunk), before, "struct<count:bigint>")
+    def add(counted: DataFrame, before: DataFrame | None, *columns: str) -> DataFrame:
+        held = job.attach(counted, before, "struct<count:bigint>")
         count = F.coalesce("before.count", F.lit(0)) + F.col("count")
-        return held.select(*TOKEN_ORDER, "word", F.struct(count.alias("count")).alias("record"))
+        return held.select(*columns, "word", F.struct(count.alias("count")).alias("record"))
 
-    job = CarriedRecords(lines.sparkSession, f"{work}/counts", keys=["word"], order="record", step=step)
+    job = CarriedRecords(lines.sparkSession, f"{work}/counts", keys=["word"],
+                         step=lambda toks, before: add(running_word_counts(toks, lines_per_chunk), before, *TOKEN_ORDER),
+                         latest=lambda toks, before: add(word_totals(toks), before))
     toks = stream_tokens(lines)
     run_available_now(lambda: toks.writeStream.foreachBatch(job.write_batch), f"{work}/checkpoint")
     return job

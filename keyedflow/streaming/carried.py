@@ -92,7 +92,10 @@ class CarriedRecords(CommitLog):
     ``step(rows, before)`` gets a micro-batch and the records that earlier ones
     left, ``(*keys, record)``, and returns the rows with a column ``record``: the
     key's record after that row. The record of the last row in ``order`` is
-    carried on. :meth:`attach` joins the earlier records to rows.
+    carried on. :meth:`attach` joins the earlier records to rows. Where a key's
+    record can be told from the micro-batch without running through its rows in
+    order, as with totals, ``latest(rows, before)`` gives ``(*keys, record)``, and
+    the written rows are not read back for it.
 
     A micro-batch writes the records of its own keys only; every ``full_every``
     micro-batches all records are written together, so reading them back takes
@@ -103,6 +106,7 @@ class CarriedRecords(CommitLog):
     order: str = "seq"
     step: Callable[[DataFrame, DataFrame | None], DataFrame] = None
     full_every: int = 16
+    latest: Callable[[DataFrame, DataFrame | None], DataFrame] | None = None
 
     def attach(self, rows: DataFrame, before: DataFrame | None, record: str) -> DataFrame:
         """``rows`` with their key's earlier record as ``before`` (null for a new key); ``record`` is its type."""
@@ -125,8 +129,11 @@ class CarriedRecords(CommitLog):
                 return
             attempt, before = uuid.uuid4().hex, self.records()
             self.step(rows, before).write.parquet(self.path("rows", attempt))
-            written = self.spark.read.parquet(self.path("rows", attempt))
-            latest = written.groupBy(*self.keys).agg(F.max_by("record", self.order).alias("record"))
+            if self.latest is not None:
+                latest = self.latest(rows, before)
+            else:
+                written = self.spark.read.parquet(self.path("rows", attempt))
+                latest = written.groupBy(*self.keys).agg(F.max_by("record", self.order).alias("record"))
             if before is not None and len(self.entries) % self.full_every == 0:
                 latest = latest.withColumn("_new", F.lit(1)).unionByName(before.withColumn("_new", F.lit(0)))
                 latest = latest.groupBy(*self.keys).agg(F.max_by("record", "_new").alias("record"))

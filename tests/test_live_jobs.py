@@ -6,6 +6,7 @@ import time
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from keyedflow.plans import live
 from keyedflow.streaming.carried import CarriedRecords, DistinctRecords, LiveSessions
@@ -96,6 +97,20 @@ def test_a_replayed_or_broken_attempt_changes_nothing(spark, scratch):
     assert job.read("rows").count() == 7
 
 
+def test_totals_are_carried_without_reading_the_written_rows_back(spark, scratch):
+    def add(rows, before):
+        return job.attach(rows, before, "bigint").selectExpr("k", "coalesce(before, 0L) + n AS record")
+
+    # The written rows have no column to order them by, so they could not be read back for a last record.
+    job = CarriedRecords(spark, f"{scratch}/job", keys=["k"], full_every=3, order="missing",
+                         step=lambda rows, before: add(rows.selectExpr("k", "1L AS n"), before),
+                         latest=lambda rows, before: add(rows.groupBy("k").agg(F.count("*").alias("n")), before))
+    for i, keys in enumerate([["a", "b", None], ["a", "a"], ["b"], ["a", "c", None], ["c"]]):
+        job.write_batch(spark.createDataFrame([(k,) for k in keys], "k string"), i)
+    assert {r.k: r.record for r in job.records().collect()} == {"a": 4, "b": 2, "c": 2, None: 2}
+    assert job.read("rows").count() == 10
+
+
 def test_live_windows_follow_the_watermark_of_the_batch_before(spark, scratch):
     # The first part moves the watermark to 18 s, which the third part's rows meet, but not yet the second's.
     lines = [(0, "1000,k,1"), (0, "20000,k,2"), (1, "2000,k,4"), (2, "3000,k,8"), (2, "16000,k,16"), (2, "40000,k,32")]
